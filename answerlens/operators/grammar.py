@@ -79,6 +79,11 @@ def _category_sums(text: Column, rules: list[Rule]) -> dict[str, Column]:
     return out
 
 
+def mistakes(text: Column, rules: list[Rule]) -> Column:
+    """All matches of all rules in the text, as one expression."""
+    return _category_sums(text, rules)["mistakes"]
+
+
 def issue_totals(df: DataFrame, rules: list[Rule], text: str = "answer_text",
                  keep: list[str] | None = None) -> DataFrame:
     """Key and ``mistakes``: all hits over all rules, 0 when none match."""

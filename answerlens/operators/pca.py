@@ -2,7 +2,8 @@
 
 The data pass is one grouped aggregation of sufficient statistics: per group
 the row count, the sum of every coordinate and the sum of every product
-``x_i * x_j`` (``i <= j``).  Partial aggregation leaves one small row per
+``x_i * x_j`` (``i <= j``), packed into one vector per row and summed with
+Spark ML's vector ``Summarizer``.  Partial aggregation leaves one small row per
 task and group, so the shuffle is tiny whatever the number of rows.  Only
 these sums - one ``k x k`` matrix per group, with ``k`` the vocabulary size -
 reach the driver, where NumPy's symmetric eigensolver finds the components.
@@ -15,6 +16,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,16 +39,32 @@ class GroupModel:
     components: np.ndarray | None  # shape (n_components, width)
 
 
+def _moment_vector(vector: str, width: int) -> F.Column:
+    """``[x_0 .. x_{w-1}, x_i * x_j for i <= j]`` as an ML vector."""
+    def x(i):
+        return F.coalesce(F.get(F.col(vector), i).cast("double"), F.lit(0.0))
+
+    coords = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), x)
+    products = F.flatten(F.transform(
+        F.sequence(F.lit(0), F.lit(width - 1)),
+        lambda i: F.transform(F.sequence(i, F.lit(width - 1)), lambda j: x(i) * x(j))))
+    return array_to_vector(F.concat(coords, products))
+
+
 def covariance_stats(vectors: DataFrame, width: int, group: str = "question_id",
                      vector: str = "vector") -> DataFrame:
-    """One row per group: ``n``, coordinate sums and upper-triangle product sums."""
+    """One row per group: ``n`` and ``sums``, the summed moment vector.
+
+    The first ``width`` entries of ``sums`` are the coordinate sums, the
+    rest the upper-triangle product sums in row-major order.  The vector sum
+    is one ML aggregate with partial aggregation, so each task sends one
+    row per group.
+    """
     if width > MAX_WIDTH:
         raise ValueError(f"vector width {width} exceeds {MAX_WIDTH}")
-    x = [F.coalesce(F.get(F.col(vector), i).cast("double"), F.lit(0.0)) for i in range(width)]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(x[i]).alias(f"s_{i}") for i in range(width)]
-    aggs += [F.sum(x[i] * x[j]).alias(f"p_{i}_{j}") for i in range(width) for j in range(i, width)]
-    return vectors.groupBy(group).agg(*aggs)
+    moments = vectors.select(group, _moment_vector(vector, width).alias("_m"))
+    return moments.groupBy(group).agg(F.count(F.lit(1)).alias("n"),
+                                      Summarizer.sum(F.col("_m")).alias("sums"))
 
 
 def _sign_fix(vecs: np.ndarray) -> np.ndarray:
@@ -74,15 +93,18 @@ def fit_models(vectors: DataFrame, sizes: dict[int, int], group: str = "question
         g = r[group]
         m = sizes.get(g, width)
         n = int(r["n"])
-        s = np.array([r[f"s_{i}"] for i in range(m)], dtype=float)
-        mean = s / n
+        sums = r["sums"].toArray()
+        mean = sums[:m].copy() / n
         if n < 2:
             models[g] = GroupModel(g, n, mean, None, None, None)
             continue
         p = np.zeros((m, m))
-        for i in range(m):
-            for j in range(i, m):
-                p[i, j] = p[j, i] = r[f"p_{i}_{j}"]
+        pos = width
+        for i in range(width):
+            for j in range(i, width):
+                if i < m and j < m:
+                    p[i, j] = p[j, i] = sums[pos]
+                pos += 1
         cov = (p - n * np.outer(mean, mean)) / (n - 1)
         vals, vecs = np.linalg.eigh(cov)
         order = np.argsort(vals)[::-1][:min(k, m)]
