@@ -73,3 +73,13 @@ def clean_answer_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-case, accent-free bag-of-words tokens without stop words or punctuation."""
     words = stop_word_list(spark, data_dir)
     return clean_tokens(prepared(spark, data_dir), words).select(*KEY, "tokens")
+
+
+def feature_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per prepared answer and text with stop words, distance,
+    unknown words and writing issues side by side, for model training."""
+    from answerlens.plans.jobs import feature_training_table as build
+
+    t = {n: read_table(spark, data_dir, n)
+         for n in ("responses", "questions", "stop_words", "lexicon", "writing_rules")}
+    return build(t["responses"], t["questions"], t["stop_words"], t["lexicon"], t["writing_rules"])

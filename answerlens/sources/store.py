@@ -95,11 +95,12 @@ class FeatureStore:
         """Every stored row with its ``run_id`` and ``slice``, repeats kept."""
         full = with_partitions(self.schema)
         try:
-            return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
+            df = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
         except AnalysisException as err:
             if _is_missing(err):
                 return empty_frame(self.spark, full)
             raise
+        return df.select(*full.fieldNames())
 
     def read(self) -> DataFrame:
         """Distinct stored rows, ignoring ``run_id`` and ``slice``."""
@@ -194,7 +195,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = RUN_ID) -> D
 
 def _as_long(c: F.Column) -> F.Column:
     """Parse integer text that may be written as ``2`` or ``2.0``."""
-    return F.try_cast(F.try_cast(c, "decimal(38,10)"), "bigint")
+    return c.try_cast("decimal(38,10)").try_cast("bigint")
 
 
 def read_csv_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -232,7 +233,7 @@ def read_csv_batches(spark: SparkSession, path: str, schema: T.StructType) -> Da
         if isinstance(f.dataType, (T.LongType, T.IntegerType)):
             v = _as_long(v).cast(f.dataType)
         elif not isinstance(f.dataType, T.StringType):
-            v = F.try_cast(v, f.dataType.simpleString())
+            v = v.try_cast(f.dataType.simpleString())
         out.append(v.alias(f.name))
     return data.select(*out)
 
@@ -268,7 +269,7 @@ class PartitionedStore:
                 raise
         for col, value in equals.items():
             df = df.where(F.col(col) == F.lit(value))
-        return df
+        return df.select(*self.schema.fieldNames())
 
     def stored_partitions(self) -> DataFrame:
         return self.read().select(*self.partition_cols).distinct()
