@@ -23,6 +23,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,8 +92,11 @@ def build_model(profiles: DataFrame, priors: DataFrame) -> LanguageModel:
     """Turn stored profiles and priors into a scoring model.
 
     Only per-language totals (one row per language, bounded) reach the
-    driver; the gram table stays a DataFrame.
+    driver; the gram table stays a DataFrame.  The profile table is bounded
+    by ``top`` grams per language, so it is cached while the model is built
+    and used.
     """
+    profiles = profiles.persist(StorageLevel.MEMORY_AND_DISK)
     stats = small_rows(profiles.groupBy("lang").agg(F.sum("gram_count").alias("total"))
                        .join(priors, "lang", "left").orderBy("lang"), MAX_LANGUAGES)
     languages = [r["lang"] for r in stats]

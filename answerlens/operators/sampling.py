@@ -43,11 +43,11 @@ def assign_split(df: DataFrame, group: str = "question_id", id_col: str = "id",
            .withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
            .withColumn("_k", train_size(F.col("_n"), fraction_tenths))
            .withColumn("_prev", F.col("_cum") - F.col("_c")))
-    # The bucket where the cut falls: the first with _cum >= _k (k >= 1 when n >= 1).
-    cut = (cum.where(F.col("_cum") >= F.col("_k"))
-           .groupBy(group).agg(F.min(F.struct("_b", "_prev", "_k")).alias("_cut"))
-           .select(group, F.col("_cut._b").alias("_cut_b"), F.col("_cut._prev").alias("_cut_prev"),
-                   F.col("_cut._k").alias("_cut_k")))
+    # The bucket where the cut falls: exactly one per group has _prev < _k <= _cum
+    # (k >= 1 whenever a group has a row).
+    cut = (cum.where((F.col("_prev") < F.col("_k")) & (F.col("_cum") >= F.col("_k")))
+           .select(group, F.col("_b").alias("_cut_b"), F.col("_prev").alias("_cut_prev"),
+                   F.col("_k").alias("_cut_k")))
     # One row per group: adaptive execution broadcasts it once its real size is known.
     marked = h.join(cut, group, "left")
     below = F.col("_b") < F.col("_cut_b")

@@ -24,10 +24,14 @@ def term_counts(df: DataFrame, tokens: str = "tokens", group: str | None = "ques
 
     Explode happens map-side and partial aggregation merges repeats before
     the shuffle on ``(group, term)``, so the shuffle carries at most one row
-    per task and term.
+    per task and term.  ``explode_outer`` plus a null filter is used instead
+    of ``explode`` so the optimizer does not infer a ``size(tokens) > 0``
+    filter and push a second evaluation of the whole cleaning expression
+    below the de-duplication.
     """
     keys = [group] if group else []
-    exploded = df.select(*keys, F.explode(tokens).alias("term"))
+    exploded = (df.select(*keys, F.explode_outer(tokens).alias("term"))
+                .where(F.col("term").isNotNull()))
     return exploded.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("term_count"))
 
 

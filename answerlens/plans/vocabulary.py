@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,9 @@ def overall_top_terms(spark: SparkSession, data_dir: str, k: int = VOCABULARY_SI
 
 
 def _vectors(spark: SparkSession, data_dir: str, version: str = "v1") -> tuple[DataFrame, DataFrame]:
-    tokens = tokenised_split(spark, data_dir)
+    # The cleaned tokens feed both the vocabulary and the vectors (and, for
+    # PCA, several passes), so they are computed once and kept.
+    tokens = tokenised_split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = top_terms(term_counts(training_rows(tokens)))
     return vectors_over(tokens, vocab, version=version), vocab
 
