@@ -93,3 +93,36 @@ def split_quarantine(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split classified rows into (usable rows, quarantined rows with a reason)."""
     usable = classified.where(F.col("reason").isNull()).drop("reason")
     return usable, classified.where(F.col("reason").isNotNull())
+
+
+def filter_group(df: DataFrame, value: int, group: str = "question_id") -> DataFrame:
+    """Slice out one group (question)."""
+    return df.where(F.col(group) == value)
+
+
+def filter_missing(df: DataFrame, marker: str) -> DataFrame:
+    """Rows whose feature column is still null."""
+    return df.where(F.col(marker).isNull())
+
+
+def filter_computed(df: DataFrame, marker: str) -> DataFrame:
+    """Rows whose feature column is set; applied before every append."""
+    return df.where(F.col(marker).isNotNull())
+
+
+def project_features(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
+                     renames: dict[str, str] | None = None) -> DataFrame:
+    """Keep the key and feature columns, renaming where asked."""
+    out = df.select(*keys, *cols)
+    return out.withColumnsRenamed(renames) if renames else out
+
+
+def sort_by_key(df: DataFrame, keys: Sequence[str] = KEY, within_partitions: bool = False) -> DataFrame:
+    """Ascending key order: a global sort for reports, or a per-partition sort
+    before a write (no shuffle)."""
+    return df.sortWithinPartitions(*keys) if within_partitions else df.orderBy(*keys)
+
+
+def preview_rows(df: DataFrame, keys: Sequence[str] = KEY, n: int = 1) -> list:
+    """The first ``n`` rows in key order, as a sanity check of a job's input."""
+    return df.orderBy(*keys).limit(n).collect()
