@@ -1,9 +1,9 @@
 """Language identification from character n-gram profiles.
 
 Training (:func:`fit_language_profiles`) learns, per language, the counts of
-character 1- to 3-grams of lower-cased letter runs padded with one space on
-each side (Cavnar and Trenkle, 1994; Dunning, 1994), keeping the ``top``
-most frequent grams of each language.  The profile table is bounded by
+character 1- to 3-grams of the lower-cased letters, with word boundaries
+marked by spaces (Cavnar and Trenkle, 1994; Dunning, 1994), keeping the
+``top`` most frequent grams of each language.  The profile table is bounded by
 ``top`` times the number of languages, whatever the size of the corpus.
 
 Detection (:func:`detect_language`) is multinomial naive Bayes with add-one
@@ -37,19 +37,22 @@ UNKNOWN = "UNKNOWN"
 
 
 def char_grams(text: Column | str, max_n: int = 3) -> Column:
-    """Character 1- to ``max_n``-grams of the padded, lower-cased letter runs."""
+    """Character 1- to ``max_n``-grams of the lower-cased letters.
+
+    The text is lower-cased, every run of non-letters becomes one space and
+    the result is padded with a space at each end, so word starts and ends
+    show up in the grams (`` th``, ``he ``).  1-grams are the letters; longer
+    grams are every window of that many characters, found with a
+    zero-width lookahead so that windows overlap.  Everything is JVM regex
+    work, with no per-element lambda.
+    """
     c = F.col(text) if isinstance(text, str) else text
-    words = F.regexp_extract_all(F.lower(F.coalesce(c, F.lit(""))), F.lit(r"\p{L}+"), 0)
-    padded = F.transform(words, lambda w: F.concat(F.lit(" "), w, F.lit(" ")))
-
-    def grams_of(p: Column) -> Column:
-        per_n = F.transform(
-            F.sequence(F.lit(1), F.lit(max_n)),
-            lambda n: F.transform(F.sequence(F.lit(1), F.length(p) - n + 1),
-                                  lambda i: F.substring(p, i, n)))
-        return F.flatten(per_n)
-
-    return F.filter(F.flatten(F.transform(padded, grams_of)), lambda g: g != " ")
+    letters_only = F.trim(F.regexp_replace(F.lower(F.coalesce(c, F.lit(""))), r"[^\p{L}]+", " "))
+    padded = F.concat(F.lit(" "), letters_only, F.lit(" "))
+    parts = [F.regexp_extract_all(letters_only, F.lit(r"\p{L}"), 0)]
+    for n in range(2, max_n + 1):
+        parts.append(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{n}}}))"), 1))
+    return F.concat(*parts)
 
 
 def usable_samples(samples: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
