@@ -74,7 +74,7 @@ def bow_wide(spark: SparkSession, data_dir: str, question: int = 94) -> DataFram
     """One named ``w_<term>`` column per vocabulary word of one question."""
     vectors, vocab = _vectors(spark, data_dir)
     terms = vocabulary_terms(vocab.where(F.col("question_id") == question)).get(question, [])
-    return spread(vectors.where(F.col("question_id") == question), terms)
+    return spread(vectors.where(F.col("question_id") == question).distinct(), terms)
 
 
 def fitted_models(spark: SparkSession, data_dir: str):
