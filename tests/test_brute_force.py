@@ -110,7 +110,7 @@ def test_issue_reports(spark, case):
         per[(*key(r), r["answer_text"])][rule.category] += n
     totals = collections.Counter({(*k[:3], sum(c.values())): 1 for k, c in per.items()})
     assert collections.Counter(tuple(x) for x in issues.issue_totals(spark, d).collect()) == totals
-    cats = collections.Counter((*k[:3], cat, n) for k, c in per.items() for cat, n in c.items() if n)
+    cats = collections.Counter({(*k[:3], cat, n): 1 for k, c in per.items() for cat, n in c.items() if n})
     assert collections.Counter(tuple(x) for x in issues.issue_category_counts(spark, d).collect()) == cats
     ten = ["TYPOS", "GRAMMAR", "TYPOGRAPHY", "PUNCTUATION", "REDUNDANCY", "MISC", "CASING", "STYLE",
            "CONFUSED_WORDS", "COLLOCATIONS"]
@@ -157,6 +157,9 @@ def test_term_counts_vocabularies_and_vectors(spark, case):
                for r in rows if r["question_id"] in vocab}
     got_vec = {(r.version, r.question_id, r.id, tuple(r.vector)) for r in vocabulary.bow_vectors(spark, d).collect()}
     assert got_vec == vectors
+    wide = vocabulary.bow_wide(spark, d)
+    assert wide.columns == ["id"] + ["w_" + t for t in vocab[94]]
+    assert {(r[0], tuple(r[1:])) for r in wide.collect()} == {(v[2], v[3]) for v in vectors if v[1] == 94}
 
 
 def test_pca_against_numpy(spark, case):
