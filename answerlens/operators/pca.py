@@ -2,9 +2,10 @@
 
 The data pass is one grouped aggregation of sufficient statistics: per group
 the row count, the sum of every coordinate and the sum of every product
-``x_i * x_j`` (``i <= j``), packed into one vector per row and summed with
-Spark ML's vector ``Summarizer``.  Partial aggregation leaves one small row per
-task and group, so the shuffle is tiny whatever the number of rows.  Only
+``x_i * x_j`` (``i <= j``).  Each task folds its rows into these sums with one
+NumPy matrix product per Arrow batch and group, leaving one small row per task and
+group; Spark shuffles only those and adds them with ML's vector
+``Summarizer``, so the shuffle is tiny whatever the number of rows.  Only
 these sums - one ``k x k`` matrix per group, with ``k`` the vocabulary size -
 reach the driver, where NumPy's symmetric eigensolver finds the components.
 Scores are then a map-side projection against a broadcast of the (bounded)
@@ -16,6 +17,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -39,16 +42,57 @@ class GroupModel:
     components: np.ndarray | None  # shape (n_components, width)
 
 
-def _moment_vector(vector: str, width: int) -> F.Column:
-    """``[x_0 .. x_{w-1}, x_i * x_j for i <= j]`` as an ML vector."""
-    def x(i):
-        return F.coalesce(F.get(F.col(vector), i).cast("double"), F.lit(0.0))
+def _batch_matrix(values: pa.ListArray, width: int) -> np.ndarray:
+    """An Arrow list column as a dense ``rows x width`` float matrix.
 
-    coords = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), x)
-    products = F.flatten(F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda i: F.transform(F.sequence(i, F.lit(width - 1)), lambda j: x(i) * x(j))))
-    return array_to_vector(F.concat(coords, products))
+    Null vectors, null entries and missing trailing entries count as 0;
+    entries past ``width`` are ignored.  The common case (every vector of
+    full width) is one reshape of the flat value buffer.
+    """
+    lengths = pc.fill_null(pc.list_value_length(values), 0).to_numpy()
+    flat = pc.fill_null(pc.list_flatten(values), 0).to_numpy(zero_copy_only=False).astype(float)
+    if values.null_count == 0 and (lengths == width).all():
+        return flat.reshape(len(values), width)
+    x = np.zeros((len(values), width))
+    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+    for r in np.flatnonzero(lengths):
+        k = min(int(lengths[r]), width)
+        x[r, :k] = flat[starts[r]:starts[r] + k]
+    return x
+
+
+def _partial_moments(width: int, group: str, vector: str, key_type: pa.DataType):
+    """Per task: for every group seen, ``n``, the coordinate sums and the
+    upper-triangle sums of ``x_i * x_j`` (row-major), as one flat array.
+
+    Each Arrow batch becomes a dense matrix and each of its groups adds one
+    Gram-matrix product, so the task's output is one row per group whatever
+    its number of rows.
+    """
+    rows, cols = np.triu_indices(width)
+
+    def run(batches):
+        acc: dict = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = _batch_matrix(batch.column(vector), width)
+            encoded = pc.dictionary_encode(batch.column(group), null_encoding="encode")
+            index = encoded.indices.to_numpy(zero_copy_only=False)
+            for code, g in enumerate(encoded.dictionary.to_pylist()):
+                part = x[index == code]
+                n, s, gram = acc.get(g, (0, 0.0, 0.0))
+                acc[g] = (n + len(part), s + part.sum(axis=0), gram + part.T @ part)
+        if acc:
+            groups = list(acc)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(groups, type=key_type),
+                pa.array([acc[g][0] for g in groups], type=pa.int64()),
+                pa.array([np.concatenate([acc[g][1], acc[g][2][rows, cols]]) for g in groups],
+                         type=pa.list_(pa.float64())),
+            ], names=[group, "n", "_m"])
+
+    return run
 
 
 def covariance_stats(vectors: DataFrame, width: int, group: str = "question_id",
@@ -56,15 +100,31 @@ def covariance_stats(vectors: DataFrame, width: int, group: str = "question_id",
     """One row per group: ``n`` and ``sums``, the summed moment vector.
 
     The first ``width`` entries of ``sums`` are the coordinate sums, the
-    rest the upper-triangle product sums in row-major order.  The vector sum
-    is one ML aggregate with partial aggregation, so each task sends one
-    row per group.
+    rest the upper-triangle product sums in row-major order.  Each task
+    folds its rows into per-group partial sums with NumPy (``mapInArrow``);
+    Spark then shuffles only those partials - one row per task and group -
+    and adds them with the ML vector ``Summarizer``.
     """
     if width > MAX_WIDTH:
         raise ValueError(f"vector width {width} exceeds {MAX_WIDTH}")
-    moments = vectors.select(group, _moment_vector(vector, width).alias("_m"))
-    return moments.groupBy(group).agg(F.count(F.lit(1)).alias("n"),
-                                      Summarizer.sum(F.col("_m")).alias("sums"))
+    key_field = vectors.schema[group]
+    schema = T.StructType([T.StructField(group, key_field.dataType),
+                           T.StructField("n", T.LongType()),
+                           T.StructField("_m", T.ArrayType(T.DoubleType()))])
+    arrow_key = _arrow_type(key_field.dataType)
+    partials = vectors.select(group, vector).mapInArrow(
+        _partial_moments(width, group, vector, arrow_key), schema)
+    return partials.groupBy(group).agg(F.sum("n").alias("n"),
+                                       Summarizer.sum(array_to_vector(F.col("_m"))).alias("sums"))
+
+
+def _arrow_type(dtype: T.DataType) -> pa.DataType:
+    simple = {T.LongType: pa.int64(), T.IntegerType: pa.int32(), T.ShortType: pa.int16(), T.ByteType: pa.int8(),
+              T.StringType: pa.string(), T.DoubleType: pa.float64()}
+    for cls, arrow in simple.items():
+        if isinstance(dtype, cls):
+            return arrow
+    raise TypeError(f"unsupported group column type {dtype.simpleString()}")
 
 
 def _sign_fix(vecs: np.ndarray) -> np.ndarray:
