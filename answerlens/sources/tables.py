@@ -17,13 +17,40 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables that grow with the data, and the column their rows are spread on.
+GROWING_TABLES = {"responses": "id", "language_samples": "sample_id"}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table, with its declared schema when it has one."""
+    """Read one input table, with its declared schema when it has one.
+
+    A growing table whose scan yields fewer splits than the cluster has
+    cores is spread over the cores first (see :func:`spread_small_scan`).
+    """
     reader = spark.read
     schema = schemas.TABLES.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    if name in GROWING_TABLES:
+        df = spread_small_scan(df, GROWING_TABLES[name])
+    return df
+
+
+def spread_small_scan(df: DataFrame, column: str) -> DataFrame:
+    """Hash-spread a scan that arrives in fewer splits than there are cores.
+
+    Parquet splits on row groups, so a small table written as one row group
+    is read by one task and every per-row expression after it (regexes,
+    tokenisers, n-grams) would run on one core.  Such an input is at most a
+    few splits of ``spark.sql.files.maxPartitionBytes`` each, so the extra
+    shuffle is bounded; a large table already has at least one split per
+    core and is returned unchanged, keeping filter and column pushdown.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, F.col(column))
 
 
 def read_source(spark: SparkSession, fmt: str, options: dict[str, str],
