@@ -13,7 +13,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
     """Build (or reuse) a local session with the settings the jobs expect.
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
-    ones; the UI stays off because batch jobs have no use for it.
+    ones; streaming state lives in RocksDB so that de-duplication state can
+    outgrow memory; the UI stays off because batch jobs have no use for it.
     """
     parts = shuffle_partitions or cores
     return (
@@ -27,6 +28,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )

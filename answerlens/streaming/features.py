@@ -1,23 +1,29 @@
 """Per-answer features over a Structured Streaming source.
 
-Answers arrive as files in a folder (or any streaming source).  Each
-micro-batch is prepared like the batch jobs (filter, trim, distinct), rows
-already in the sink are skipped with an anti-join on the comparison
-columns, and the features of the rest are appended to the sink as one new
-batch named after the micro-batch id.
-
-Exactly-once: stream progress lives in the checkpoint folder, and every
-micro-batch writes one atomically published batch folder.  If a run stops
-after publishing a batch but before committing its progress, the restarted
-query replays that micro-batch, finds the batch folder already published
-and skips it; so a restart never loses or repeats rows.  No watermark is
-used: a late answer is computed whenever it arrives.
+Answers arrive as files in a folder (or any streaming source).  The stream
+is prepared like the batch jobs (filter, trim) and de-duplicated on the key
+and a hash of the text by Spark's streaming ``dropDuplicates``: the keys
+already seen live in the state store (RocksDB on executors' disks, with
+its changes checkpointed to the shared folder), so each micro-batch costs
+work in proportion to its own rows, never to the size of the sink.  The
+features of the new rows are appended to the sink as one batch named
+after the micro-batch id.
+
+Exactly-once: stream progress and de-duplication state live in the
+checkpoint folder, and every micro-batch writes one atomically published
+batch folder.  If a run stops after publishing a batch but before
+committing its progress, the restarted query replays that micro-batch
+with the same state version, finds the batch folder already published and
+skips it; so a restart never loses or repeats rows.  No watermark is used:
+a late answer is computed whenever it arrives, and a repeat is recognised
+however late it comes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,7 +32,7 @@ from answerlens import schemas
 from answerlens.functions.text import stop_word_count, text_hash
 from answerlens.operators import grammar
 from answerlens.operators.pending import pending_rows
-from answerlens.operators.prepare import prepare_answers
+from answerlens.operators.prepare import DEFAULT_QUESTIONS, filter_groups, filter_nonempty, select_trimmed
 from answerlens.operators.spelling import unknown_words
 from answerlens.schemas import KEY
 from answerlens.sources.store import FeatureStore
@@ -45,12 +51,30 @@ def batch_run_id(batch_id: int) -> str:
     return f"batch-{batch_id:010d}"
 
 
+def prepare_stream(stream: DataFrame, questions: Sequence[int] = DEFAULT_QUESTIONS) -> DataFrame:
+    """Prepared answers of a stream, each ``(key, text)`` passed on once ever.
+
+    Same rows as the batch preparation (null and empty texts dropped, text
+    trimmed), plus ``text_hash``.  The streaming de-duplication keeps one
+    state entry per distinct ``(key, text_hash)``; without a watermark no
+    entry expires, because a re-delivery may come at any time.
+    """
+    df = select_trimmed(filter_groups(filter_nonempty(stream), questions))
+    return df.withColumn("text_hash", text_hash("answer_text")).dropDuplicates([*KEY, "text_hash"])
+
+
 def run_feature_stream(stream: DataFrame, compute: Callable[[DataFrame], DataFrame],
                        sink: FeatureStore, checkpoint: str, marker: str,
-                       compare: Sequence[str], prepare: Callable[[DataFrame], DataFrame] = prepare_answers,
+                       compare: Sequence[str] = (*KEY, "text_hash"),
+                       prepare: Callable[[DataFrame], DataFrame] = prepare_stream,
+                       skip_stored: bool = False,
                        until_drained: bool = True, max_batches: int | None = None):
     """Start (and, with ``until_drained``, drain) a feature stream into ``sink``.
 
+    ``prepare`` turns the raw stream into the de-duplicated rows to compute.
+    ``skip_stored`` also drops rows whose ``compare`` columns the sink
+    already holds; it is for a sink that other writers fill too, and reads
+    the sink's keys every micro-batch, so its cost grows with the sink.
     ``max_batches`` stops the query after that many micro-batches have been
     handled in this run, which lets a caller bound one run's work; the next
     start resumes from the checkpoint.
@@ -61,13 +85,17 @@ def run_feature_stream(stream: DataFrame, compute: Callable[[DataFrame], DataFra
         run_id = batch_run_id(batch_id)
         if sink.slice_done(run_id, 0):
             return
-        prepared = prepare(batch)
-        prior = None if sink.is_empty() else sink.read()
-        todo = pending_rows(prepared, prior, list(compare), marker)
-        sink.append(compute(todo).where(F.col(marker).isNotNull()), run_id)
+        # Kept so that no later step evaluates the de-duplication again.
+        todo = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if skip_stored and not sink.is_empty():
+                todo = pending_rows(todo, sink.read(), list(compare), marker)
+            sink.append(compute(todo).where(F.col(marker).isNotNull()), run_id)
+        finally:
+            batch.unpersist()
         handled["n"] += 1
 
-    query = (stream.writeStream.foreachBatch(each)
+    query = (prepare(stream).writeStream.foreachBatch(each)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -90,16 +118,13 @@ SPELLING_SINK = schemas.feature_schema(
     T.StructField("misspelled_ct", T.LongType()))
 
 
-def _hashed(df: DataFrame) -> DataFrame:
-    return prepare_answers(df).withColumn("text_hash", text_hash("answer_text"))
-
-
 def stream_stop_word_features(stream: DataFrame, stop_words: DataFrame, sink_path: str,
                               checkpoint: str, **kw):
     """Distinct stop-word counts of every new prepared answer, appended once.
 
-    An answer whose key and text are already in the sink is skipped; the
-    sink keeps the text hash so an edited answer is still counted.
+    An answer whose key and text the stream has already passed on is
+    skipped; the sink keeps the text hash so an edited answer is still
+    counted.
     """
     words = small_values(stop_words, "word", 100_000)
     sink = FeatureStore(stream.sparkSession, sink_path, STOP_WORD_SINK)
@@ -107,8 +132,7 @@ def stream_stop_word_features(stream: DataFrame, stop_words: DataFrame, sink_pat
     def counts(p: DataFrame) -> DataFrame:
         return p.select(*KEY, "text_hash", stop_word_count("answer_text", words).alias("stop_word_ct"))
 
-    return run_feature_stream(stream, counts, sink, checkpoint, "stop_word_ct",
-                              [*KEY, "text_hash"], prepare=_hashed, **kw)
+    return run_feature_stream(stream, counts, sink, checkpoint, "stop_word_ct", **kw)
 
 
 def stream_spelling_features(stream: DataFrame, lexicon: DataFrame, sink_path: str,
@@ -120,8 +144,7 @@ def stream_spelling_features(stream: DataFrame, lexicon: DataFrame, sink_path: s
         found = unknown_words(p, lexicon, keys=[*KEY, "text_hash"])
         return found.select(*KEY, "text_hash", "result", "misspelled", "misspelled_ct")
 
-    return run_feature_stream(stream, compute, sink, checkpoint, "misspelled",
-                              [*KEY, "text_hash"], prepare=_hashed, **kw)
+    return run_feature_stream(stream, compute, sink, checkpoint, "misspelled", **kw)
 
 
 def stream_grammar_features(stream: DataFrame, rules: DataFrame, sink_path: str,
@@ -133,5 +156,4 @@ def stream_grammar_features(stream: DataFrame, rules: DataFrame, sink_path: str,
     def compute(p: DataFrame) -> DataFrame:
         return grammar.issue_pivot(p, rule_list, keep=[*KEY, "text_hash"])
 
-    return run_feature_stream(stream, compute, sink, checkpoint, "mistakes",
-                              [*KEY, "text_hash"], prepare=_hashed, **kw)
+    return run_feature_stream(stream, compute, sink, checkpoint, "mistakes", **kw)
