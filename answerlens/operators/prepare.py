@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from answerlens.functions.text import trim_spaces
 from answerlens.schemas import KEY
+from answerlens.sources.tables import broadcast_if_small
 
 # The three application questions whose answers are turned into features.
 DEFAULT_QUESTIONS = (94, 224, 225)
+# Largest prompt table that is broadcast to every task.
+MAX_BROADCAST_PROMPTS = 1_000_000
 
 
 def filter_nonempty(df: DataFrame, text: str = "answer_text") -> DataFrame:
@@ -53,10 +56,12 @@ def attach_prompt(answers: DataFrame, prompts: DataFrame) -> DataFrame:
     """Left-match each answer to its question's trimmed prompt, then drop rows
     whose answer or prompt is null (including questions with no row).
 
-    The prompt table is a small dimension; the planner broadcasts it when its
-    size estimate is under the broadcast threshold and shuffles otherwise.
+    The prompt table is a small dimension: it is broadcast after a bounded
+    count (up to ``MAX_BROADCAST_PROMPTS`` rows), so the answers are never
+    shuffled by question, where the three feature questions would skew.
     """
-    p = prompts.select("question_id", trim_spaces("question").alias("question"))
+    p = broadcast_if_small(prompts.select("question_id", trim_spaces("question").alias("question")),
+                           MAX_BROADCAST_PROMPTS)
     joined = answers.join(p, "question_id", "left")
     return (joined.where(F.col("answer_text").isNotNull() & F.col("question").isNotNull())
             .select(*KEY, "answer_text", "question"))

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from answerlens.functions import text as T
 from answerlens.schemas import KEY
+from answerlens.sources.tables import broadcast_if_small
+
+# Largest lexicon that is broadcast to every task (about 40 MB of words).
+MAX_BROADCAST_WORDS = 2_000_000
 
 
 def build_lexicon(samples: DataFrame, text: str = "text", id_col: str = "sample_id",
@@ -41,14 +45,16 @@ def unknown_words(df: DataFrame, lexicon: DataFrame, text: str = "answer_text",
     apart.
 
     Tokens are exploded with their positions and matched against the
-    lexicon with a join (the planner broadcasts the lexicon when its size
-    allows and shuffles otherwise).  Only the key, digest, position and
+    lexicon with a join.  A lexicon of up to ``MAX_BROADCAST_WORDS`` words
+    is broadcast after a bounded count, so exploded tokens are never
+    shuffled by word; a larger one is joined by the planner.  Only the key, digest, position and
     token travel with each exploded row - never the whole text - and the
     regrouping rebuilds ``result`` in order from the positions, so partial
     aggregation leaves one row per answer and task.
     """
     keys = keys or KEY
-    lex = normalise_lexicon(lexicon).withColumn("_known", F.lit(True))
+    lex = broadcast_if_small(normalise_lexicon(lexicon).withColumn("_known", F.lit(True)),
+                             MAX_BROADCAST_WORDS)
     ident = [*keys, *T.text_digest(text)]
     toks = df.select(*ident, F.posexplode_outer(T.spelling_tokens(text)).alias("_pos", "_tok"))
     matched = toks.withColumn("_w", F.lower("_tok")).join(lex, "_w", "left")

@@ -24,14 +24,16 @@ from answerlens.operators.language import (
 )
 from answerlens.operators.matrix import bow_vectors, matrix_width_check
 from answerlens.operators.pending import pending_matrix_rows
-from answerlens.operators.prepare import DEFAULT_QUESTIONS, attach_prompt, prepare_answers
+from answerlens.operators.prepare import (
+    DEFAULT_QUESTIONS, MAX_BROADCAST_PROMPTS, attach_prompt, prepare_answers,
+)
 from answerlens.operators.sampling import assign_split, training_rows
 from answerlens.operators.spelling import unknown_words
 from answerlens.operators.vocabulary import VOCABULARY_SIZE, clean_tokens, term_counts, top_terms
 from answerlens.plans.incremental import MIN_ROWS, RunReport, run_incremental
 from answerlens.schemas import KEY
 from answerlens.sources.store import FeatureStore, PartitionedStore, latest_per_key, path_exists
-from answerlens.sources.tables import small_rows, small_values
+from answerlens.sources.tables import broadcast_if_small, small_rows, small_values
 
 MAX_STOP_WORDS = 100_000
 ALL_SCOPE = "ALL"
@@ -313,7 +315,8 @@ def feature_training_table(responses: DataFrame, questions: DataFrame, stop_word
     words = small_values(stop_words, "word", MAX_STOP_WORDS)
     rule_list = grammar.load_rules(rules)
     base = prepare_answers(responses)
-    prompts = questions.select("question_id", F.trim("question").alias("question"))
+    prompts = broadcast_if_small(questions.select("question_id", F.trim("question").alias("question")),
+                                 MAX_BROADCAST_PROMPTS)
     # Answers without a prompt keep a null distance.
     with_prompt = base.join(prompts, "question_id", "left")
     projected = with_prompt.select(

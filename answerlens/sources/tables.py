@@ -85,3 +85,17 @@ def small_rows(df: DataFrame, limit: int) -> list:
     if len(rows) > limit:
         raise ValueError(f"more than {limit} rows; too large to inline")
     return rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a dimension table for broadcast once its row count is checked.
+
+    Counts at most ``max_rows + 1`` rows.  A table within the bound is
+    broadcast, so the large side of the join is never shuffled on the
+    dimension key (where a few common values would skew the shuffle); a
+    larger table is left to the planner, whose adaptive skew handling
+    splits hot keys of a shuffled join.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
