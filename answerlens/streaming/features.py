@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +48,10 @@ def read_answer_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(path)
 
 
+class BatchLimitReached(RuntimeError):
+    """Raised inside a micro-batch to end a run that has done its share."""
+
+
 def batch_run_id(batch_id: int) -> str:
     return f"batch-{batch_id:010d}"
 
@@ -75,13 +80,18 @@ def run_feature_stream(stream: DataFrame, compute: Callable[[DataFrame], DataFra
     ``skip_stored`` also drops rows whose ``compare`` columns the sink
     already holds; it is for a sink that other writers fill too, and reads
     the sink's keys every micro-batch, so its cost grows with the sink.
-    ``max_batches`` stops the query after that many micro-batches have been
-    handled in this run, which lets a caller bound one run's work; the next
-    start resumes from the checkpoint.
+    ``max_batches`` ends the run after that many micro-batches, which lets a
+    caller bound one run's work; the next start resumes from the checkpoint.
+    The run ends at a batch boundary: the next micro-batch is refused
+    before it reads any state or writes anything, so it is left uncommitted
+    and replayed by the next start.
     """
-    handled = {"n": 0}
+    handled = {"n": 0, "limit_reached": False}
 
     def each(batch: DataFrame, batch_id: int) -> None:
+        if max_batches is not None and handled["n"] >= max_batches:
+            handled["limit_reached"] = True
+            raise BatchLimitReached(f"stopped before micro-batch {batch_id}")
         run_id = batch_run_id(batch_id)
         if sink.slice_done(run_id, 0):
             return
@@ -100,12 +110,11 @@ def run_feature_stream(stream: DataFrame, compute: Callable[[DataFrame], DataFra
              .trigger(availableNow=True)
              .start())
     if until_drained:
-        if max_batches is None:
+        try:
             query.awaitTermination()
-        else:
-            while query.isActive and handled["n"] < max_batches:
-                query.awaitTermination(0.2)
-            query.stop()
+        except StreamingQueryException:
+            if not handled["limit_reached"]:
+                raise
     return query
 
 

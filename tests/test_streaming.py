@@ -44,6 +44,8 @@ def drain_with_restart(spark, scratch, start):
     write_deliveries(spark, src)
     sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
     start(streaming.read_answer_stream(spark, src, max_files_per_trigger=1), sink, ckpt, max_batches=1)
+    # The first run ends at a batch boundary after exactly one stored batch.
+    assert FeatureStore(spark, sink, streaming.STOP_WORD_SINK).run_ids() == ["batch-0000000000"]
     start(streaming.read_answer_stream(spark, src, max_files_per_trigger=1), sink, ckpt)
     return sink
 
