@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from answerlens.operators.matrix import bow_vectors as vectors_over, bow_wide as
 from answerlens.operators.sampling import assign_split, holdout_rows as holdout_of, training_rows
 from answerlens.operators.vocabulary import VOCABULARY_SIZE, clean_tokens, term_counts, top_terms
 from answerlens.plans.inputs import prepared, stop_word_list
+from answerlens.session import reuse
 from answerlens.sources.tables import small_rows
 
 MAX_VOCABULARY_ROWS = 100_000
@@ -51,7 +51,7 @@ def overall_top_terms(spark: SparkSession, data_dir: str, k: int = VOCABULARY_SI
 def _vectors(spark: SparkSession, data_dir: str, version: str = "v1") -> tuple[DataFrame, DataFrame]:
     # The cleaned tokens feed both the vocabulary and the vectors (and, for
     # PCA, several passes), so they are computed once and kept.
-    tokens = tokenised_split(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    tokens = reuse(tokenised_split(spark, data_dir))
     vocab = top_terms(term_counts(training_rows(tokens)))
     return vectors_over(tokens, vocab, version=version), vocab
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
@@ -31,6 +32,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
 
@@ -55,6 +57,25 @@ def checkpoint_root(spark: SparkSession) -> str:
         "(for example on HDFS or an object store) before running the jobs")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None))
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Keep an intermediate result that several later passes read.
+
+    With a shared checkpoint folder (a cluster) the rows are written there
+    by a reliable checkpoint, which cuts the lineage and survives lost
+    executors; the files are removed with the DataFrame when
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.  Without
+    one, they are persisted to executor memory and disk.
+    """
+    if has_checkpoint_dir(df.sparkSession):
+        checkpoint_root(df.sparkSession)
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set.
 
