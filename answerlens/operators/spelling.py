@@ -35,7 +35,7 @@ def normalise_lexicon(lexicon: DataFrame, word: str = "word") -> DataFrame:
 
 
 def unknown_words(df: DataFrame, lexicon: DataFrame, text: str = "answer_text",
-                  keys: list[str] | None = None) -> DataFrame:
+                  keys: list[str] | None = None, carry: list[str] | None = None) -> DataFrame:
     """Key plus ``result`` (spelling tokens), ``misspelled`` and ``misspelled_ct``.
 
     ``misspelled`` holds the distinct lower-cased tokens, sorted by code
@@ -51,21 +51,28 @@ def unknown_words(df: DataFrame, lexicon: DataFrame, text: str = "answer_text",
     token travel with each exploded row - never the whole text - and the
     regrouping rebuilds ``result`` in order from the positions, so partial
     aggregation leaves one row per answer and task.
+
+    ``carry`` names further per-row columns of ``df`` (values that depend
+    only on the row, such as other features of the same text) that are
+    passed through the regrouping unchanged, so a caller needs no join to
+    put them next to the spelling result.
     """
     keys = keys or KEY
+    carry = carry or []
     lex = broadcast_if_small(normalise_lexicon(lexicon).withColumn("_known", F.lit(True)),
                              MAX_BROADCAST_WORDS)
     ident = [*keys, *T.text_digest(text)]
-    toks = df.select(*ident, F.posexplode_outer(T.spelling_tokens(text)).alias("_pos", "_tok"))
+    toks = df.select(*ident, *carry, F.posexplode_outer(T.spelling_tokens(text)).alias("_pos", "_tok"))
     matched = toks.withColumn("_w", F.lower("_tok")).join(lex, "_w", "left")
     unknown = F.when(F.col("_tok").isNotNull() & F.col("_known").isNull() & ~T.digits_only("_w"),
                      F.col("_w"))
     present = F.when(F.col("_tok").isNotNull(), F.struct("_pos", "_tok"))
     agg = matched.groupBy(*[c for c in ident_names(keys)]).agg(
         F.array_sort(F.collect_list(present)).alias("_toks"),
-        F.sort_array(F.collect_set(unknown)).alias("misspelled"))
+        F.sort_array(F.collect_set(unknown)).alias("misspelled"),
+        *[F.any_value(c).alias(c) for c in carry])
     return agg.select(*keys, "_h1", "_h2", F.col("_toks._tok").alias("result"), "misspelled",
-                      F.size("misspelled").cast("bigint").alias("misspelled_ct"))
+                      F.size("misspelled").cast("bigint").alias("misspelled_ct"), *carry)
 
 
 def ident_names(keys: list[str]) -> list[str]:

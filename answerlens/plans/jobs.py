@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from answerlens import schemas
-from answerlens.functions.text import edit_distance, stop_word_count, text_digest, text_hash
+from answerlens.functions.text import edit_distance, stop_word_count, text_hash
 from answerlens.operators import grammar, pca
 from answerlens.operators.features import prompt_distances, stop_word_counts
 from answerlens.operators.language import (
@@ -308,9 +308,10 @@ def feature_training_table(responses: DataFrame, questions: DataFrame, stop_word
     """One row per prepared answer (key and ``text_hash``) with its features.
 
     Stop words, distance and writing issues are map-side projections of the
-    text; unknown words come from the lexicon join.  Both halves are
-    reduced to compact rows (key, text digest, numbers) before they are
-    joined, so no text travels through the join.
+    text, computed once per row; they ride along through the unknown-word
+    regrouping, which is keyed on the answer and so needs no shuffle after
+    preparation.  The whole table takes one pass over the answers, one
+    shuffle and no join between feature tables.
     """
     words = small_values(stop_words, "word", MAX_STOP_WORDS)
     rule_list = grammar.load_rules(rules)
@@ -320,16 +321,10 @@ def feature_training_table(responses: DataFrame, questions: DataFrame, stop_word
     # Answers without a prompt keep a null distance.
     with_prompt = base.join(prompts, "question_id", "left")
     projected = with_prompt.select(
-        *KEY, *text_digest("answer_text"), text_hash("answer_text").alias("text_hash"),
+        *KEY, "answer_text", text_hash("answer_text").alias("text_hash"),
         stop_word_count("answer_text", words).alias("stop_word_ct"),
         edit_distance("answer_text", "question").alias("distance"),
         grammar.mistakes(F.col("answer_text"), rule_list).alias("mistakes"))
-    spelled = unknown_words(base, lexicon).select(*KEY, "_h1", "_h2", "misspelled_ct")
-    ids = [*KEY, "_h1", "_h2"]
-    cond = None
-    for c in ids:
-        term = projected[c].eqNullSafe(spelled[c])
-        cond = term if cond is None else cond & term
-    joined = projected.join(spelled, cond, "left")
-    return joined.select(*[projected[c] for c in KEY], "text_hash", "stop_word_ct", "distance",
-                         "misspelled_ct", "mistakes")
+    per_row = ["text_hash", "stop_word_ct", "distance", "mistakes"]
+    spelled = unknown_words(projected, lexicon, carry=per_row)
+    return spelled.select(*KEY, "text_hash", "stop_word_ct", "distance", "misspelled_ct", "mistakes")

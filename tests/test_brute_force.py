@@ -194,3 +194,28 @@ def test_language_accuracy_and_coverage(spark, case):
     unknown = {key(r) for r in detected.to_dict("records") if r["lang"] == "UNKNOWN"}
     assert unknown == no_letter
     assert detected["score"].between(0, 1).all()
+
+
+def spelling_unknown(text, known):
+    kept = regex.sub(r"[^\p{L}\p{N}_\t-\r\x1c-\x1f\x85\p{Z}]+", "", text.replace("-", " "))
+    words = {t.lower() for t in kept.split()}
+    return {w for w in words if w not in known and not regex.fullmatch(r"\p{N}+", w)}
+
+
+def test_feature_training_table(spark, case):
+    d, stop, rows = case
+    q = pd.read_parquet(f"{d}/questions.parquet")
+    prompts = {r.question_id: r.question.strip(" ") for r in q.itertuples() if r.question is not None}
+    known = {w.lower() for w in pd.read_parquet(f"{d}/lexicon.parquet")["word"] if w is not None}
+    mistakes = collections.Counter()
+    for r, _, n in rule_hits(d, rows):
+        mistakes[(*key(r), r["answer_text"])] += n
+    expected = collections.Counter()
+    for r in rows:
+        t = r["answer_text"]
+        prompt = prompts.get(r["question_id"])
+        expected[(*key(r), hashlib.sha256(t.encode()).hexdigest(), len(set(t.split()) & stop),
+                  None if prompt is None else levenshtein(t, prompt),
+                  len(spelling_unknown(t, known)), mistakes[(*key(r), t)])] += 1
+    got = collections.Counter(tuple(x) for x in answers.feature_training_table(spark, d).collect())
+    assert got == expected
