@@ -54,7 +54,10 @@ def assign_split(df: DataFrame, group: str = "question_id", id_col: str = "id",
     above = F.col("_b") > F.col("_cut_b")
     settled = marked.where(below | above | F.col("_cut_b").isNull()).withColumn(
         "split", F.when(below, "train").otherwise("holdout"))
-    edge = marked.where(F.col("_b") == F.col("_cut_b"))
+    # Null-safe, so the optimizer infers no extra scan filter here and the
+    # three reads of ``h`` stay identical plans that can share one shuffle
+    # (``_b`` is never null, so this is plain equality).
+    edge = marked.where(F.col("_b").eqNullSafe(F.col("_cut_b")))
     rw = Window.partitionBy(group).orderBy("_h", tie)
     edge = edge.withColumn("_r", F.row_number().over(rw)).withColumn(
         "split", F.when(F.col("_cut_prev") + F.col("_r") <= F.col("_cut_k"), "train")
