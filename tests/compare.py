@@ -43,4 +43,4 @@ def duck_rows(data_dir: str, sql: str) -> tuple[list[str], Counter]:
 def diff(a: Counter, b: Counter, n: int = 5) -> str:
     only_a = list((a - b).elements())[:n]
     only_b = list((b - a).elements())[:n]
-    return f"only in spark: {only_a}\nonly in reference: {only_b}"
+    return f"only in spark: {only_a}\nonly in the SQL result: {only_b}"
