@@ -42,41 +42,38 @@ class GroupModel:
     components: np.ndarray | None  # shape (n_components, width)
 
 
-def _batch_matrix(values: pa.ListArray, width: int) -> np.ndarray:
-    """An Arrow list column as a dense ``rows x width`` float matrix.
-
-    Null vectors, null entries and missing trailing entries count as 0;
-    entries past ``width`` are ignored.  The common case (every vector of
-    full width) is one reshape of the flat value buffer.
-    """
-    lengths = pc.fill_null(pc.list_value_length(values), 0).to_numpy()
-    flat = pc.fill_null(pc.list_flatten(values), 0).to_numpy(zero_copy_only=False).astype(float)
-    if values.null_count == 0 and (lengths == width).all():
-        return flat.reshape(len(values), width)
-    x = np.zeros((len(values), width))
-    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-    for r in np.flatnonzero(lengths):
-        k = min(int(lengths[r]), width)
-        x[r, :k] = flat[starts[r]:starts[r] + k]
-    return x
-
-
 def _partial_moments(width: int, group: str, vector: str, key_type: pa.DataType):
     """Per task: for every group seen, ``n``, the coordinate sums and the
     upper-triangle sums of ``x_i * x_j`` (row-major), as one flat array.
 
     Each Arrow batch becomes a dense matrix and each of its groups adds one
     Gram-matrix product, so the task's output is one row per group whatever
-    its number of rows.
+    its number of rows.  The returned function refers to nothing in this
+    package, so executors need only NumPy and PyArrow to run it.
     """
     rows, cols = np.triu_indices(width)
 
+    def to_matrix(values: pa.ListArray) -> np.ndarray:
+        # Null vectors, null entries and missing trailing entries count as 0;
+        # entries past ``width`` are ignored.  The common case (every vector
+        # of full width) is one reshape of the flat value buffer.
+        lengths = pc.fill_null(pc.list_value_length(values), 0).to_numpy()
+        flat = pc.fill_null(pc.list_flatten(values), 0).to_numpy(zero_copy_only=False).astype(float)
+        if values.null_count == 0 and (lengths == width).all():
+            return flat.reshape(len(values), width)
+        x = np.zeros((len(values), width))
+        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        for r in np.flatnonzero(lengths):
+            k = min(int(lengths[r]), width)
+            x[r, :k] = flat[starts[r]:starts[r] + k]
+        return x
+
     def run(batches):
         acc: dict = {}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x = _batch_matrix(batch.column(vector), width)
+            x = to_matrix(batch.column(vector))
             encoded = pc.dictionary_encode(batch.column(group), null_encoding="encode")
             index = encoded.indices.to_numpy(zero_copy_only=False)
             for code, g in enumerate(encoded.dictionary.to_pylist()):
