@@ -138,8 +138,8 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     classes = reuse(sets.where("n > 0 and key is not null").groupBy(*same).agg(F.min("key").alias("rep"), F.any_value("prefix").alias("prefix")))
 
     index = classes.select("rep", "n", F.posexplode("prefix").alias("pos", "gram"))
-    shared = index.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1")
-    lists = reuse(index.join(shared, "gram"))
+    shared = reuse(index.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1"))
+    lists = reuse(narrowed(index, shared, "gram", 1 << 21).join(shared, "gram"))
     short, long = lists.where(F.col("held") <= long_list), lists.where(F.col("held") > long_list)
     pairs = lambda a, b, how: (a.alias("a").join(b.alias("b"), F.col("a.gram") == F.col("b.gram")).where(how & may_link(percent))
                                .select(F.greatest("a.rep", "b.rep").alias("a"), F.least("a.rep", "b.rep").alias("b")))
@@ -189,11 +189,22 @@ def common_ranks(texts: DataFrame, words: int) -> np.ndarray:
     return ranks << np.uint64(48)
 
 
+def narrowed(rows: DataFrame, keys: DataFrame, column: str, buckets: int) -> DataFrame:
+    """``rows`` without most of those whose ``column`` isn't among ``keys``, before a join that drops the rest.
+
+    The hash buckets that hold a key are broadcast: never more than ``buckets``
+    numbers, however many keys there are.
+    """
+    bucket = F.pmod(F.xxhash64(column), F.lit(buckets)).alias("bucket")
+    marked = F.broadcast(keys.select(bucket).distinct())
+    return rows.withColumn("bucket", bucket).join(marked, "bucket", "left_semi").drop("bucket")
+
+
 def verified(texts: DataFrame, pairs: DataFrame, shape: partial, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     pairs = reuse(pairs)
     ids = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    wanted = texts.join(ids, "key", "left_semi").dropDuplicates(["key"])
+    wanted = narrowed(texts, ids, "key", 1 << 20).join(ids, "key", "left_semi").dropDuplicates(["key"])
     sets = reuse(wanted.mapInArrow(partial(shape, whole=True), "key long, grams array<long>"))
     both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("grams").alias("left")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("grams").alias("right")), "b"))
