@@ -32,6 +32,13 @@ BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
 ODD = np.uint64(0x9E3779B97F4A7C15)
 RANKS = 1 << 16  # counters for how common 5-grams are
+CELLS, FULL = 256, 127  # a set's histogram: how many 5-grams fall to each cell, up to a number that means "or more"
+# What set_rows gives: size and fingerprint, with the index prefix and histogram, or the whole set.
+GIVES = {
+    "marks": "key long, n long, mark1 long, mark2 long",
+    "index": "key long, n long, mark1 long, mark2 long, prefix array<long>, cells array<tinyint>",
+    "whole": "key long, grams array<long>",
+}
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -95,22 +102,23 @@ def ordered_set(grams: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     return np.unique(ranks[(grams >> np.uint64(48)).astype(np.int64)] | grams & np.uint64((1 << 48) - 1))
 
 
-def set_rows(batches: Iterator, words: int, percent: int, ranks: np.ndarray, whole: bool) -> Iterator:
-    """Arrow batches of (key, text) -> set size, fingerprint and index prefix, or the whole set."""
+def set_rows(batches: Iterator, words: int, percent: int, ranks: np.ndarray, give: str) -> Iterator:
+    """Arrow batches of (key, text) -> the columns of :data:`GIVES` that are asked for."""
     import pyarrow as pa
 
     shingler = Shingler(words)
     for batch in batches:
         sets = [ordered_set(shingler.grams(text.as_py()), ranks) for text in batch.column(1)]
-        if whole:
-            arrays, names = [pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["grams"]
-        else:
-            size = [len(s) for s in sets]
-            prefix = [s[:len(s) - -(-percent * len(s) // 100) + 1].view(np.int64) for s in sets]
-            marks = [[int(mixed(s * m).sum(dtype=np.uint64).view(np.int64)) for s in sets] for m in (ODD, np.uint64(0xC2B2AE3D27D4EB4F))]
-            arrays = [pa.array(size, pa.int64()), *[pa.array(m, pa.int64()) for m in marks], pa.array(prefix, pa.list_(pa.int64()))]
-            names = ["n", "mark1", "mark2", "prefix"]
-        yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], ["key", *names])
+        columns = {"n": pa.array([len(s) for s in sets], pa.int64())}
+        for name, factor in (("mark1", ODD), ("mark2", np.uint64(0xC2B2AE3D27D4EB4F))):
+            columns[name] = pa.array([int(mixed(s * factor).sum(dtype=np.uint64).view(np.int64)) for s in sets], pa.int64())
+        if give == "index":
+            columns["prefix"] = pa.array([s[:len(s) - -(-percent * len(s) // 100) + 1].view(np.int64) for s in sets], pa.list_(pa.int64()))
+            columns["cells"] = pa.array([np.minimum(np.bincount(s.view(np.int64) & CELLS - 1, minlength=CELLS), FULL).astype(np.int8)
+                                         for s in sets], pa.list_(pa.int8()))
+        if give == "whole":
+            columns = {"grams": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))}
+        yield pa.RecordBatch.from_arrays([batch.column(0), *columns.values()], ["key", *columns])
 
 
 def may_link(percent: int) -> Column:
@@ -133,20 +141,21 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("key"), F.col(text_col).alias("text"))
     ranks = common_ranks(texts, words)
     shape = partial(set_rows, words=words, percent=percent, ranks=ranks)
-    sets = reuse(texts.mapInArrow(partial(shape, whole=False), "key long, n long, mark1 long, mark2 long, prefix array<long>"))
     same = ["mark1", "mark2", "n"]
-    classes = reuse(sets.where("n > 0 and key is not null").groupBy(*same).agg(F.min("key").alias("rep"), F.any_value("prefix").alias("prefix")))
+    classes = reuse(texts.mapInArrow(partial(shape, give="index"), GIVES["index"]).where("n > 0 and key is not null").groupBy(*same).agg(
+        F.min("key").alias("rep"), F.any_value("prefix").alias("prefix"), F.any_value("cells").alias("cells")))
 
     index = classes.select("rep", "n", F.posexplode("prefix").alias("pos", "gram"))
     shared = reuse(index.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1"))
-    lists = reuse(narrowed(index, shared, "gram", 1 << 21).join(shared, "gram"))
+    lists = reuse(narrowed(index, shared, "gram", 1 << 22).join(shared, "gram"))
     short, long = lists.where(F.col("held") <= long_list), lists.where(F.col("held") > long_list)
     pairs = lambda a, b, how: (a.alias("a").join(b.alias("b"), F.col("a.gram") == F.col("b.gram")).where(how & may_link(percent))
                                .select(F.greatest("a.rep", "b.rep").alias("a"), F.least("a.rep", "b.rep").alias("b")))
     first = long.groupBy("gram", F.pmod(F.xxhash64("rep"), F.lit(slots)).alias("slot")).agg(
         F.min(F.struct("rep", "n", "pos")).alias("one")).select("gram", "one.*")
     tried = pairs(short, short, F.col("a.rep") < F.col("b.rep")).union(pairs(long, first, F.col("a.rep") != F.col("b.rep"))).distinct()
-    linked = reuse(verified(texts, tried, shape, percent))
+    tried = reuse(tried)
+    linked = reuse(verified(texts, classes, tried, shape, percent))
     labels = component_labels(linked)
 
     # Long lists in which some sets are still apart: these meet all others, the largest component meets only them.
@@ -156,12 +165,13 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     main = parts.groupBy("gram").agg(F.max(F.struct("size", "label")).getField("label").alias("main"), F.count("*").alias("parts")).where("parts > 1")
     apart = reuse(placed.join(main.select("gram", "main"), "gram"))
     late = pairs(apart.where("label <> main"), apart, (F.col("a.label") != F.col("b.label"))
-                 & ((F.col("b.label") == F.col("b.main")) | (F.col("a.rep") < F.col("b.rep")))).distinct().join(tried, ["a", "b"], "left_anti")
-    late = reuse(late)
+                 & ((F.col("b.label") == F.col("b.main")) | (F.col("a.rep") < F.col("b.rep")))).distinct()
+    late = reuse(late.join(tried, ["a", "b"], "left_anti"))
     if not late.isEmpty():
-        labels = component_labels(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(texts, late, shape, percent)))
+        labels = component_labels(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(texts, classes, late, shape, percent)))
 
     named = classes.join(labels, F.col("rep") == F.col("node"), "left").select(*same, F.coalesce("component", "rep").alias("found"))
+    sets = texts.mapInArrow(partial(shape, give="marks"), GIVES["marks"])
     return sets.join(named, same, "left").select(
         F.col("key").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("found", "key").alias("component_id"))
 
@@ -200,13 +210,22 @@ def narrowed(rows: DataFrame, keys: DataFrame, column: str, buckets: int) -> Dat
     return rows.withColumn("bucket", bucket).join(marked, "bucket", "left_semi").drop("bucket")
 
 
-def verified(texts: DataFrame, pairs: DataFrame, shape: partial, percent: int) -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
-    pairs = reuse(pairs)
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+def verified(texts: DataFrame, classes: DataFrame, pairs: DataFrame, shape: partial, percent: int) -> DataFrame:
+    """The pairs whose whole sets are similar enough.
+
+    Two sets share no more 5-grams of a cell than either has there.  That bound
+    already rules out most pairs that only have a passage in common, so whole sets
+    are fetched for few.
+    """
+    cells = lambda key, name: classes.select(F.col("rep").alias(key), F.col("n").alias(f"n_{key}"), F.col("cells").alias(name))
+    least = F.zip_with("left", "right", lambda x, y: F.least(x, y).cast("long"))
+    most = F.aggregate(least, F.lit(0).cast("long"), lambda total, x: total + F.when(x >= FULL, F.col("n_a")).otherwise(x))
+    near = reuse(pairs.join(cells("a", "left"), "a").join(cells("b", "right"), "b")
+                 .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b"))
+    ids = near.select(F.explode(F.array("a", "b")).alias("key")).distinct()
     wanted = narrowed(texts, ids, "key", 1 << 20).join(ids, "key", "left_semi").dropDuplicates(["key"])
-    sets = reuse(wanted.mapInArrow(partial(shape, whole=True), "key long, grams array<long>"))
-    both = (pairs.join(sets.select(F.col("key").alias("a"), F.col("grams").alias("left")), "a")
+    sets = reuse(wanted.mapInArrow(partial(shape, give="whole"), GIVES["whole"]))
+    both = (near.join(sets.select(F.col("key").alias("a"), F.col("grams").alias("left")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("grams").alias("right")), "b"))
     common = F.size(F.array_intersect("left", "right"))
     return both.where(100 * common >= percent * (F.size("left") + F.size("right") - common)).select("a", "b")
