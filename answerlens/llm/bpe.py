@@ -23,6 +23,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from answerlens.llm.worker_state import lasting
+
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
 
@@ -163,9 +165,7 @@ class BacktrackingEncoder:
             ids = self.known.get(piece)
             if ids is None:
                 ids = self.encode_piece(piece)
-                if len(piece) <= 40:
-                    if len(self.known) >= self.cache_size:
-                        self.known.clear()
+                if len(piece) <= 40 and len(self.known) < self.cache_size:
                     self.known[piece] = ids
             out.append(ids)
         return b"".join(out)
@@ -182,9 +182,7 @@ class BacktrackingEncoder:
                 ids = words.get(word)
                 if ids is None:
                     ids = self.encode_word(word)
-                    if len(word) <= 40:
-                        if len(words) >= self.cache_size:
-                            words.clear()
+                    if len(word) <= 40 and len(words) < self.cache_size:  # frequent words come early
                         words[word] = ids
                 out.append(ids)
         return np.frombuffer(b"".join(out), "<u4")
@@ -203,7 +201,7 @@ def encoded_rows(batches: Iterator, spec: str, decode: bool, cache_size: int) ->
     """Arrow batches of (key, text) -> ids and, if asked for, the text that they decode to."""
     import pyarrow as pa
 
-    encoder = BacktrackingEncoder(spec, cache_size)
+    encoder = lasting(("backtracking", spec, cache_size), lambda: BacktrackingEncoder(spec, cache_size))
     for batch in batches:
         for at in range(0, batch.num_rows, 256):  # small batches bound the memory for ids
             some = batch.slice(at, 256)

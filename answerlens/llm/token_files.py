@@ -16,12 +16,15 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from answerlens.llm.worker_state import lasting
+
 SHARD_SCHEMA = ("part int, shard int, before long, doc_ids array<long>, sizes array<int>, n_ids long, "
                 "zeros array<long>, planes array<binary>")
 
@@ -41,11 +44,13 @@ class WaveletMatrix:
         values = values.astype(np.uint16 if not len(values) or values.max() < 1 << 16 else np.uint32)
         zeros, planes = [], []
         for bit in reversed(range(max(1, int(values.max()).bit_length()) if len(values) else 0)):
-            ones = (values >> bit & 1).astype(bool)
+            ones = (values & values.dtype.type(1 << bit)) != 0
             planes.append(np.packbits(ones).tobytes())
-            low = values[~ones]
-            zeros.append(len(low))
-            values = np.concatenate([low, values[ones]])
+            zeros.append(len(values) - int(np.count_nonzero(ones)))
+            ordered = np.empty_like(values)
+            np.compress(~ones, values, out=ordered[:zeros[-1]])
+            np.compress(ones, values, out=ordered[zeros[-1]:])
+            values = ordered
         return cls(len(values), zeros, planes)
 
     def values(self) -> np.ndarray:
@@ -128,9 +133,10 @@ class WaveletMatrix:
 class WordCachedTokenizer:
     """The tokenizers library behind a table of words seen before.
 
-    Splitting at blanks and line ends is exact for files whose tokens never
-    hold white space: what is left between two blanks is encoded alike wherever
-    it stands.
+    Splitting at blanks and line ends is exact for files whose tokens never hold
+    white space and that lower-case: what stands between two blanks is encoded
+    alike everywhere.  So are a plain word and the one full stop or comma after it,
+    and a plain ASCII word in any case.
     """
 
     def __init__(self, spec: str, cache_size: int):
@@ -142,20 +148,43 @@ class WordCachedTokenizer:
         self.tokenizer, self.cache_size = Tokenizer.from_str(spec), cache_size
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.mark, self.mark_id = next(((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special), ("", -1))
         self.words: dict[str, bytes] = {"": b""}
 
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers, straight from the library."""
+        return [np.array(found.ids, "<u4").tobytes() for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word.  Joined by a special token, many words cost one call."""
+        if not self.mark or len(words) < 2:
+            return self.ids(words)
+        joined = self.ids([self.mark.join(words)])[0]
+        cuts = 4 * np.flatnonzero(np.frombuffer(joined, "<u4") == self.mark_id)
+        if len(cuts) != len(words) - 1:  # a word holds the special token itself
+            return self.ids(words)
+        return [joined[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(joined)])]
+
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.words) > self.cache_size:
-            self.words = {"": b""}
-        words = self.words
-        new = list({w for text in split for w in text if w not in words})
-        for i in range(0, len(new), 10_000):
-            some = new[i:i + 10_000]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                words[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(words.__getitem__, text)) for text in split]
+        known = self.words
+        parts = {}
+        for word in set(chain.from_iterable(split)).difference(known):
+            core, end = (word[:-1], word[-1]) if word[-1] in ".," and word[:-1].lower().isalpha() else (word, "")
+            parts[word] = core.lower() if core.isascii() and core.isalpha() else core, end
+        new = list({piece for pair in parts.values() for piece in pair}.difference(known))
+        for i in range(0, len(new), 2000):
+            known.update(zip(new[i:i + 2000], self.encode_words(new[i:i + 2000])))
+        for word, (core, end) in parts.items():
+            known[word] = known[core] + known[end] if end else known[core]
+        ids = [b"".join(map(known.__getitem__, text)) for text in split]
+        # Frequent words come early, so a full table keeps what it has; very long words never stay.
+        full = len(known) > self.cache_size
+        for word in chain(parts, new):
+            if word and (full or len(word) > 40):
+                known.pop(word, None)
+        return ids
 
 
 def shard_rows(batches: Iterator, spec: str, end_id: int, shard_ids: int, cache_size: int) -> Iterator:
@@ -163,7 +192,8 @@ def shard_rows(batches: Iterator, spec: str, end_id: int, shard_ids: int, cache_
     import pyarrow as pa
     from pyspark import TaskContext
 
-    part, tokenizer = TaskContext.get().partitionId(), WordCachedTokenizer(spec, cache_size)
+    part = TaskContext.get().partitionId()
+    tokenizer = lasting(("library", spec, cache_size), lambda: WordCachedTokenizer(spec, cache_size))
     ending = np.array([end_id], "<u4").tobytes()
     doc_ids, pieces, sizes, shard, before = [], [], [], 0, 0
 
@@ -196,7 +226,7 @@ def shard_rows(batches: Iterator, spec: str, end_id: int, shard_ids: int, cache_
 
 
 def write_token_files(docs: DataFrame, spec: str, path: str, *, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text",
-                      shard_ids: int = 1 << 20, cache_size: int = 400_000) -> None:
+                      shard_ids: int = 1 << 20, cache_size: int = 600_000) -> None:
     """Encode every whole text, append ``end_id`` to each, and write shards in id order.
 
     A null text counts as empty, so it holds the end id only.  Null ids come
