@@ -17,6 +17,7 @@ import zlib
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -135,8 +136,8 @@ class WordCachedTokenizer:
 
     Splitting at blanks and line ends is exact for files whose tokens never hold
     white space and that lower-case: what stands between two blanks is encoded
-    alike everywhere.  So are a plain word and the one full stop or comma after it,
-    and a plain ASCII word in any case.
+    alike everywhere.  So are letters and the ASCII marks after them, and ASCII
+    letters in any case.
     """
 
     def __init__(self, spec: str, cache_size: int):
@@ -171,7 +172,8 @@ class WordCachedTokenizer:
         known = self.words
         parts = {}
         for word in set(chain.from_iterable(split)).difference(known):
-            core, end = (word[:-1], word[-1]) if word[-1] in ".," and word[:-1].lower().isalpha() else (word, "")
+            core = word.rstrip(punctuation)
+            core, end = (core, word[len(core):]) if core.lower().isalpha() else (word, "")
             parts[word] = core.lower() if core.isascii() and core.isalpha() else core, end
         new = list({piece for pair in parts.values() for piece in pair}.difference(known))
         for i in range(0, len(new), 2000):
