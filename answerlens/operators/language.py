@@ -2,9 +2,8 @@
 
 Training (:func:`fit_language_profiles`) learns, per language, the counts of
 character 1- to 3-grams of the lower-cased letters, with word boundaries
-marked by spaces (Cavnar and Trenkle, 1994; Dunning, 1994), keeping the
-``top`` most frequent grams of each language.  The profile table is bounded by
-``top`` times the number of languages, whatever the size of the corpus.
+marked by spaces (Cavnar and Trenkle, 1994; Dunning, 1994).  Every gram is
+kept, however rare; the table grows with the alphabets, not with the corpus.
 
 Detection (:func:`detect_language`) is multinomial naive Bayes with add-one
 smoothing.  The profile is turned into one row per gram with one column per
@@ -28,9 +27,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from answerlens.functions.text import has_letter, text_digest
-from answerlens.sources.tables import small_rows
+from answerlens.sources.tables import broadcast_if_small, small_rows
 
-TOP_GRAMS = 2000
+MAX_BROADCAST_GRAMS = 2_000_000
 MAX_LANGUAGES = 500
 SCALE = 1_000_000
 UNKNOWN = "UNKNOWN"
@@ -56,23 +55,21 @@ def char_grams(text: Column | str, max_n: int = 3) -> Column:
 
 
 def usable_samples(samples: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
-    """Labelled samples with a non-null label and at least one letter."""
-    return samples.where(F.col(label).isNotNull() & has_letter(text))
+    """Labelled samples with a non-null label and at least one letter, dealt out evenly."""
+    return samples.where(F.col(label).isNotNull() & has_letter(text)).repartition(text)
 
 
-def fit_language_profiles(samples: DataFrame, text: str = "text", label: str = "lang",
-                          top: int = TOP_GRAMS) -> DataFrame:
-    """Per-language gram counts: ``(lang, gram, gram_count, rank)``, top ``top`` each.
+def fit_language_profiles(samples: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
+    """Per-language gram counts: ``(lang, gram, gram_count, rank)``.
 
     The gram counts use partial aggregation before the shuffle on
-    ``(lang, gram)``; the per-language rank is a window group limit.
+    ``(lang, gram)``.
     """
     train = usable_samples(samples, text, label)
     grams = train.select(F.col(label).alias("lang"), F.explode(char_grams(text)).alias("gram"))
     counts = grams.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("gram_count"))
     w = Window.partitionBy("lang").orderBy(F.desc("gram_count"), F.asc("gram"))
-    return (counts.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= top))
+    return counts.withColumn("rank", F.row_number().over(w))
 
 
 def language_priors(samples: DataFrame, text: str = "text", label: str = "lang") -> DataFrame:
@@ -95,9 +92,8 @@ def build_model(profiles: DataFrame, priors: DataFrame) -> LanguageModel:
     """Turn stored profiles and priors into a scoring model.
 
     Only per-language totals (one row per language, bounded) reach the
-    driver; the gram table stays a DataFrame.  The profile table is bounded
-    by ``top`` grams per language, so it is cached while the model is built
-    and used.
+    driver; the gram table stays a DataFrame, cached while the model is
+    built and used.
     """
     profiles = profiles.persist(StorageLevel.MEMORY_AND_DISK)
     stats = small_rows(profiles.groupBy("lang").agg(F.sum("gram_count").alias("total"))
@@ -137,7 +133,7 @@ def detect_language(df: DataFrame, model: LanguageModel, text: str = "answer_tex
     group = [*keys, "_h1", "_h2", "_letter", "_n"]
     with_n = base.withColumn("_n", F.size("_g").cast("bigint"))
     exploded = with_n.select(*group, F.explode_outer("_g").alias("gram"))
-    matched = exploded.join(F.broadcast(model.table), "gram", "left")
+    matched = exploded.join(broadcast_if_small(model.table, MAX_BROADCAST_GRAMS), "gram", "left")
     sums = matched.groupBy(*group).agg(*[
         F.coalesce(F.sum(f"d_{i}"), F.lit(0)).cast("bigint").alias(f"d_{i}") for i in range(m)])
     scores = [(F.col(f"d_{i}") + F.col("_n") * F.lit(model.unseen[i]) + F.lit(model.prior[i]))

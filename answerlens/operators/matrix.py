@@ -11,16 +11,17 @@ from answerlens.operators.vocabulary import vocabulary_arrays
 def bow_vectors(df: DataFrame, vocab: DataFrame, tokens: str = "tokens",
                 group: str = "question_id", version: str = "v1") -> DataFrame:
     """``vector``: for each term of the row's own group vocabulary, in rank
-    order, 1 if the tokens contain it, else 0 (presence, not counts).
+    order, 1 if the tokens contain it, else 0 (presence, not counts).  A row
+    whose group has no vocabulary gets an empty vector.
 
     The vocabulary side holds at most ``k`` terms per group, so it is a
     bounded broadcast; the token array is computed once per row, outside
     the per-term lambda.
     """
     terms = F.broadcast(vocabulary_arrays(vocab, group))
-    joined = df.join(terms, group, "inner")
+    joined = df.join(terms, group, "left")
     vec = F.transform("terms", lambda t: F.array_contains(F.col(tokens), t).cast("int"))
-    return joined.select(F.lit(version).alias("version"), group, "id", vec.alias("vector"))
+    return joined.select(F.lit(version).alias("version"), group, "id", F.coalesce(vec, F.array().cast("array<int>")).alias("vector"))
 
 
 def bow_wide(vectors: DataFrame, terms: list[str], prefix: str = "w_") -> DataFrame:
@@ -34,7 +35,7 @@ def matrix_width_check(matrix: DataFrame, vocab: DataFrame, group: str = "questi
     Groups with a vocabulary but no stored vector are valid with zeros.
     """
     sizes = vocab.groupBy(group).agg(F.count(F.lit(1)).cast("int").alias("vocabulary_size"))
-    stored = matrix.join(sizes, group, "inner").groupBy(group).agg(
+    stored = matrix.join(F.broadcast(sizes), group, "inner").groupBy(group).agg(
         F.count(F.lit(1)).alias("stored_rows"),
         F.count_if(F.size("vector") != F.col("vocabulary_size")).alias("bad_rows"))
     out = sizes.join(stored, group, "left").select(

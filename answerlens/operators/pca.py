@@ -54,17 +54,19 @@ def _partial_moments(width: int, group: str, vector: str, key_type: pa.DataType)
     rows, cols = np.triu_indices(width)
 
     def to_matrix(values: pa.ListArray) -> np.ndarray:
-        # Null vectors, null entries and missing trailing entries count as 0;
-        # entries past ``width`` are ignored.  The common case (every vector
-        # of full width) is one reshape of the flat value buffer.
+        # Null entries and missing trailing entries count as 0 (a shorter
+        # vocabulary).  The common case (every vector of full width) is one
+        # reshape of the flat value buffer.
         lengths = pc.fill_null(pc.list_value_length(values), 0).to_numpy()
         flat = pc.fill_null(pc.list_flatten(values), 0).to_numpy(zero_copy_only=False).astype(float)
-        if values.null_count == 0 and (lengths == width).all():
+        if values.null_count or (lengths > width).any():
+            raise ValueError(f"a vector is null or has more than {width} entries")
+        if (lengths == width).all():
             return flat.reshape(len(values), width)
         x = np.zeros((len(values), width))
         starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
         for r in np.flatnonzero(lengths):
-            k = min(int(lengths[r]), width)
+            k = int(lengths[r])
             x[r, :k] = flat[starts[r]:starts[r] + k]
         return x
 

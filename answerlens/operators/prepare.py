@@ -42,14 +42,15 @@ def prepare_answers(responses: DataFrame, questions: Sequence[int] = DEFAULT_QUE
     resubmission that only adds trailing spaces collapses into one row,
     while an edited answer keeps one row per distinct text.
 
-    The distinct hash-partitions the rows on all four columns, which spreads
-    the hot applicant over every task before the heavy text work starts.
+    Rows are hash-partitioned on the answer id alone.  That spreads an applicant
+    with very many answers over all tasks, and it serves the distinct as well as
+    every later grouping by answer, so text is shuffled once.
     """
     df = filter_groups(filter_nonempty(responses, text), questions)
     df = select_trimmed(df, KEY, text, "answer_text")
     if drop_blank:
         df = df.where(F.col("answer_text") != "")
-    return df.distinct()
+    return df.repartition("id").distinct()
 
 
 def attach_prompt(answers: DataFrame, prompts: DataFrame) -> DataFrame:

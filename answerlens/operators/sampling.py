@@ -48,8 +48,8 @@ def assign_split(df: DataFrame, group: str = "question_id", id_col: str = "id",
     cut = (cum.where((F.col("_prev") < F.col("_k")) & (F.col("_cum") >= F.col("_k")))
            .select(group, F.col("_b").alias("_cut_b"), F.col("_prev").alias("_cut_prev"),
                    F.col("_k").alias("_cut_k")))
-    # One row per group: adaptive execution broadcasts it once its real size is known.
-    marked = h.join(cut, group, "left")
+    # One row per group, so the rows themselves are never shuffled by group.
+    marked = h.join(F.broadcast(cut), group, "left")
     below = F.col("_b") < F.col("_cut_b")
     above = F.col("_b") > F.col("_cut_b")
     settled = marked.where(below | above | F.col("_cut_b").isNull()).withColumn(

@@ -8,6 +8,7 @@ bag-of-words jobs freeze their vocabularies per version.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,7 +33,7 @@ from answerlens.operators.spelling import unknown_words
 from answerlens.operators.vocabulary import VOCABULARY_SIZE, clean_tokens, term_counts, top_terms
 from answerlens.plans.incremental import MIN_ROWS, RunReport, run_incremental
 from answerlens.schemas import KEY
-from answerlens.sources.store import FeatureStore, PartitionedStore, latest_per_key, path_exists
+from answerlens.sources.store import FeatureStore, PartitionedStore, latest_per_key, path_exists, rename
 from answerlens.sources.tables import broadcast_if_small, small_rows, small_values
 
 MAX_STOP_WORDS = 100_000
@@ -87,12 +88,15 @@ LANGUAGE_PRIOR = T.StructType([T.StructField("lang", T.StringType()),
 def load_or_train_language_model(samples: DataFrame, model_path: str) -> LanguageModel:
     """Reuse the stored profiles at ``model_path``; otherwise train and store them."""
     spark = samples.sparkSession
-    prof_path, prior_path = f"{model_path}/profiles", f"{model_path}/priors"
-    if not path_exists(spark, f"{prior_path}/_SUCCESS"):
-        fit_language_profiles(samples).write.mode("error").parquet(prof_path)
-        language_priors(samples).write.mode("error").parquet(prior_path)
-    profiles = spark.read.schema(LANGUAGE_PROFILE).parquet(prof_path)
-    priors = spark.read.schema(LANGUAGE_PRIOR).parquet(prior_path)
+    current = f"{model_path}/current"
+    if not path_exists(spark, current):
+        # Both tables appear at once, so a stopped run leaves no half of a model.
+        staging = f"{model_path}/_staging-{uuid.uuid4().hex[:8]}"
+        fit_language_profiles(samples).write.parquet(f"{staging}/profiles")
+        language_priors(samples).write.parquet(f"{staging}/priors")
+        rename(spark, staging, current)
+    profiles = spark.read.schema(LANGUAGE_PROFILE).parquet(f"{current}/profiles")
+    priors = spark.read.schema(LANGUAGE_PRIOR).parquet(f"{current}/priors")
     return build_model(profiles, priors)
 
 
@@ -190,15 +194,18 @@ def load_or_fit_vocabulary(tokens: DataFrame, paths: BowPaths, version: str,
                            k: int = VOCABULARY_SIZE) -> DataFrame:
     """Reuse the stored scopes of ``version``; fit and store only missing ones.
 
-    The training split is stored with the version the first time it is
-    fitted, so later runs see the same split whatever new answers arrive.
+    The training split of a question is stored with the version the first time
+    that it has answers, so later runs see the same split whatever new answers
+    arrive, and a question that comes later is split and fitted then.
     """
     spark = tokens.sparkSession
     vocab_store = PartitionedStore(spark, paths.vocabulary, schemas.VOCABULARY, ["version", "scope"])
     split_store = PartitionedStore(spark, paths.split, SPLIT, ["version"])
     stored_split = split_store.read(version=version)
-    if stored_split.limit(1).count() == 0:
-        split = assign_split(tokens.select(*KEY, "answer_text"))
+    known = [r[0] for r in small_rows(stored_split.select("question_id").distinct(), 10_000)]
+    late = tokens.where(~F.col("question_id").isin(known)) if known else tokens
+    if not late.isEmpty():
+        split = assign_split(late.select(*KEY, "answer_text"))
         split_store.append(split.select(F.lit(version).alias("version"), "question_id", "id",
                                         text_hash("answer_text").alias("text_hash"), "split"))
         stored_split = split_store.read(version=version)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark import StorageLevel
@@ -79,11 +80,14 @@ def reuse(df: DataFrame) -> DataFrame:
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Use the session's checkpoint folder, or ``fallback`` when none is set.
 
-    Meant for local runs and tests, where no cluster folder exists.
+    Meant for local runs and tests, where no cluster folder exists.  On a cluster
+    the fallback is refused: its executors couldn't share it.
     """
     try:
         return checkpoint_root(spark)
     except RuntimeError:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise
         os.makedirs(fallback, exist_ok=True)
         spark.sparkContext.setCheckpointDir(fallback)
         return checkpoint_root(spark)

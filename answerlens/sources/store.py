@@ -25,6 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from answerlens.sources.tables import broadcast_if_small
+
+MAX_FILES = 100_000
 RUN_ID = "run_id"
 SLICE = "slice"
 
@@ -77,6 +80,11 @@ def with_partitions(schema: T.StructType) -> T.StructType:
     return T.StructType(fields)
 
 
+def slice_number(keys: Sequence[str], slices: int) -> F.Column:
+    """Which of ``slices`` parts of a batch a row is written with."""
+    return F.pmod(F.xxhash64(*keys), F.lit(slices))
+
+
 class FeatureStore:
     """An append-only table of feature batches at ``path``.
 
@@ -159,7 +167,7 @@ class FeatureStore:
         """
         if ":" in run_id or "/" in run_id:
             raise ValueError(f"run id {run_id!r} must not contain ':' or '/'")
-        tagged = batch.withColumn("_slice", F.pmod(F.xxhash64(*keys), F.lit(slices)))
+        tagged = batch.withColumn("_slice", slice_number(keys, slices))
         written = []
         for s in range(slices):
             if self.slice_done(run_id, s):
@@ -201,37 +209,46 @@ def _as_long(c: F.Column) -> F.Column:
 def read_csv_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read every ``*.csv`` batch under ``path`` (with headers), aligned by name.
 
-    Files may list their columns in any order.  Every file is read as text
-    columns; the header row of each file (the row made of column names) says
-    which position holds which column, and is joined back to that file's
-    data rows.  Integer columns accept ``2.0``.  A missing or empty folder
-    gives an empty table; an unreadable file raises.
+    Files may list their columns in any order and case, and may lack some,
+    which are then null.  Every file is read as text columns; the header row of
+    each file (the row made of column names) says which position holds which
+    column, and is joined back to that file's data rows.  Integer columns accept
+    ``2.0``; arrays and maps are read from JSON text.  A missing or empty folder
+    gives an empty table; a file without a known header, or with more columns
+    than ``schema``, raises.
     """
     names = schema.fieldNames()
     width = len(names)
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width)])
+    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width + 1)])
     try:
-        raw = (spark.read.schema(raw_schema).option("header", False).option("mode", "FAILFAST")
+        raw = (spark.read.schema(raw_schema).option("header", False)
                .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True).csv(path))
     except AnalysisException as err:
         if _is_missing(err):
             return empty_frame(spark, schema)
         raise
     cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    rows = raw.select(F.input_file_name().alias("_file"), cells.alias("_v"))
-    is_header = (F.forall("_v", lambda v: F.coalesce(v.isin(names), F.lit(True)))
+    surplus = F.raise_error(F.concat(F.lit("more columns than expected in "), F.input_file_name()))
+    rows = raw.select(F.input_file_name().alias("_file"),
+                      F.when(F.col(f"_c{width}").isNull(), cells).otherwise(surplus.cast("array<string>")).alias("_v"))
+    lowered = [n.lower() for n in names]
+    is_header = (F.forall("_v", lambda v: F.coalesce(F.lower(v).isin(lowered), F.lit(True)))
                  & F.exists("_v", lambda v: v.isNotNull()))
-    headers = rows.where(is_header).select("_file", F.col("_v").alias("_h")).distinct()
-    data = rows.where(~is_header).join(headers, "_file", "inner")
+    headers = rows.where(is_header).select("_file", F.transform("_v", F.lower).alias("_h")).distinct()
+    data = rows.where(~is_header).join(broadcast_if_small(headers, MAX_FILES), "_file", "left")
+    no_header = F.raise_error(F.concat(F.lit("no known header in "), F.col("_file"))).cast("array<string>")
+    data = data.withColumn("_h", F.coalesce("_h", no_header))
 
     def pick(name: str) -> F.Column:
-        return F.element_at("_v", F.array_position("_h", F.lit(name)).cast("int"))
+        return F.element_at("_v", F.nullif(F.array_position("_h", F.lit(name.lower())), F.lit(0)).cast("int"))
 
     out = []
     for f in schema.fields:
         v = pick(f.name)
         if isinstance(f.dataType, (T.LongType, T.IntegerType)):
             v = _as_long(v).cast(f.dataType)
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType)):
+            v = F.from_json(v, f.dataType)
         elif not isinstance(f.dataType, T.StringType):
             v = v.try_cast(f.dataType.simpleString())
         out.append(v.alias(f.name))

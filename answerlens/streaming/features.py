@@ -12,15 +12,17 @@ after the micro-batch id.
 Exactly-once: stream progress and de-duplication state live in the
 checkpoint folder, and every micro-batch writes one atomically published
 batch folder.  If a run stops after publishing a batch but before
-committing its progress, the restarted query replays that micro-batch
-with the same state version, finds the batch folder already published and
-skips it; so a restart never loses or repeats rows.  No watermark is used:
+committing its progress, the restarted query replays that micro-batch,
+which brings its state up to date, finds the batch folder already published
+and leaves it as it is; so a restart never loses or repeats rows.  Folder
+names hold the stream's own id, so several streams may fill one sink.  No watermark is used:
 a late answer is computed whenever it arrives, and a repeat is recognised
 however late it comes.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
@@ -52,8 +54,13 @@ class BatchLimitReached(RuntimeError):
     """Raised inside a micro-batch to end a run that has done its share."""
 
 
-def batch_run_id(batch_id: int) -> str:
-    return f"batch-{batch_id:010d}"
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when its checkpoint folder was new."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def batch_run_id(stream: str, batch_id: int) -> str:
+    return f"batch-{stream}-{batch_id:010d}"
 
 
 def prepare_stream(stream: DataFrame, questions: Sequence[int] = DEFAULT_QUESTIONS) -> DataFrame:
@@ -72,14 +79,13 @@ def run_feature_stream(stream: DataFrame, compute: Callable[[DataFrame], DataFra
                        sink: FeatureStore, checkpoint: str, marker: str,
                        compare: Sequence[str] = (*KEY, "text_hash"),
                        prepare: Callable[[DataFrame], DataFrame] = prepare_stream,
-                       skip_stored: bool = False,
                        until_drained: bool = True, max_batches: int | None = None):
     """Start (and, with ``until_drained``, drain) a feature stream into ``sink``.
 
     ``prepare`` turns the raw stream into the de-duplicated rows to compute.
-    ``skip_stored`` also drops rows whose ``compare`` columns the sink
-    already holds; it is for a sink that other writers fill too, and reads
-    the sink's keys every micro-batch, so its cost grows with the sink.
+    Where the sink holds batches of other streams or writers, rows whose
+    ``compare`` columns are stored already are dropped too; this reads the
+    sink's keys every micro-batch, so its cost grows with the sink.
     ``max_batches`` ends the run after that many micro-batches, which lets a
     caller bound one run's work; the next start resumes from the checkpoint.
     The run ends at a batch boundary: the next micro-batch is refused
@@ -92,13 +98,15 @@ def run_feature_stream(stream: DataFrame, compute: Callable[[DataFrame], DataFra
         if max_batches is not None and handled["n"] >= max_batches:
             handled["limit_reached"] = True
             raise BatchLimitReached(f"stopped before micro-batch {batch_id}")
-        run_id = batch_run_id(batch_id)
-        if sink.slice_done(run_id, 0):
-            return
+        own = stream_id(sink.spark, checkpoint)
+        run_id = batch_run_id(own, batch_id)
         # Kept so that no later step evaluates the de-duplication again.
         todo = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if skip_stored and not sink.is_empty():
+            todo.count()  # every partition commits its state, also when the batch is replayed
+            if sink.slice_done(run_id, 0):
+                return
+            if any(not run.startswith(f"batch-{own}-") for run in sink.run_ids()):
                 todo = pending_rows(todo, sink.read(), list(compare), marker)
             sink.append(compute(todo).where(F.col(marker).isNotNull()), run_id)
         finally:

@@ -164,3 +164,37 @@ def test_union_latest_and_partitions(spark, scratch):
     store.append(spark.createDataFrame([("v1", "94", 1, "null", 3), ("v1", "ALL", 1, "nan", 2)], schemas.VOCABULARY))
     back = store.read(version="v1", scope="94").collect()
     assert back[0].scope == "94" and back[0].term == "null"
+
+
+def test_few_left_rows_of_a_begun_run_are_finished(spark, scratch):
+    df = source(spark)
+    first, store = run(spark, f"{scratch}/store", df, run_id="r1", slices=10, max_slices=9)
+    assert first.appended_rows == store.read().count() < 30
+    last, store = run(spark, f"{scratch}/store", df, run_id="r1", slices=10)
+    assert last.pending_rows < 11 and last.ran and store.read_batches().count() == 30
+
+
+def test_csv_without_known_header_is_an_error(spark, scratch):
+    schema = schemas.STOP_WORD_FEATURES
+    with open(f"{scratch}/junk.csv", "w") as file:
+        file.write("1,2\n3,4\n")
+    with pytest.raises(Exception, match="no known header"):
+        read_csv_batches(spark, scratch, schema).collect()
+
+
+def test_spelling_results_survive_csv(spark, scratch):
+    rows = spark.createDataFrame([(1, 2, 94, ["a", "b c"], ["b c"], 1), (2, None, 94, [], [], 0)], schemas.SPELLING_FEATURES)
+    write_csv_batch(rows.withColumnRenamed("id", "ID"), f"{scratch}/csv")
+    got = read_csv_batches(spark, f"{scratch}/csv", rows.schema)
+    assert sorted(map(str, got.collect())) == sorted(map(str, rows.collect()))
+
+
+def test_late_question_joins_a_frozen_version(spark, scratch):
+    words = spark.createDataFrame([("the",)], "word string")
+    early = source(spark)
+    late = source(spark).withColumn("question_id", F.lit(224).cast("long")).withColumn("id", F.col("id") + 100)
+    jobs.bag_of_words_matrix_job(early, words, scratch)
+    before = sorted(map(str, jobs.read_vocabulary(spark, scratch, "v1", "94").collect()))
+    report = jobs.bag_of_words_matrix_job(early.union(late), words, scratch)
+    assert report.appended_rows == 30 and jobs.read_vocabulary(spark, scratch, "v1", "224").count() > 0
+    assert sorted(map(str, jobs.read_vocabulary(spark, scratch, "v1", "94").collect())) == before

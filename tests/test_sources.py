@@ -1,24 +1,10 @@
-"""Input reading: spreading small scans and size-checked broadcasts."""
+"""Input reading, size-checked broadcasts and per-task moment sums."""
 
 import numpy as np
+import pytest
 
 from answerlens.operators import pca
-from answerlens.sources.tables import broadcast_if_small, spread_small_scan
-
-
-def test_small_scan_is_spread_over_the_cores(spark, scratch):
-    path = f"{scratch}/one-file"
-    spark.range(1000).withColumnRenamed("id", "sample_id").coalesce(1).write.parquet(path)
-    df = spark.read.parquet(path)
-    assert df.rdd.getNumPartitions() == 1
-    spread = spread_small_scan(df, "sample_id")
-    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
-
-
-def test_wide_scan_is_left_alone(spark):
-    df = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
-    assert spread_small_scan(df, "id") is df
+from answerlens.sources.tables import broadcast_if_small, read_source
 
 
 def test_broadcast_only_within_the_bound(spark):
@@ -31,8 +17,8 @@ def test_broadcast_only_within_the_bound(spark):
     assert join_small.count() == 10 and join_big.count() == 11
 
 
-def test_moment_sums_handle_short_null_and_mixed_groups(spark):
-    rows = [(1, 1, [1, 0, 1]), (1, 2, [0, 1]), (1, 3, None), (2, 4, [1, 1, 1]), (2, 5, [0, 0, 1])]
+def test_moment_sums_handle_short_vectors_and_mixed_groups(spark):
+    rows = [(1, 1, [1, 0, 1]), (1, 2, [0, 1]), (1, 3, []), (2, 4, [1, 1, 1]), (2, 5, [0, 0, 1])]
     df = spark.createDataFrame(rows, "question_id bigint, id bigint, vector array<int>").repartition(3)
     got = {r.question_id: (r.n, r.sums.toArray()) for r in pca.covariance_stats(df, 3).collect()}
     for g in (1, 2):
@@ -40,3 +26,19 @@ def test_moment_sums_handle_short_null_and_mixed_groups(spark):
         iu = np.triu_indices(3)
         assert got[g][0] == len(x)
         assert np.allclose(got[g][1], np.concatenate([x.sum(axis=0), (x.T @ x)[iu]]))
+
+
+@pytest.mark.parametrize("vector", [None, [1, 0, 1, 1]])
+def test_moment_sums_refuse_null_and_wide_vectors(spark, vector):
+    df = spark.createDataFrame([(1, 1, vector)], "question_id bigint, id bigint, vector array<int>")
+    with pytest.raises(Exception, match="more than 3 entries"):
+        pca.covariance_stats(df, 3).collect()
+
+
+def test_read_source_reads_parquet_and_csv(spark, scratch):
+    rows = spark.createDataFrame([(1, "a"), (2, None)], "id bigint, word string")
+    rows.write.parquet(f"{scratch}/p")
+    rows.write.option("header", True).csv(f"{scratch}/c")
+    for fmt, path in (("parquet", "p"), ("csv", "c")):
+        got = read_source(spark, fmt, {"path": f"{scratch}/{path}", "header": "true"}, rows.schema)
+        assert sorted(map(tuple, got.collect())) == [(1, "a"), (2, None)]

@@ -2,6 +2,7 @@
 late rows, a stop after one micro-batch and a restart."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -45,7 +46,8 @@ def drain_with_restart(spark, scratch, start):
     sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
     start(streaming.read_answer_stream(spark, src, max_files_per_trigger=1), sink, ckpt, max_batches=1)
     # The first run ends at a batch boundary after exactly one stored batch.
-    assert FeatureStore(spark, sink, streaming.STOP_WORD_SINK).run_ids() == ["batch-0000000000"]
+    assert FeatureStore(spark, sink, streaming.STOP_WORD_SINK).run_ids() == [
+        streaming.batch_run_id(streaming.stream_id(spark, ckpt), 0)]
     start(streaming.read_answer_stream(spark, src, max_files_per_trigger=1), sink, ckpt)
     return sink
 
@@ -95,3 +97,31 @@ def test_grammar_stream_recomputes_edits(spark, scratch):
     assert rows(got) == rows(expected.select(*got.columns))
     # Both texts of the edited answer are scored, each once.
     assert got.where((F.col("id") == 2)).count() == 2
+
+
+def test_stop_between_publishing_and_committing(spark, scratch):
+    words = spark.createDataFrame([(w,) for w in WORDS], "word string")
+
+    def start(stream, sink, ckpt, **kw):
+        return streaming.stream_stop_word_features(stream, words, sink, ckpt, **kw)
+
+    src, sink, ckpt = (f"{scratch}/{x}" for x in ("input", "sink", "ckpt"))
+    write_deliveries(spark, src)
+    start(streaming.read_answer_stream(spark, src, max_files_per_trigger=1), sink, ckpt, max_batches=2)
+    # The second batch is published; without its commit entry it counts as not yet done.
+    os.remove(f"{ckpt}/commits/1")
+    if os.path.exists(f"{ckpt}/commits/.1.crc"):
+        os.remove(f"{ckpt}/commits/.1.crc")
+    start(streaming.read_answer_stream(spark, src, max_files_per_trigger=1), sink, ckpt)
+    stored = FeatureStore(spark, sink, streaming.STOP_WORD_SINK).read_batches()
+    assert rows(stored.select(*KEY, "stop_word_ct")) == rows(stop_word_counts(prepare_answers(all_rows(spark)), WORDS))
+
+
+def test_new_stream_on_an_existing_sink(spark, scratch):
+    words = spark.createDataFrame([(w,) for w in WORDS], "word string")
+    src, sink = f"{scratch}/input", f"{scratch}/sink"
+    write_deliveries(spark, src)
+    for ckpt in ("first", "second"):
+        streaming.stream_stop_word_features(streaming.read_answer_stream(spark, src), words, sink, f"{scratch}/{ckpt}")
+    stored = FeatureStore(spark, sink, streaming.STOP_WORD_SINK).read_batches()
+    assert rows(stored.select(*KEY, "stop_word_ct")) == rows(stop_word_counts(prepare_answers(all_rows(spark)), WORDS))
