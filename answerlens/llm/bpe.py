@@ -45,7 +45,7 @@ class BacktrackingEncoder:
     ``cache_size`` bounds each of the tables that remember words and pairs.
     """
 
-    def __init__(self, spec: str, cache_size: int = 400_000):
+    def __init__(self, spec: str, cache_size: int = 250_000):
         import ahocorasick
         import regex
 
@@ -213,7 +213,7 @@ def encoded_rows(batches: Iterator, spec: str, decode: bool, cache_size: int) ->
 
 
 def encode_documents(docs: DataFrame, spec: str, *, id_col: str = "doc_id", text_col: str = "text", decode: bool = False,
-                     cache_size: int = 400_000) -> DataFrame:
+                     cache_size: int = 250_000) -> DataFrame:
     """Encode every whole text: id, ``n_tokens`` and ``ids``, and with ``decode`` also ``decoded``.
 
     ``ids`` holds little-endian unsigned 32-bit integers, ready for

@@ -107,7 +107,7 @@ def set_rows(batches: Iterator, words: int, percent: int, ranks: np.ndarray, giv
     import pyarrow as pa
 
     shingler = Shingler(words)
-    for batch in batches:
+    for batch in (whole.slice(at, 512) for whole in batches for at in range(0, whole.num_rows, 512)):  # bounds memory
         sets = [ordered_set(shingler.grams(text.as_py()), ranks) for text in batch.column(1)]
         columns = {"n": pa.array([len(s) for s in sets], pa.int64())}
         for name, factor in (("mark1", ODD), ("mark2", np.uint64(0xC2B2AE3D27D4EB4F))):
