@@ -287,25 +287,41 @@ PCA_MODEL = T.StructType([
 
 def pca_feature_job(responses: DataFrame, stop_words: DataFrame, root: str,
                     version: str = "v1") -> DataFrame:
-    """Top up the matrix, fit PCA per question, store model, variances and
-    loadings under the version, and return the scores of every matrix row."""
+    """Top up the matrix, fit PCA for questions without a stored model, and score.
+
+    Model, variances and loadings of newly fitted questions are published
+    together under the version and never refitted.  Scores are stored too; rows
+    scored before keep theirs.  Returns the scores of every matrix row.
+    """
     spark = responses.sparkSession
     bag_of_words_matrix_job(responses, stop_words, root, version)
-    paths = BowPaths(root)
+    out = f"{BowPaths(root).pca}/version={version}"
+    fits, scores = f"{out}/fits", f"{out}/scores"
     vectors = read_matrix(spark, root, version).distinct()
     vocab = question_vocabulary(read_vocabulary(spark, root, version))
     terms: dict[int, list[str]] = {}
     for r in small_rows(vocab.select("question_id", "rank", "term").orderBy("question_id", "rank"),
                         100_000):
         terms.setdefault(r["question_id"], []).append(r["term"])
-    models = pca.fit_models(vectors, {g: len(t) for g, t in terms.items()})
-    out = f"{paths.pca}/version={version}"
-    model = pca.model_table(spark, models, version)
-    model.drop("version").write.mode("overwrite").parquet(f"{out}/model")
-    pca.variance_table(spark, models).write.mode("overwrite").parquet(f"{out}/variance")
-    pca.loadings_table(spark, models, terms).write.mode("overwrite").parquet(f"{out}/loadings")
-    stored = spark.read.parquet(f"{out}/model").withColumn("version", F.lit(version))
-    return pca.pca_scores(vectors, stored)
+    if path_exists(spark, fits):
+        fitted = spark.read.schema(PCA_MODEL).parquet(f"{fits}/*/model")
+        for r in small_rows(fitted.select("question_id"), 10_000):
+            terms.pop(r["question_id"], None)
+    if terms:
+        fresh = vectors.where(F.col("question_id").isin(list(terms)))
+        models = pca.fit_models(fresh, {g: len(t) for g, t in terms.items()})
+        name = uuid.uuid4().hex[:8]
+        staging = f"{out}/_staging-{name}"
+        pca.model_table(spark, models, version).write.parquet(f"{staging}/model")
+        pca.variance_table(spark, models).write.parquet(f"{staging}/variance")
+        pca.loadings_table(spark, models, terms).write.parquet(f"{staging}/loadings")
+        rename(spark, staging, f"{fits}/{name}")
+    found = pca.pca_scores(vectors, spark.read.schema(PCA_MODEL).parquet(f"{fits}/*/model"))
+    if path_exists(spark, f"{scores}/_SUCCESS"):
+        stored = spark.read.schema(found.schema).parquet(scores).select("question_id", "id").distinct()
+        found = found.join(stored, ["question_id", "id"], "left_anti").checkpoint(eager=True)
+    found.write.mode("append").parquet(scores)
+    return spark.read.schema(found.schema).parquet(scores)
 
 
 # -- the training table --------------------------------------------------------

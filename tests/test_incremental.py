@@ -198,3 +198,12 @@ def test_late_question_joins_a_frozen_version(spark, scratch):
     report = jobs.bag_of_words_matrix_job(early.union(late), words, scratch)
     assert report.appended_rows == 30 and jobs.read_vocabulary(spark, scratch, "v1", "224").count() > 0
     assert sorted(map(str, jobs.read_vocabulary(spark, scratch, "v1", "94").collect())) == before
+
+
+def test_pca_model_and_scores_are_kept(spark, scratch):
+    words = spark.createDataFrame([("the",)], "word string")
+    first = sorted(map(tuple, jobs.pca_feature_job(source(spark), words, scratch).collect()), key=str)
+    more = source(spark).union(source(spark, edited=range(30)).withColumn("id", F.col("id") + 100))
+    later = sorted(map(tuple, jobs.pca_feature_job(more, words, scratch).collect()), key=str)
+    assert len(first) == 30 and len(later) == 60 and set(map(str, first)) <= set(map(str, later))
+    assert len(os.listdir(f"{scratch}/pca/version=v1/fits")) == 1
