@@ -204,8 +204,3 @@ def has_letter(c: Column | str) -> Column:
 
 def digits_only(c: Column | str) -> Column:
     return _col(c).rlike(r"^\p{N}+$")
-
-
-def run_stamp(ts: Column | str, daily: bool = False) -> Column:
-    """Format the time that labels a batch; the format holds no colon."""
-    return F.date_format(_col(ts), "yyyy_MM_dd" if daily else "yyyy-MM-dd_HH-mm-ss")

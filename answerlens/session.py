@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import os
 import re
+import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -44,7 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     Reads ``spark.checkpoint.dir`` (or the directory already set on the
     SparkContext).  Jobs that cut lineage or keep stream progress need it on
     a file system that every executor can reach, so it is an error when it
-    is not set.
+    is not set.  Only a local session, whose executor shares the driver's disk,
+    gets a temporary folder instead.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -53,6 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
         return spark.sparkContext.getCheckpointDir() or conf
+    if re.match(r"local($|\[)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="answerlens-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a shared folder "
         "(for example on HDFS or an object store) before running the jobs")
@@ -77,22 +81,6 @@ def reuse(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder, or ``fallback`` when none is set.
-
-    Meant for local runs and tests, where no cluster folder exists.  On a cluster
-    the fallback is refused: its executors couldn't share it.
-    """
-    try:
-        return checkpoint_root(spark)
-    except RuntimeError:
-        if not re.match(r"local($|\[)", spark.sparkContext.master):
-            raise
-        os.makedirs(fallback, exist_ok=True)
-        spark.sparkContext.setCheckpointDir(fallback)
-        return checkpoint_root(spark)
-
-
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder name under the checkpoint root (not created)."""
     root = checkpoint_root(spark).rstrip("/")
