@@ -14,6 +14,7 @@ counted left to right without overlap; ``^`` matches only at the start.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,10 +59,14 @@ def issue_hits(df: DataFrame, rules: list[Rule], text: str = "answer_text",
     return hits.where(F.col("hits") > 0)
 
 
-def issue_category_counts(hits: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Sum the rule hits per answer and category."""
-    keys = keys or KEY
-    return hits.groupBy(*keys, "category").agg(F.sum("hits").cast("bigint").alias("hits"))
+def issue_category_counts(df: DataFrame, rules: list[Rule], text: str = "answer_text",
+                          keep: list[str] | None = None) -> DataFrame:
+    """One row per answer and category with at least one match, summed inside the answer's row."""
+    sums = F.array(*[
+        F.struct(F.lit(category), reduce(Column.__add__, [rule_count(F.col(text), r) for r in rules if r.category == category]))
+        for category in sorted({r.category for r in rules})])
+    found = df.select(*(keep or KEY), F.inline(sums.cast("array<struct<category: string, hits: bigint>>")))
+    return found.where(F.col("hits") > 0)
 
 
 def _category_sums(text: Column, rules: list[Rule]) -> dict[str, Column]:
@@ -108,15 +113,3 @@ def issue_pivot(df: DataFrame, rules: list[Rule], text: str = "answer_text",
     return projected.withColumns({
         name: F.when(none, F.lit(None).cast("bigint")).otherwise(F.col(name))
         for name in CATEGORY_COLUMNS})
-
-
-def pivot_category_counts(counts: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Spread long ``(key, category, hits)`` rows into ``mistakes`` and the ten
-    columns with one conditional aggregation (no pivot pre-pass, no join).
-    Answers without any row do not appear.
-    """
-    keys = keys or KEY
-    aggs = [F.sum("hits").cast("bigint").alias("mistakes")]
-    aggs += [F.coalesce(F.sum(F.when(F.col("category") == c, F.col("hits"))), F.lit(0))
-             .cast("bigint").alias(c.lower()) for c in CATEGORIES]
-    return counts.groupBy(*keys).agg(*aggs)

@@ -20,14 +20,17 @@ def stored_keys(prior: DataFrame | None, keys: Sequence[str], marker: str | None
 
 def anti_join(df: DataFrame, done: DataFrame | None, keys: Sequence[str]) -> DataFrame:
     """Rows of ``df`` whose ``keys`` (nulls equal) are not in ``done``."""
-    if done is None:
-        return df
-    d = done.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
+    return df if done is None else match_keys(df, done, keys, "left_anti")
+
+
+def match_keys(df: DataFrame, done: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Join ``df`` to a table of ``keys``, nulls equal; the other columns of both are kept."""
+    d = done.withColumnsRenamed({k: f"_k_{k}" for k in keys})
     cond = None
     for k in keys:
         term = df[k].eqNullSafe(d[f"_k_{k}"])
         cond = term if cond is None else cond & term
-    return df.join(d, cond, "left_anti")
+    return df.join(d, cond, how).drop(*[f"_k_{k}" for k in keys])
 
 
 def pending_rows(df: DataFrame, prior: DataFrame | None, keys: Sequence[str] = KEY,

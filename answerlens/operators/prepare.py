@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from answerlens.functions.text import trim_spaces
 from answerlens.schemas import KEY
+from answerlens.session import reuse
 from answerlens.sources.tables import broadcast_if_small
 
 # The three application questions whose answers are turned into features.
@@ -32,6 +33,17 @@ def select_trimmed(df: DataFrame, keys: Sequence[str] = KEY,
     return df.select(*keys, trim_spaces(text).alias(alias))
 
 
+def usable_answers(responses: DataFrame, questions: Sequence[int] = DEFAULT_QUESTIONS,
+                   text: str = "answer_text", columns: Sequence[str] = KEY) -> DataFrame:
+    """Answers of the chosen questions with trimmed text, repeats included; needs no shuffle."""
+    return select_trimmed(filter_groups(filter_nonempty(responses, text), questions), columns, text)
+
+
+def distinct_answers(answers: DataFrame) -> DataFrame:
+    """Each row once, partitioned on the answer id alone (see :func:`prepare_answers`)."""
+    return answers.repartition("id").distinct()
+
+
 def prepare_answers(responses: DataFrame, questions: Sequence[int] = DEFAULT_QUESTIONS,
                     text: str = "answer_text", drop_blank: bool = False) -> DataFrame:
     """Answers of the chosen questions with trimmed text, without repeats.
@@ -46,11 +58,10 @@ def prepare_answers(responses: DataFrame, questions: Sequence[int] = DEFAULT_QUE
     with very many answers over all tasks, and it serves the distinct as well as
     every later grouping by answer, so text is shuffled once.
     """
-    df = filter_groups(filter_nonempty(responses, text), questions)
-    df = select_trimmed(df, KEY, text, "answer_text")
+    df = usable_answers(responses, questions, text)
     if drop_blank:
         df = df.where(F.col("answer_text") != "")
-    return df.repartition("id").distinct()
+    return distinct_answers(df)
 
 
 def attach_prompt(answers: DataFrame, prompts: DataFrame) -> DataFrame:
@@ -68,14 +79,6 @@ def attach_prompt(answers: DataFrame, prompts: DataFrame) -> DataFrame:
             .select(*KEY, "answer_text", "question"))
 
 
-def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.dropna(subset=list(cols))
-
-
-def cast_text(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.withColumns({c: F.col(c).cast("string") for c in cols})
-
-
 def classify_source_rows(responses: DataFrame, questions: Sequence[int] = DEFAULT_QUESTIONS) -> DataFrame:
     """Tag each source row with the first reason the feature jobs cannot use it.
 
@@ -95,40 +98,19 @@ def classify_source_rows(responses: DataFrame, questions: Sequence[int] = DEFAUL
     return ranked.select(*KEY, "answer_text", "submitted_at", reason.alias("reason"))
 
 
-def split_quarantine(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split classified rows into (usable rows, quarantined rows with a reason)."""
-    usable = classified.where(F.col("reason").isNull()).drop("reason")
-    return usable, classified.where(F.col("reason").isNotNull())
-
-
-def filter_group(df: DataFrame, value: int, group: str = "question_id") -> DataFrame:
-    """Slice out one group (question)."""
-    return df.where(F.col(group) == value)
-
-
-def filter_missing(df: DataFrame, marker: str) -> DataFrame:
-    """Rows whose feature column is still null."""
-    return df.where(F.col(marker).isNull())
-
-
-def filter_computed(df: DataFrame, marker: str) -> DataFrame:
-    """Rows whose feature column is set; applied before every append."""
-    return df.where(F.col(marker).isNotNull())
-
-
-def project_features(df: DataFrame, keys: Sequence[str], cols: Sequence[str],
-                     renames: dict[str, str] | None = None) -> DataFrame:
-    """Keep the key and feature columns, renaming where asked."""
-    out = df.select(*keys, *cols)
-    return out.withColumnsRenamed(renames) if renames else out
+def quarantine_unusable(responses: DataFrame, path: str,
+                        questions: Sequence[int] = DEFAULT_QUESTIONS) -> DataFrame:
+    """Store the rows that have a reason under ``path`` and return all classified rows."""
+    rows = reuse(classify_source_rows(responses, questions))
+    rows.where(F.col("reason").isNotNull()).write.partitionBy("reason").parquet(path)
+    return rows
 
 
-def sort_by_key(df: DataFrame, keys: Sequence[str] = KEY, within_partitions: bool = False) -> DataFrame:
-    """Ascending key order: a global sort for reports, or a per-partition sort
-    before a write (no shuffle)."""
-    return df.sortWithinPartitions(*keys) if within_partitions else df.orderBy(*keys)
+def sort_by_key(df: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """Ascending key order over the whole table, nulls last."""
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
 
 
 def preview_rows(df: DataFrame, keys: Sequence[str] = KEY, n: int = 1) -> list:
     """The first ``n`` rows in key order, as a sanity check of a job's input."""
-    return df.orderBy(*keys).limit(n).collect()
+    return sort_by_key(df, keys).limit(n).collect()

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from answerlens.functions import text as T
 from answerlens.operators.features import prompt_distances, stop_word_counts as count_stop_words
-from answerlens.operators.prepare import attach_prompt, classify_source_rows
+from answerlens.operators.prepare import attach_prompt, quarantine_unusable
 from answerlens.operators.spelling import unknown_words as find_unknown_words
 from answerlens.operators.vocabulary import clean_tokens
 from answerlens.plans.inputs import prepared, stop_word_list
 from answerlens.schemas import KEY
+from answerlens.session import fresh_folder
 from answerlens.sources.tables import read_table
 
 
@@ -21,8 +22,13 @@ def prepared_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def responses_source_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every source row with the reason (if any) the feature jobs cannot use it."""
-    return classify_source_rows(read_table(spark, data_dir, "responses"))
+    """Every source row with the reason (if any) the feature jobs cannot use it.
+
+    Rows with a reason are also stored apart, one folder per reason, in a new
+    quarantine table under the shared checkpoint folder.
+    """
+    path = fresh_folder(spark, "answer-quarantine")
+    return quarantine_unusable(read_table(spark, data_dir, "responses"), path)
 
 
 def answers_with_prompts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,13 +20,8 @@ def writing_issue_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def issue_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches per prepared answer and category; answers with one key but
-    different texts stay apart because the text takes part in the grouping,
-    and equal result rows collapse into one."""
-    hits = grammar.issue_hits(prepared(spark, data_dir), _rules(spark, data_dir),
-                              keep=[*KEY, "answer_text"])
-    counts = grammar.issue_category_counts(hits, keys=[*KEY, "answer_text"])
-    return counts.select(*KEY, "category", "hits").distinct()
+    """Matches per prepared answer and category; equal result rows collapse into one."""
+    return grammar.issue_category_counts(prepared(spark, data_dir), _rules(spark, data_dir)).distinct()
 
 
 def issue_totals(spark: SparkSession, data_dir: str) -> DataFrame:

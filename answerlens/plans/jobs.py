@@ -26,9 +26,9 @@ from answerlens.operators.language import (
 from answerlens.operators.matrix import bow_vectors, matrix_width_check
 from answerlens.operators.pending import pending_matrix_rows
 from answerlens.operators.prepare import (
-    DEFAULT_QUESTIONS, MAX_BROADCAST_PROMPTS, attach_prompt, prepare_answers,
+    DEFAULT_QUESTIONS, MAX_BROADCAST_PROMPTS, attach_prompt, prepare_answers, usable_answers,
 )
-from answerlens.operators.sampling import assign_split, training_rows
+from answerlens.operators.sampling import assign_split
 from answerlens.operators.spelling import unknown_words
 from answerlens.operators.vocabulary import VOCABULARY_SIZE, clean_tokens, term_counts, top_terms
 from answerlens.plans.incremental import MIN_ROWS, RunReport, run_incremental
@@ -48,7 +48,7 @@ def stop_word_feature_job(responses: DataFrame, stop_words: DataFrame, store_pat
     """Keep ``(key, stop_word_ct)`` current for the prepared answers."""
     words = small_values(stop_words, "word", MAX_STOP_WORDS)
     store = FeatureStore(responses.sparkSession, store_path, schemas.STOP_WORD_FEATURES)
-    return run_incremental(prepare_answers(responses), lambda p: stop_word_counts(p, words),
+    return run_incremental(usable_answers(responses), lambda p: stop_word_counts(p, words),
                            store, "stop_word_ct", min_rows=min_rows, slices=slices,
                            run_id=run_id, max_slices=max_slices)
 
@@ -58,7 +58,7 @@ def prompt_distance_feature_job(responses: DataFrame, questions: DataFrame, stor
                                 run_id: str | None = None) -> RunReport:
     """Keep ``(key, distance)`` to the trimmed prompt current.  Answers whose
     question has no prompt are never scored."""
-    source = attach_prompt(prepare_answers(responses), questions)
+    source = attach_prompt(usable_answers(responses), questions)
     store = FeatureStore(responses.sparkSession, store_path, schemas.DISTANCE_FEATURES)
     return run_incremental(source, prompt_distances, store, "distance", min_rows=min_rows,
                            slices=slices, run_id=run_id)
@@ -74,7 +74,7 @@ def spelling_feature_job(responses: DataFrame, lexicon: DataFrame, store_path: s
     def compute(pending: DataFrame) -> DataFrame:
         return unknown_words(pending, lexicon).select(*KEY, "result", "misspelled", "misspelled_ct")
 
-    return run_incremental(prepare_answers(responses), compute, store, "misspelled",
+    return run_incremental(usable_answers(responses), compute, store, "misspelled",
                            min_rows=min_rows, slices=slices, run_id=run_id)
 
 
@@ -110,14 +110,10 @@ def language_feature_job(responses: DataFrame, samples: DataFrame, store_path: s
     def compute(pending: DataFrame) -> DataFrame:
         return detect_language(pending, model, keys=KEY).select(*KEY, "lang", "score")
 
-    return run_incremental(prepare_answers(responses), compute, store, "lang",
+    return run_incremental(usable_answers(responses), compute, store, "lang",
                            min_rows=min_rows, slices=slices, run_id=run_id)
 
 
-def grammar_source(responses: DataFrame) -> DataFrame:
-    return prepare_answers(responses).withColumn("text_hash", text_hash("answer_text"))
-
-
 def grammar_feature_job(responses: DataFrame, rules: DataFrame, store_path: str,
                         slices: int = 1, run_id: str | None = None,
                         max_slices: int | None = None) -> RunReport:
@@ -132,7 +128,8 @@ def grammar_feature_job(responses: DataFrame, rules: DataFrame, store_path: str,
     def compute(pending: DataFrame) -> DataFrame:
         return grammar.issue_pivot(pending, rule_list, keep=[*KEY, "text_hash"])
 
-    return run_incremental(grammar_source(responses), compute, store, "mistakes",
+    source = usable_answers(responses).withColumn("text_hash", text_hash("answer_text"))
+    return run_incremental(source, compute, store, "mistakes",
                            compare=[*KEY, "text_hash"], min_rows=1, slices=slices,
                            run_id=run_id, max_slices=max_slices)
 
@@ -190,6 +187,14 @@ def fit_vocabularies(train: DataFrame, version: str, k: int = VOCABULARY_SIZE) -
     return per_q.unionByName(overall)
 
 
+def stored_training_rows(tokens: DataFrame, paths: BowPaths, version: str) -> DataFrame:
+    """The answers that the stored split of ``version`` chose for training."""
+    split = PartitionedStore(tokens.sparkSession, paths.split, SPLIT, ["version"]).read(version=version)
+    chosen = split.where(F.col("split") == "train").select("question_id", "id", "text_hash")
+    return tokens.withColumn("text_hash", text_hash("answer_text")).join(
+        chosen, ["question_id", "id", "text_hash"], "left_semi")
+
+
 def load_or_fit_vocabulary(tokens: DataFrame, paths: BowPaths, version: str,
                            k: int = VOCABULARY_SIZE) -> DataFrame:
     """Reuse the stored scopes of ``version``; fit and store only missing ones.
@@ -208,10 +213,7 @@ def load_or_fit_vocabulary(tokens: DataFrame, paths: BowPaths, version: str,
         split = assign_split(late.select(*KEY, "answer_text"))
         split_store.append(split.select(F.lit(version).alias("version"), "question_id", "id",
                                         text_hash("answer_text").alias("text_hash"), "split"))
-        stored_split = split_store.read(version=version)
-    train_keys = stored_split.where(F.col("split") == "train").select("question_id", "id", "text_hash")
-    train = tokens.withColumn("text_hash", text_hash("answer_text")).join(
-        train_keys, ["question_id", "id", "text_hash"], "left_semi")
+    train = stored_training_rows(tokens, paths, version)
     wanted = [str(q) for q in sorted(
         r[0] for r in small_rows(tokens.select("question_id").distinct(), 10_000))] + [ALL_SCOPE]
     stored = {r[0] for r in small_rows(
@@ -286,12 +288,14 @@ PCA_MODEL = T.StructType([
 
 
 def pca_feature_job(responses: DataFrame, stop_words: DataFrame, root: str,
-                    version: str = "v1") -> DataFrame:
+                    version: str = "v1", training_only: bool = False) -> DataFrame:
     """Top up the matrix, fit PCA for questions without a stored model, and score.
 
     Model, variances and loadings of newly fitted questions are published
     together under the version and never refitted.  Scores are stored too; rows
-    scored before keep theirs.  Returns the scores of every matrix row.
+    scored before keep theirs.  With ``training_only``, models are fitted on the
+    version's training answers and holdout answers are only scored.  Returns the
+    scores of every matrix row.
     """
     spark = responses.sparkSession
     bag_of_words_matrix_job(responses, stop_words, root, version)
@@ -308,7 +312,11 @@ def pca_feature_job(responses: DataFrame, stop_words: DataFrame, root: str,
         for r in small_rows(fitted.select("question_id"), 10_000):
             terms.pop(r["question_id"], None)
     if terms:
-        fresh = vectors.where(F.col("question_id").isin(list(terms)))
+        fitting = vectors
+        if training_only:
+            train = stored_training_rows(tokenised_answers(responses, stop_words), BowPaths(root), version)
+            fitting = bow_vectors(train, vocab, version=version).distinct()
+        fresh = fitting.where(F.col("question_id").isin(list(terms)))
         models = pca.fit_models(fresh, {g: len(t) for g, t in terms.items()})
         name = uuid.uuid4().hex[:8]
         staging = f"{out}/_staging-{name}"
@@ -326,9 +334,9 @@ def pca_feature_job(responses: DataFrame, stop_words: DataFrame, root: str,
 
 # -- the training table --------------------------------------------------------
 
-def feature_training_table(responses: DataFrame, questions: DataFrame, stop_words: DataFrame,
-                           lexicon: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per prepared answer (key and ``text_hash``) with its features.
+def answer_features(answers: DataFrame, questions: DataFrame, stop_words: DataFrame,
+                    lexicon: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per distinct answer (key and ``text_hash``) with its features.
 
     Stop words, distance and writing issues are map-side projections of the
     text, computed once per row; they ride along through the unknown-word
@@ -338,11 +346,10 @@ def feature_training_table(responses: DataFrame, questions: DataFrame, stop_word
     """
     words = small_values(stop_words, "word", MAX_STOP_WORDS)
     rule_list = grammar.load_rules(rules)
-    base = prepare_answers(responses)
     prompts = broadcast_if_small(questions.select("question_id", F.trim("question").alias("question")),
                                  MAX_BROADCAST_PROMPTS)
     # Answers without a prompt keep a null distance.
-    with_prompt = base.join(prompts, "question_id", "left")
+    with_prompt = answers.join(prompts, "question_id", "left")
     projected = with_prompt.select(
         *KEY, "answer_text", text_hash("answer_text").alias("text_hash"),
         stop_word_count("answer_text", words).alias("stop_word_ct"),
@@ -350,4 +357,10 @@ def feature_training_table(responses: DataFrame, questions: DataFrame, stop_word
         grammar.mistakes(F.col("answer_text"), rule_list).alias("mistakes"))
     per_row = ["text_hash", "stop_word_ct", "distance", "mistakes"]
     spelled = unknown_words(projected, lexicon, carry=per_row)
-    return spelled.select(*KEY, "text_hash", "stop_word_ct", "distance", "misspelled_ct", "mistakes")
+    return spelled.select(*KEY, "text_hash", "stop_word_ct", "distance", "misspelled", "misspelled_ct", "mistakes")
+
+
+def feature_training_table(responses: DataFrame, questions: DataFrame, stop_words: DataFrame,
+                           lexicon: DataFrame, rules: DataFrame) -> DataFrame:
+    """The features of every prepared answer side by side, for model training."""
+    return answer_features(prepare_answers(responses), questions, stop_words, lexicon, rules).drop("misspelled")

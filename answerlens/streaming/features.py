@@ -35,7 +35,7 @@ from answerlens import schemas
 from answerlens.functions.text import stop_word_count, text_hash
 from answerlens.operators import grammar
 from answerlens.operators.pending import pending_rows
-from answerlens.operators.prepare import DEFAULT_QUESTIONS, filter_groups, filter_nonempty, select_trimmed
+from answerlens.operators.prepare import DEFAULT_QUESTIONS, usable_answers
 from answerlens.operators.spelling import unknown_words
 from answerlens.schemas import KEY
 from answerlens.sources.store import FeatureStore
@@ -71,7 +71,7 @@ def prepare_stream(stream: DataFrame, questions: Sequence[int] = DEFAULT_QUESTIO
     state entry per distinct ``(key, text_hash)``; without a watermark no
     entry expires, because a re-delivery may come at any time.
     """
-    df = select_trimmed(filter_groups(filter_nonempty(stream), questions))
+    df = usable_answers(stream, questions)
     return df.withColumn("text_hash", text_hash("answer_text")).dropDuplicates([*KEY, "text_hash"])
 
 
