@@ -189,11 +189,6 @@ def union_batches(*dfs: DataFrame) -> DataFrame:
     return out
 
 
-def distinct_rows(df: DataFrame, ignore: Sequence[str] = (RUN_ID, SLICE)) -> DataFrame:
-    """Whole-row distinct, ignoring batch bookkeeping columns."""
-    return df.select(*[c for c in df.columns if c not in ignore]).distinct()
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = RUN_ID) -> DataFrame:
     """Keep, for every key (nulls equal), only the row of the greatest ``order``."""
     others = [c for c in df.columns if c not in keys]
@@ -201,65 +196,83 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: str = RUN_ID) -> D
     return packed.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
-def _as_long(c: F.Column) -> F.Column:
-    """Parse integer text that may be written as ``2`` or ``2.0``."""
-    return c.try_cast("decimal(38,10)").try_cast("bigint")
+def as_long(c: F.Column) -> F.Column:
+    """Parse integer text that may be written as ``2`` or ``2.0``; anything else is null."""
+    number = c.try_cast("decimal(38,10)")
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
 
 
-def read_csv_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read every ``*.csv`` batch under ``path`` (with headers), aligned by name.
-
-    Files may list their columns in any order and case, and may lack some,
-    which are then null.  Every file is read as text columns; the header row of
-    each file (the row made of column names) says which position holds which
-    column, and is joined back to that file's data rows.  Integer columns accept
-    ``2.0``; arrays and maps are read from JSON text.  A missing or empty folder
-    gives an empty table; a file without a known header, or with more columns
-    than ``schema``, raises.
+# Stands for an empty field without quotes while a file is read, so that "" stays an empty text.
+NO_VALUE = "\x00no value\x00"
+
+
+def aligned_csv(spark: SparkSession, path: str, names: Sequence[str], *, pattern: str = "*.csv",
+                multi_line: bool = False, complete: bool = False) -> DataFrame:
+    """Text columns ``names`` of all CSV files under ``path``, aligned by header.
+
+    Files may list their columns in any order and case, and may lack some, which
+    are then null (with ``complete`` that is an error).  The header row of each
+    file (the row made of column names) says which position holds which column,
+    and is joined back to that file's data rows.  Quotes inside quoted fields are
+    doubled; an empty field is null, an empty quoted one an empty text.
+    ``_surplus`` marks rows with more fields than ``names``.  Fields may hold line
+    breaks with ``multi_line``; Spark then reads each file in one task.  A missing
+    folder gives an empty table; a file without a known header raises.
     """
-    names = schema.fieldNames()
-    width = len(names)
+    width, lowered = len(names), [n.lower() for n in names]
     raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width + 1)])
     try:
-        raw = (spark.read.schema(raw_schema).option("header", False)
-               .option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True).csv(path))
+        raw = (spark.read.schema(raw_schema).options(header=False, escape='"', multiLine=multi_line, nullValue=NO_VALUE)
+               .option("pathGlobFilter", pattern).option("recursiveFileLookup", True).csv(path))
     except AnalysisException as err:
         if _is_missing(err):
-            return empty_frame(spark, schema)
+            return empty_frame(spark, T.StructType([*[T.StructField(n, T.StringType()) for n in names],
+                                                    T.StructField("_surplus", T.BooleanType())]))
         raise
-    cells = F.array(*[F.col(f"_c{i}") for i in range(width)])
-    surplus = F.raise_error(F.concat(F.lit("more columns than expected in "), F.input_file_name()))
-    rows = raw.select(F.input_file_name().alias("_file"),
-                      F.when(F.col(f"_c{width}").isNull(), cells).otherwise(surplus.cast("array<string>")).alias("_v"))
-    lowered = [n.lower() for n in names]
+    rows = raw.select(F.input_file_name().alias("_file"), F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_v"),
+                      F.col(f"_c{width}").isNotNull().alias("_surplus"))
     is_header = (F.forall("_v", lambda v: F.coalesce(F.lower(v).isin(lowered), F.lit(True)))
                  & F.exists("_v", lambda v: v.isNotNull()))
-    headers = rows.where(is_header).select("_file", F.transform("_v", F.lower).alias("_h")).distinct()
+    header = F.transform("_v", F.lower)
+    if complete:
+        lacks = F.size(F.array_intersect(header, F.lit(lowered))) < width
+        header = F.when(lacks, F.raise_error(F.concat(F.lit("a column is missing in "), F.col("_file")))
+                        .cast("array<string>")).otherwise(header)
+    headers = rows.where(is_header).select("_file", header.alias("_h")).distinct()
     data = rows.where(~is_header).join(broadcast_if_small(headers, MAX_FILES), "_file", "left")
     no_header = F.raise_error(F.concat(F.lit("no known header in "), F.col("_file"))).cast("array<string>")
     data = data.withColumn("_h", F.coalesce("_h", no_header))
+    place = lambda name: F.nullif(F.array_position("_h", F.lit(name.lower())), F.lit(0)).cast("int")
+    return data.select(*[F.element_at("_v", place(n)).alias(n) for n in names], "_surplus")
+
 
-    def pick(name: str) -> F.Column:
-        return F.element_at("_v", F.nullif(F.array_position("_h", F.lit(name.lower())), F.lit(0)).cast("int"))
+def read_csv_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read every ``*.csv`` batch under ``path`` into ``schema`` (see :func:`aligned_csv`).
 
+    Integer columns accept ``2.0``; arrays and maps are read from JSON text.  A row
+    with more columns than ``schema`` raises.
+    """
+    rows = aligned_csv(spark, path, schema.fieldNames())
     out = []
     for f in schema.fields:
-        v = pick(f.name)
+        v = F.col(f.name)
         if isinstance(f.dataType, (T.LongType, T.IntegerType)):
-            v = _as_long(v).cast(f.dataType)
+            v = as_long(v).cast(f.dataType)
         elif isinstance(f.dataType, (T.ArrayType, T.MapType)):
             v = F.from_json(v, f.dataType)
         elif not isinstance(f.dataType, T.StringType):
             v = v.try_cast(f.dataType.simpleString())
         out.append(v.alias(f.name))
-    return data.select(*out)
+    surplus = F.when(F.col("_surplus"), F.raise_error(F.lit(f"more columns than expected under {path}")).cast("boolean"))
+    return rows.where(F.coalesce(surplus, F.lit(True))).select(*out)
 
 
 def write_csv_batch(df: DataFrame, path: str) -> None:
-    """Write one CSV batch with a header (arrays as JSON text)."""
+    """Write one CSV batch with a header (arrays as JSON text, quotes doubled)."""
     cols = [F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, (T.ArrayType, T.MapType))
             else F.col(f.name) for f in df.schema.fields]
-    df.select(*cols).write.mode("error").option("header", True).csv(path)
+    (df.select(*cols).write.mode("error")
+     .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
 
 
 class PartitionedStore:
@@ -288,9 +301,6 @@ class PartitionedStore:
             df = df.where(F.col(col) == F.lit(value))
         return df.select(*self.schema.fieldNames())
 
-    def stored_partitions(self) -> DataFrame:
-        return self.read().select(*self.partition_cols).distinct()
-
     def append(self, df: DataFrame) -> None:
         (df.select(*self.schema.fieldNames()).write.mode("append")
          .partitionBy(*self.partition_cols).parquet(self.path))

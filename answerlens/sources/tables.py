@@ -60,15 +60,18 @@ def small_rows(df: DataFrame, limit: int) -> list:
     return rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark a dimension table for broadcast once its row count is checked.
+def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = 400_000_000) -> DataFrame:
+    """Mark a dimension table for broadcast once its size is checked.
 
-    Counts at most ``max_rows + 1`` rows.  A table within the bound is
+    Looks at no more than ``max_rows + 1`` rows and adds up the bytes that they
+    take as text.  A table within both bounds is
     broadcast, so the large side of the join is never shuffled on the
     dimension key (where a few common values would skew the shuffle); a
     larger table is left to the planner, whose adaptive skew handling
     splits hot keys of a shuffled join.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    rows, size = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if rows <= max_rows and (size or 0) <= max_bytes:
         return F.broadcast(df)
     return df
