@@ -6,7 +6,8 @@ passages, and every passage is a query that retrieves all items above a
 threshold.  Most passages are skipped by an upper bound: first the largest
 weights of their words, then those within each block of items (block-max WAND).
 Retrieved items count as leaked when enough of both their question and their
-answer stands in the text around the passage.
+answer, or of the whole item if it has no answer, stands in the text around the
+passage.
 """
 
 from __future__ import annotations
@@ -39,18 +40,15 @@ def overlap(part: list[bytes], grams: set[tuple[bytes, ...]], size: int = 3) ->
 class ItemIndex:
     """Inverted index of benchmark items, cut into blocks with their largest weights.
 
-    ``items`` holds (id, question, answer); without an answer, the last quarter of
-    the question's words counts as one.  Items of over :data:`STRIDE` words are
-    indexed in parts, so that a passage can hold every part whole.
+    ``items`` holds (id, question, answer); the answer may be missing.  Items of
+    over :data:`STRIDE` words are indexed in parts, so that a passage can hold every
+    part whole.
     """
 
     def __init__(self, items: list[tuple], k1: float = 1.2, b: float = 0.75):
         self.items, parts = [], []
         for key, question, answer in items:
             asked, told = words_of(question), words_of(answer)
-            if not told:
-                cut = len(asked) - len(asked) // 4
-                asked, told = asked[:cut], asked[cut:]
             whole = asked + told
             if len(whole) >= 3:  # fewer words say nothing
                 pieces = -(-len(whole) // STRIDE)
@@ -97,7 +95,7 @@ class ItemIndex:
         return np.unique(self.item_of[np.flatnonzero(np.bincount(self.part[at], self.weight[at]) >= threshold)])
 
     def leaks(self, text: str | None, threshold: float, min_overlap: float) -> list[tuple]:
-        """(item id, question overlap, answer overlap, first word) of every item in a text."""
+        """(item id, question overlap, answer overlap or None, first word) of every item in a text."""
         words = words_of(text)
         unknown = len(self.words)
         ids = np.fromiter(map(self.words.get, words, [unknown] * len(words)), np.int64, len(words))
@@ -117,8 +115,8 @@ class ItemIndex:
                 low = max(0, start - len(asked) - len(told))
                 near = words[low:end + len(asked) + len(told)]
                 grams = set(zip(near, near[1:], near[2:]))
-                shares = overlap(asked, grams), overlap(told, grams)
-                if min(shares) >= min_overlap and (n not in found or shares > found[n][1:3]):
+                shares = overlap(asked, grams), overlap(told, grams) if told else None
+                if shares[0] >= min_overlap and (not told or shares[1] >= min_overlap) and (n not in found or shares > found[n][1:3]):
                     found[n] = (key, *shares, int(start))
         return list(found.values())
 
@@ -144,6 +142,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id",
                slice_chars: int = 20_000_000) -> DataFrame:
     """Benchmark items that stand in training texts: id, item id, both overlaps, and the passage's first word.
 
+    Without an answer, the question's overlap decides alone and the answer's is null.
     A document without a leak has no row.  Null texts and items of under three words
     match nothing; items with equal texts are found alike; repeated documents repeat
     in the result.  Item ids are integers.  An index is built for at most about

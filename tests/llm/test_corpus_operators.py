@@ -140,6 +140,19 @@ def test_leaks(spark, docs, none, texts):
     assert find_leaks(none, items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_leaks_with_a_changed_word(spark):
+    items = [(n, " ".join(text.split()[:n])) for n, text in zip(range(16, 40), made_up(24, seed=4))]
+    before, after = made_up(2, seed=6)
+    edited = []
+    for n, item in items:
+        for at in range(n):
+            words = item.split()
+            words[at] = "changed"
+            edited.append((n * 100 + at, " ".join([before, *words, after])))
+    found = find_leaks(spark.createDataFrame(edited, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.answer_overlap) for r in found.collect()) == [(key, key // 100, None) for key, _ in edited]
+
+
 def test_host_rules(spark, docs, none, texts):
     got = by_id(host_rules.judge_documents(docs))
     for i, text in enumerate(texts):
