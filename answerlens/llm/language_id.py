@@ -8,6 +8,10 @@ weights on separating families.
 Features are the shares of hashed byte trigrams in the lower-cased text.  The
 models are linear, so a text of any length is scored by adding up one row of
 weights for each trigram.
+
+The classifiers only compare languages, so one of them always wins.  Whether a
+text is in any learned language at all is told by how many of the trigrams in its
+words are common in that language.
 """
 
 from __future__ import annotations
@@ -30,6 +34,9 @@ FAMILIES = {
 }
 BUCKETS = 1 << 13
 BLOCK = 1 << 20
+LETTERS = np.array([c > 127 or chr(c).isalpha() for c in range(256)])
+COMMON = 0.1 / BUCKETS  # share of a language's trigrams from which one is common
+FEW = 4  # trigrams taken as common in every text, so that a word or two isn't judged by chance
 
 
 def trigram_buckets(data: np.ndarray) -> np.ndarray:
@@ -44,6 +51,17 @@ def text_bytes(text: str) -> np.ndarray:
     return np.frombuffer(f" {text.lower()} ".encode("utf-8", "surrogatepass"), np.uint8)
 
 
+def word_trigrams(text: str) -> np.ndarray:
+    """Count of every bucket in the words of a text; whatever stands between two words is one blank."""
+    data, counts = text_bytes(text), np.zeros(BUCKETS, np.int64)
+    for at in range(0, len(data) - 2, BLOCK):
+        part = data[at:at + BLOCK + 2]
+        letter = LETTERS[part]
+        kept = letter | np.append(True, letter[:-1])
+        counts += np.bincount(trigram_buckets(np.where(letter, part, np.uint8(32))[kept]), minlength=BUCKETS)
+    return counts
+
+
 def fit_svm(x: np.ndarray, y: np.ndarray, strength: float = 20.0, steps: int = 150) -> np.ndarray:
     """Weights and bias of a linear SVM with squared hinge loss; ``y`` holds 1 and -1.
 
@@ -85,6 +103,14 @@ class LanguageModel:
             columns.append(fit_svm(x[some], np.where(labels[some] == a, 1, -1)))
         table = np.array(columns, np.float32).T
         self.weights, self.bias = np.ascontiguousarray(table[:-1]) * self.scale, table[-1]
+        self.common = np.zeros((BUCKETS, len(self.languages)), np.float32)
+        typical = []
+        for n, lang in enumerate(self.languages):
+            counts = np.array([word_trigrams(text) for text in np.array(texts, object)[labels == lang]])
+            learned = (counts[1::2] if len(counts) > 1 else counts).sum(0)
+            self.common[:, n] = learned > COMMON * learned.sum()
+            typical.append(np.median([self.common_shares(c)[n] for c in counts[::2]]))
+        self.least_common = np.array(typical) / 2
 
     def margins(self, text: str) -> np.ndarray:
         data = text_bytes(text)
@@ -94,6 +120,15 @@ class LanguageModel:
             total += counts @ self.weights
         return total / (len(data) - 2) + self.bias
 
+    def common_shares(self, counts: np.ndarray) -> np.ndarray:
+        """For each language, the share of a text's word trigrams that are common in it."""
+        return (counts @ self.common + FEW) / (counts.sum() + FEW)
+
+    def is_learned(self, text: str) -> bool:
+        """Whether, for some language, the text has at least half the share of common trigrams
+        that is usual in labelled texts kept out of counting them."""
+        return bool((self.common_shares(word_trigrams(text)) >= self.least_common).any())
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and score; ``und`` and 0 for a text without letters."""
         if not text or text.isascii() and text.upper() == text.lower() or not any(map(str.isalpha, text)):
@@ -149,14 +184,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, id_col: str = "
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, *, text_col: str = "text", min_score: float = 0.1) -> DataFrame:
-    """The rows of ``docs`` whose text has a language that the model is at all sure of.
+    """The rows of ``docs`` whose text is in a language that the model has learned and is at all sure of.
 
-    Null texts and texts without a letter go.
+    Null texts, texts without a letter, in other languages or of random letters go.
+    A text of one or two short words stays, since it can't be told, and so may one in
+    a close relative of a learned language.
     """
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
         found = [model.predict(text) for text in texts]
-        return pd.Series([lang != "und" and score >= min_score for lang, score in found], dtype=bool)
+        return pd.Series([lang != "und" and score >= min_score and model.is_learned(text) for text, (lang, score) in zip(texts, found)], dtype=bool)
 
     return docs.where(known(F.col(text_col)))
 

@@ -220,6 +220,19 @@ def test_learned_models_on_held_out_rows(spark, sf001, docs, none, texts):
     language, additive = fit_language_model(documents), fit_quality_model(documents, labels)
     found = by_id(identify_languages(docs, language))
     assert {texts[i] for i, r in found.items() if r.lang_pred == "und"} == {None, "", "   \n", "!!! ### 123"}
-    assert keep_known_languages(docs, language).count() == docs.count() - 4
+    assert keep_known_languages(documents, language).count() == documents.count()
+    assert {r.text for r in keep_known_languages(docs, language).collect()} == {"one"}  # the others' words are random letters
     assert all(0 <= r.score <= 1 for r in score_quality(docs, additive).collect())
     assert identify_languages(none, language).count() == score_quality(none, additive).count() == keep_known_languages(none, language).count() == 0
+
+
+def test_only_learned_languages_are_kept(spark, sf001):
+    documents = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
+    held_out = queries.is_held_out(documents.doc_id)
+    model = fit_language_model(documents.where(~held_out))
+    assert keep_known_languages(documents.where(held_out), model).count() == documents.where(held_out).count()
+    learned = ["All human beings are born free and equal in dignity and rights.", "Alle Menschen sind frei und gleich an Würde und Rechten geboren."]
+    other = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.", "Все люди рождаются свободными и равными в своем достоинстве и правах.",
+             "すべての人間は、生まれながらにして自由であり、かつ、尊厳と権利とについて平等である。", *made_up(3)]
+    found = keep_known_languages(spark.createDataFrame([(t,) for t in learned + other], "text string"), model)
+    assert sorted(r.text for r in found.collect()) == sorted(learned)
