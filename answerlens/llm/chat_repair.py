@@ -19,7 +19,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -44,7 +43,7 @@ PARTS = ("part long, whole boolean, first_turn long, last_turn long, n_turns lon
 class Alignment:
     """Costs of turning the last turns of a part into the last characters of ``...uaua``.
 
-    ``turns`` has one letter for each turn: the initial of its role or ``?``, upper case
+    ``turns`` has one letter for each turn: the initial of its role or ``o``, upper case
     if it is truncated, or ``x`` if it must go.  What every repair pays, 4 for each ``x``
     and 3 for each truncated turn, is left out: deleting a truncated turn then costs 1.
     """

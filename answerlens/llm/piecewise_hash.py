@@ -25,7 +25,7 @@ WINDOW = 7  # bytes that decide whether a chunk ends
 CHUNKS = 64  # most chunks of a text
 BLOCK = 1 << 20  # bytes hashed at once
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
-RUN = 4  # characters in a row that related signatures share
+CHANCE = 0.25  # more than unrelated signatures are alike by chance
 
 
 def chunk_bits(data: np.ndarray) -> np.ndarray:
@@ -89,9 +89,8 @@ def likeness(a: Column, b: Column) -> Column:
     """How alike two fingerprints are, from 0 to 1; 1 only for equal ones.
 
     Signatures of the same number of bits are compared by edit distance, and the best
-    one counts.  Without :data:`RUN` characters in a row in common, or the whole of a
-    shorter signature, texts are unrelated.  Two empty texts are equal; an empty one is
-    like no other.
+    one counts; below :data:`CHANCE` texts are unrelated.  Two empty texts are equal; an
+    empty one is like no other.
     """
     bits = lambda c: F.split_part(c, F.lit(":"), F.lit(1)).cast("int")
     part = lambda c, n: F.split_part(c, F.lit(":"), F.lit(n))
@@ -100,12 +99,8 @@ def likeness(a: Column, b: Column) -> Column:
     best = (F.when(apart == 0, F.greatest(_alike(fine_a, fine_b), _alike(coarse_a, coarse_b)))
             .when(apart == 1, _alike(fine_a, coarse_b)).when(apart == -1, _alike(coarse_a, fine_b)).otherwise(F.lit(0.0)))
     # Different texts can have equal signatures of large chunks, so only equal fingerprints count as 1.
-    return F.when(a == b, F.lit(1.0)).otherwise(F.least(best, F.lit(0.99)))
+    return F.when(a == b, F.lit(1.0)).when(best < CHANCE, F.lit(0.0)).otherwise(F.least(best, F.lit(0.99)))
 
 
 def _alike(a: Column, b: Column) -> Column:
-    shorter, longer = F.least(F.length(a), F.length(b)), F.greatest(F.length(a), F.length(b))
-    run = F.least(shorter, F.lit(RUN))
-    runs = lambda c: F.transform(F.sequence(F.lit(1), F.length(c) - run + 1), lambda i: F.substr(c, i, run))
-    related = F.when(shorter > 0, F.arrays_overlap(runs(a), runs(b))).otherwise(F.lit(False))
-    return F.when(related, 1 - F.levenshtein(a, b) / longer).otherwise(F.lit(0.0))
+    return F.coalesce(1 - F.try_divide(F.levenshtein(a, b), F.greatest(F.length(a), F.length(b))), F.lit(0.0))
