@@ -13,17 +13,20 @@ in any store and a task that is run again replaces its own file only.
 
 from __future__ import annotations
 
+import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain
 from string import punctuation
+from struct import pack
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from answerlens.llm.bpe import SPLIT, byte_letters
 from answerlens.llm.worker_state import lasting
 
 SHARD_SCHEMA = ("part int, shard int, before long, doc_ids array<long>, sizes array<int>, n_ids long, "
@@ -134,10 +137,10 @@ class WaveletMatrix:
 class WordCachedTokenizer:
     """The tokenizers library behind a table of words seen before.
 
-    Splitting at blanks and line ends is exact for files whose tokens never hold
-    white space and that lower-case: what stands between two blanks is encoded
-    alike everywhere.  So are letters and the ASCII marks after them, and ASCII
-    letters in any case.
+    Only for files that lower-case and split texts by :data:`~answerlens.llm.bpe.SPLIT`;
+    any other is an error.  What stands between two blanks is then encoded alike
+    everywhere, and so are letters and the ASCII marks after them.  Western letters are
+    normal as soon as they are lower-case, so they go straight to the merges.
     """
 
     def __init__(self, spec: str, cache_size: int):
@@ -146,11 +149,25 @@ class WordCachedTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
         from tokenizers import Tokenizer
 
+        parts = json.loads(spec)
+        steps = lambda part, name: part.get(name, [part]) if part else []
+        lowers = any(n["type"] == "Lowercase" for n in steps(parts["normalizer"], "normalizers"))
+        splits = [p["pattern"].get("Regex", "") for p in steps(parts["pre_tokenizer"], "pretokenizers") if p["type"] == "Split"]
+        if not lowers or [p.replace("[\\p{L}]", "\\p{L}").replace("[\\p{N}]", "\\p{N}") for p in splits] != [SPLIT]:
+            raise ValueError("the tokenizer file has another way to split words")
+        self.letters = dict(enumerate(byte_letters()))
         self.tokenizer, self.cache_size = Tokenizer.from_str(spec), cache_size
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.mark, self.mark_id = next(((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special), ("", -1))
         self.words: dict[str, bytes] = {"": b""}
+        self.merge = self.tokenizer.model.tokenize
+
+    def merged(self, letters: str) -> bytes:
+        """Ids of lower-case western letters."""
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(self.letters)
+        return pack(f"<{len(found)}I", *found) if (found := [token.id for token in self.merge(letters)]) else b""
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers, straight from the library."""
@@ -170,14 +187,20 @@ class WordCachedTokenizer:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
         known = self.words
-        parts = {}
+        parts, letters = {}, set()
         for word in set(chain.from_iterable(split)).difference(known):
             core = word.rstrip(punctuation)
             core, end = (core, word[len(core):]) if core.lower().isalpha() else (word, "")
-            parts[word] = core.lower() if core.isascii() and core.isalpha() else core, end
-        new = list({piece for pair in parts.values() for piece in pair}.difference(known))
-        for i in range(0, len(new), 2000):
-            known.update(zip(new[i:i + 2000], self.encode_words(new[i:i + 2000])))
+            if core.isalpha() and (core.isascii() or max(core) <= "ÿ"):
+                core = core.lower()
+                letters.add(core)
+            parts[word] = core, end
+        new = [*letters.difference(known)]
+        known.update(zip(new, map(self.merged, new)))
+        rest = list({piece for pair in parts.values() for piece in pair}.difference(known))
+        new += rest
+        for i in range(0, len(rest), 2000):
+            known.update(zip(rest[i:i + 2000], self.encode_words(rest[i:i + 2000])))
         for word, (core, end) in parts.items():
             known[word] = known[core] + known[end] if end else known[core]
         ids = [b"".join(map(known.__getitem__, text)) for text in split]
@@ -257,12 +280,37 @@ def document_rows(batches: Iterator) -> Iterator:
                 ["key", "start", "n_tokens", "ids_crc32"])
 
 
-def read_token_files(spark: SparkSession, path: str, *, id_col: str = "doc_id") -> DataFrame:
-    """Read shards back: each document's first position in the corpus, size and checksum."""
+def placed_shards(spark: SparkSession, path: str) -> DataFrame:
+    """Stored shards with ``start``, the position of their first id in the corpus."""
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
     # One row for each writing task: few enough for one window and a broadcast.
     parts = shards.groupBy("part").agg(F.sum("n_ids").alias("ids"))
     first = parts.select("part", F.coalesce(F.sum("ids").over(W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)), F.lit(0)).alias("first"))
-    placed = shards.join(F.broadcast(first), "part").select(
+    return shards.join(F.broadcast(first), "part").select(
         (F.col("first") + F.col("before")).alias("start"), "doc_ids", "sizes", "n_ids", "zeros", "planes")
-    return placed.mapInArrow(document_rows, "key long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("key", id_col)
+
+
+def read_token_files(spark: SparkSession, path: str, *, id_col: str = "doc_id") -> DataFrame:
+    """Read shards back: each document's first position in the corpus, size and checksum."""
+    return placed_shards(spark, path).mapInArrow(document_rows, "key long, start long, n_tokens long, ids_crc32 long").withColumnRenamed("key", id_col)
+
+
+def occurrence_rows(batches: Iterator, tokens: list[int]) -> Iterator:
+    """Shards -> how often each token stands in them, and where first."""
+    import pyarrow as pa
+
+    for batch in batches:
+        for start, size, zeros, planes in zip(*[c.to_pylist() for c in batch.columns]):
+            matrix = WaveletMatrix(size, zeros, planes)
+            found = [(t, n, start + matrix.find(t, 0)) for t in tokens if (n := matrix.count(t))]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)] if found else [pa.array([], pa.int64())] * 3, ["token", "n", "first"])
+
+
+def token_occurrences(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
+    """``token, n`` (occurrences in the corpus) and ``first`` (its first position) of those ``tokens`` that occur.
+
+    Looked up in the bit-planes by rank and select; no shard is unpacked.
+    """
+    shards = placed_shards(spark, path).select("start", "n_ids", "zeros", "planes")
+    found = shards.mapInArrow(partial(occurrence_rows, tokens=[int(t) for t in tokens]), "token long, n long, first long")
+    return found.groupBy("token").agg(F.sum("n").alias("n"), F.min("first").alias("first"))

@@ -70,6 +70,16 @@ def test_backtracking_encoder_equals_the_library(word_spec):
     assert all(own.decode(own.encode(c)).decode() == library.decode(e, skip_special_tokens=False) for c, e in zip(cases, expected))
 
 
+def test_western_letters_are_encoded_alone(word_spec):
+    from tokenizers import Tokenizer
+
+    library, table = Tokenizer.from_str(word_spec), token_files.WordCachedTokenizer(word_spec, 500)
+    cases = [w for n in range(1, 0x250) for w in (chr(n), f"a{chr(n)}b", f"{chr(n)}!")]
+    assert [np.frombuffer(i, "<u4").tolist() for i in table.encode_batch(cases)] == [e.ids for e in library.encode_batch(cases, add_special_tokens=False)]
+    with pytest.raises(ValueError, match="another way to split words"):
+        token_files.WordCachedTokenizer(queries.tokenizer_spec("byte_bpe_50k.json"), 500)
+
+
 def test_encode_documents(docs, none, texts, word_spec):
     got = encode_documents(docs, word_spec, decode=True).collect()
     assert len(got) == len(texts) + 1 and encode_documents(none, word_spec).count() == 0
@@ -101,6 +111,11 @@ def test_token_files(spark, docs, none, texts, word_spec, scratch):
         expected.append((n, start, len(ids), zlib.crc32(ids.tobytes())))
         start += len(ids)
     assert [tuple(r) for r in got] == expected
+    corpus = [i for n in sorted([*range(len(texts)), 3]) for i in [*library.encode(texts[n] or "", add_special_tokens=False).ids, 1]]
+    counts = Counter(corpus)
+    wanted = [1, *list(counts)[:5], 49_000]
+    found = {r.token: (r.n, r["first"]) for r in token_files.token_occurrences(spark, f"{scratch}/t", wanted).collect()}
+    assert found == {t: (counts[t], corpus.index(t)) for t in wanted if counts[t]}
     token_files.write_token_files(none, word_spec, f"{scratch}/none")
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
