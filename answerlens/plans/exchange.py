@@ -52,7 +52,7 @@ def ingest_answers(spark: SparkSession, path: str, store_path: str, quarantine_p
     if fmt != "csv":
         store.append(read_source(spark, fmt, {"path": path}, schemas.RESPONSES), run_id)
         return store.read_batches().select(*schemas.RESPONSES.fieldNames())
-    raw = aligned_csv(spark, path, schemas.RESPONSES.fieldNames(), pattern=pattern, multi_line=True, complete=True)
+    raw = aligned_csv(spark, path, schemas.RESPONSES.fieldNames(), pattern=pattern, complete=True)
     typed = {**{k: as_long(F.col(k)) for k in KEY}, "submitted_at": utc_time(F.col("submitted_at"))}
     reason = F.when(F.col("_surplus"), "surplus_field")
     for name, value in typed.items():

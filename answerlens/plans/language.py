@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from answerlens.functions.text import has_letter
 from answerlens.operators.language import (
-    build_model, detect_language, fit_language_profiles, language_priors,
+    build_model, detect_language, fit_language_profiles, gram_counts, language_priors,
 )
 from answerlens.operators.spelling import build_lexicon
 from answerlens.plans.inputs import prepared
@@ -34,7 +34,7 @@ def language_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model(samples: DataFrame):
-    return build_model(fit_language_profiles(samples), language_priors(samples))
+    return build_model(gram_counts(samples), language_priors(samples))
 
 
 def detect_sample_language(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from answerlens.functions.text import digits_only, text_hash
 from answerlens.operators import grammar
-from answerlens.operators.language import build_model, detect_language, fit_language_profiles, language_priors
+from answerlens.operators.language import build_model, detect_language, gram_counts, language_priors
 from answerlens.operators.pending import match_keys
 from answerlens.operators.prepare import DEFAULT_QUESTIONS, prepare_answers, usable_answers
 from answerlens.operators.sampling import assign_split, training_rows
@@ -50,7 +50,7 @@ def answer_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                               grammar.mistakes(F.col("answer_text"), rules).alias("mistakes"))
     spelled = unknown_words(measured, read_table(spark, data_dir, "lexicon"), carry=["length", "mistakes"])
     words = F.size(F.filter(F.array_distinct(F.transform("result", F.lower)), lambda w: ~digits_only(w)))
-    found = detect_language(answers, build_model(fit_language_profiles(samples), language_priors(samples)), keys=KEY)
+    found = detect_language(answers, build_model(gram_counts(samples), language_priors(samples)), keys=KEY)
     rows = match_keys(spelled.withColumn("words", words), found.drop("score"), [*KEY, "_h1", "_h2"], "inner")
     totals = rows.groupBy("question_id", "lang").agg(
         F.count(F.lit(1)).alias("answers"), F.median("length").alias("median_length"),

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from answerlens.sources.records import read_records
 from answerlens.sources.tables import broadcast_if_small
 
 MAX_FILES = 100_000
@@ -202,46 +203,41 @@ def as_long(c: F.Column) -> F.Column:
     return F.when(number == F.floor(number), number.try_cast("bigint"))
 
 
-# Stands for an empty field without quotes while a file is read, so that "" stays an empty text.
+# Stands for an empty field without quotes while a record is parsed, so that "" stays an empty text.
 NO_VALUE = "\x00no value\x00"
 
 
-def aligned_csv(spark: SparkSession, path: str, names: Sequence[str], *, pattern: str = "*.csv",
-                multi_line: bool = False, complete: bool = False) -> DataFrame:
+def aligned_csv(spark: SparkSession, path: str, names: Sequence[str], *, pattern: str = "*.csv", complete: bool = False) -> DataFrame:
     """Text columns ``names`` of all CSV files under ``path``, aligned by header.
 
     Files may list their columns in any order and case, and may lack some, which
-    are then null (with ``complete`` that is an error).  The header row of each
-    file (the row made of column names) says which position holds which column,
-    and is joined back to that file's data rows.  Quotes inside quoted fields are
-    doubled; an empty field is null, an empty quoted one an empty text.
-    ``_surplus`` marks rows with more fields than ``names``.  Fields may hold line
-    breaks with ``multi_line``; Spark then reads each file in one task.  A missing
-    folder gives an empty table; a file without a known header raises.
+    are then null (with ``complete`` that is an error).  The first record of each
+    file is its header and says which position holds which column; a later record
+    that looks like one is data.  Fields may hold line breaks; quotes inside quoted
+    fields are doubled; an empty field is null, an empty quoted one an empty text.
+    ``_surplus`` marks rows with more fields than ``names``.  Large files are read by
+    several tasks.  A missing folder gives an empty table; a file without a known
+    header raises.
     """
     width, lowered = len(names), [n.lower() for n in names]
-    raw_schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(width + 1)])
     try:
-        raw = (spark.read.schema(raw_schema).options(header=False, escape='"', multiLine=multi_line, nullValue=NO_VALUE)
-               .option("pathGlobFilter", pattern).option("recursiveFileLookup", True).csv(path))
+        records = read_records(spark, path, pattern)
     except AnalysisException as err:
         if _is_missing(err):
             return empty_frame(spark, T.StructType([*[T.StructField(n, T.StringType()) for n in names],
                                                     T.StructField("_surplus", T.BooleanType())]))
         raise
-    rows = raw.select(F.input_file_name().alias("_file"), F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("_v"),
-                      F.col(f"_c{width}").isNotNull().alias("_surplus"))
-    is_header = (F.forall("_v", lambda v: F.coalesce(F.lower(v).isin(lowered), F.lit(True)))
-                 & F.exists("_v", lambda v: v.isNotNull()))
+    fields = ", ".join(f"_c{i} string" for i in range(width + 1))
+    parsed = records.select("file", "is_first", F.from_csv("record", fields, {"escape": '"', "nullValue": NO_VALUE, "multiLine": "true", "maxCharsPerColumn": "-1"}).alias("_r"))
+    rows = parsed.select("file", "is_first", F.array(*[F.col(f"_r._c{i}") for i in range(width)]).alias("_v"), F.col(f"_r._c{width}").isNotNull().alias("_surplus"))
     header = F.transform("_v", F.lower)
+    known = F.size(F.array_intersect(header, F.lit(lowered)))
+    fail = lambda words: F.raise_error(F.concat(F.lit(words), F.col("file"))).cast("array<string>")
+    checked = F.when((known == 0) | F.exists(header, lambda h: ~h.isin(lowered)), fail("no known header in "))
     if complete:
-        lacks = F.size(F.array_intersect(header, F.lit(lowered))) < width
-        header = F.when(lacks, F.raise_error(F.concat(F.lit("a column is missing in "), F.col("_file")))
-                        .cast("array<string>")).otherwise(header)
-    headers = rows.where(is_header).select("_file", header.alias("_h")).distinct()
-    data = rows.where(~is_header).join(broadcast_if_small(headers, MAX_FILES), "_file", "left")
-    no_header = F.raise_error(F.concat(F.lit("no known header in "), F.col("_file"))).cast("array<string>")
-    data = data.withColumn("_h", F.coalesce("_h", no_header))
+        checked = checked.when(known < width, fail("a column is missing in "))
+    headers = rows.where("is_first").select(F.col("file").alias("_of"), checked.otherwise(header).alias("_h"))
+    data = rows.where("not is_first").join(broadcast_if_small(headers, MAX_FILES), F.col("file") == F.col("_of"))
     place = lambda name: F.nullif(F.array_position("_h", F.lit(name.lower())), F.lit(0)).cast("int")
     return data.select(*[F.element_at("_v", place(n)).alias(n) for n in names], "_surplus")
 
