@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from answerlens.functions.text import trim_spaces
 from answerlens.schemas import KEY
@@ -64,6 +65,22 @@ def prepare_answers(responses: DataFrame, questions: Sequence[int] = DEFAULT_QUE
     return distinct_answers(df)
 
 
+def cast_text(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Turn the chosen columns into text, so that sources which type them differently can be joined and stacked.
+
+    A whole number becomes its digits, whatever its type (``4.0e9`` gives ``4000000000``);
+    text stays as it is, and null stays null.  Other columns keep their type.
+    """
+    def text(name: str) -> F.Column:
+        kind, c = df.schema[name].dataType, F.col(name)
+        if not isinstance(kind, (T.FractionalType, T.DecimalType)):
+            return c.cast("string")
+        whole = c.try_cast("decimal(38,0)")
+        return F.coalesce(F.when(whole == c, whole.cast("string")), c.cast("string"))
+
+    return df.withColumns({name: text(name) for name in columns})
+
+
 def attach_prompt(answers: DataFrame, prompts: DataFrame) -> DataFrame:
     """Left-match each answer to its question's trimmed prompt, then drop rows
     whose answer or prompt is null (including questions with no row).

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from answerlens.functions import text as T
 from answerlens.operators.features import prompt_distances, stop_word_counts as count_stop_words
-from answerlens.operators.prepare import attach_prompt, quarantine_unusable
+from answerlens.operators.prepare import attach_prompt, cast_text, quarantine_unusable
 from answerlens.operators.spelling import unknown_words as find_unknown_words
 from answerlens.operators.vocabulary import clean_tokens
 from answerlens.plans.inputs import prepared, stop_word_list
@@ -31,6 +33,11 @@ def responses_source_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine_unusable(read_table(spark, data_dir, "responses"), path)
 
 
+def answers_as_text(spark: SparkSession, data_dir: str, columns: Sequence[str] = (*KEY, "answer_text")) -> DataFrame:
+    """Every source row with its ids and answer as text, ready to be stacked with sources that type them otherwise."""
+    return cast_text(read_table(spark, data_dir, "responses"), columns)
+
+
 def answers_with_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepared answers with their question's trimmed prompt; no prompt, no row."""
     return attach_prompt(prepared(spark, data_dir), read_table(spark, data_dir, "questions"))

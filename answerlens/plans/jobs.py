@@ -325,11 +325,10 @@ def pca_feature_job(responses: DataFrame, stop_words: DataFrame, root: str,
         pca.loadings_table(spark, models, terms).write.parquet(f"{staging}/loadings")
         rename(spark, staging, f"{fits}/{name}")
     found = pca.pca_scores(vectors, spark.read.schema(PCA_MODEL).parquet(f"{fits}/*/model"))
-    if path_exists(spark, f"{scores}/_SUCCESS"):
-        stored = spark.read.schema(found.schema).parquet(scores).select("question_id", "id").distinct()
-        found = found.join(stored, ["question_id", "id"], "left_anti").checkpoint(eager=True)
-    found.write.mode("append").parquet(scores)
-    return spark.read.schema(found.schema).parquet(scores)
+    store = PartitionedStore(spark, scores, found.schema, [])
+    stored = store.read().select("question_id", "id").distinct()
+    store.append(found.join(stored, ["question_id", "id"], "left_anti"))
+    return store.read()
 
 
 # -- the training table --------------------------------------------------------

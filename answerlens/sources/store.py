@@ -8,7 +8,8 @@ renamed into place once the job has committed, so a stopped run leaves
 either whole slices or nothing visible (leftover ``_staging`` folders of
 stopped runs are ignored by readers and may be removed by an operator).  Readers always
 apply a declared schema, so partition values such as ``run_id`` stay
-strings.
+strings.  Many small batches can be merged into few files
+(:meth:`FeatureStore.merge_batches`).
 
 Run ids are ``<yyyy-MM-dd_HH-mm-ss>-<seq>``: sortable, increasing from run
 to run, and free of colons (which some file systems reject).
@@ -31,6 +32,7 @@ from answerlens.sources.tables import broadcast_if_small
 MAX_FILES = 100_000
 RUN_ID = "run_id"
 SLICE = "slice"
+_COVERED = T.StructType([T.StructField(RUN_ID, T.StringType()), T.StructField(SLICE, T.IntegerType())])
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -103,24 +105,40 @@ class FeatureStore:
     def read_batches(self) -> DataFrame:
         """Every stored row with its ``run_id`` and ``slice``, repeats kept."""
         full = with_partitions(self.schema)
-        try:
-            df = self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
-        except AnalysisException as err:
-            if _is_missing(err):
-                return empty_frame(self.spark, full)
-            raise
-        return df.select(*full.fieldNames())
+        merged, covered = self._merged()
+        reader = self.spark.read.schema(full)
+        if not merged:
+            paths = [self.path] if self._batches() else []
+        else:
+            paths = [self.slice_path(run, s) for run in self._batches() for s in self._slices(run) if (run, s) not in covered]
+        parts = [reader.parquet(f"{merged}/rows")] if merged else []
+        if paths:
+            parts.append(reader.option("basePath", self.path).parquet(*paths))
+        return union_batches(*[p.select(*full.fieldNames()) for p in parts]) if parts else empty_frame(self.spark, full)
+
+    def _batches(self) -> list[str]:
+        return [n.split("=", 1)[1] for n in list_children(self.spark, self.path) if n.startswith(f"{RUN_ID}=")]
+
+    def _slices(self, run_id: str) -> list[int]:
+        return [int(n.split("=", 1)[1]) for n in list_children(self.spark, f"{self.path}/{RUN_ID}={run_id}") if n.startswith(f"{SLICE}=")]
+
+    def _merged(self) -> tuple[str | None, set[tuple[str, int]]]:
+        """The newest merge of batches, and the (run, slice) pairs that it holds."""
+        found = [n for n in list_children(self.spark, f"{self.path}/_merged") if n.isdigit()]
+        if not found:
+            return None, set()
+        newest = f"{self.path}/_merged/{max(found)}"
+        return newest, {tuple(r) for r in self.spark.read.schema(_COVERED).parquet(f"{newest}/covered").collect()}
 
     def read(self) -> DataFrame:
         """Distinct stored rows, ignoring ``run_id`` and ``slice``."""
         return self.read_batches().select(*self.schema.fieldNames()).distinct()
 
     def is_empty(self) -> bool:
-        return not any(n.startswith(f"{RUN_ID}=") for n in list_children(self.spark, self.path))
+        return not self.run_ids()
 
     def run_ids(self) -> list[str]:
-        return [n.split("=", 1)[1] for n in list_children(self.spark, self.path)
-                if n.startswith(f"{RUN_ID}=")]
+        return sorted({*self._batches(), *[run for run, _ in self._merged()[1]]})
 
     def next_run_id(self, now: _dt.datetime | None = None) -> str:
         """A new run id, greater than every stored one."""
@@ -138,7 +156,7 @@ class FeatureStore:
         return f"{self.path}/{RUN_ID}={run_id}/{SLICE}={slice_no}"
 
     def slice_done(self, run_id: str, slice_no: int) -> bool:
-        return path_exists(self.spark, self.slice_path(run_id, slice_no))
+        return path_exists(self.spark, self.slice_path(run_id, slice_no)) or (run_id, slice_no) in self._merged()[1]
 
     def append(self, batch: DataFrame, run_id: str) -> None:
         """Append one batch as new files under ``run_id`` (one slice)."""
@@ -148,7 +166,7 @@ class FeatureStore:
 
     def _write_slice(self, rows: DataFrame, run_id: str, slice_no: int) -> None:
         final = self.slice_path(run_id, slice_no)
-        if path_exists(self.spark, final):
+        if self.slice_done(run_id, slice_no):
             raise RuntimeError(f"slice {slice_no} of run {run_id} is already stored")
         staging = f"{self.path}/_staging/{run_id}-{slice_no}-{uuid.uuid4().hex[:8]}"
         rows.select(*self.schema.fieldNames()).write.mode("error").parquet(staging)
@@ -180,6 +198,30 @@ class FeatureStore:
         return written
 
 
+    # -- merging -----------------------------------------------------------
+    def merge_batches(self, rows_per_file: int = 5_000_000) -> int:
+        """Rewrite all batches as few files, and return how many files readers then open; 0 if there was nothing to merge.
+
+        Rows keep their ``run_id`` and ``slice``.  The merged rows and the list of
+        slices in them become visible by one rename, so a reader sees the old files
+        or the new ones, and a stop leaves the old ones.  Replaced files are never
+        read again but stay in place for readers that have begun; removing them
+        is left to whoever keeps the storage.
+        """
+        merged, covered = self._merged()
+        slices = {(run, s) for run in self._batches() for s in self._slices(run)}
+        if len(slices - covered) < (1 if merged else 2):
+            return 0
+        rows = self.read_batches()
+        files = rows.count() // rows_per_file + 1
+        number = int(merged.rsplit("/", 1)[-1]) + 1 if merged else 1
+        staging = f"{self.path}/_merged/_staging-{uuid.uuid4().hex[:8]}"
+        rows.repartition(files).write.parquet(f"{staging}/rows")
+        self.spark.createDataFrame(sorted(slices | covered), _COVERED).coalesce(1).write.parquet(f"{staging}/covered")
+        rename(self.spark, staging, f"{self.path}/_merged/{number:08d}")
+        return files
+
+
 def union_batches(*dfs: DataFrame) -> DataFrame:
     """Union-all of batches aligned by column name; missing columns are null."""
     if not dfs:
@@ -274,8 +316,12 @@ def write_csv_batch(df: DataFrame, path: str) -> None:
 class PartitionedStore:
     """A Parquet table partitioned by ``partition_cols`` (for example
     ``version`` and ``scope``), read with a declared schema so that a
-    partition value such as ``"94"`` stays a string.  Appends add new files
-    only; filters on partition columns prune whole folders at planning time.
+    partition value such as ``"94"`` stays a string.  Filters on partition
+    columns prune whole folders at planning time.
+
+    Each append is a folder of its own, ``batch=<name>``, which holds all of its
+    partitions and is renamed into place when they are written: a stop at any
+    point leaves all of its rows or none.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
@@ -286,17 +332,17 @@ class PartitionedStore:
         self.partition_cols = list(partition_cols)
 
     def read(self, **equals) -> DataFrame:
-        try:
-            df = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(self.path)
-        except AnalysisException as err:
-            if _is_missing(err):
-                df = empty_frame(self.spark, self.schema)
-            else:
-                raise
+        if any(n.startswith("batch=") for n in list_children(self.spark, self.path)):
+            schema = T.StructType([*self.schema.fields, T.StructField("batch", T.StringType())])
+            df = self.spark.read.schema(schema).option("basePath", self.path).parquet(self.path)
+        else:
+            df = empty_frame(self.spark, self.schema)
         for col, value in equals.items():
             df = df.where(F.col(col) == F.lit(value))
         return df.select(*self.schema.fieldNames())
 
     def append(self, df: DataFrame) -> None:
-        (df.select(*self.schema.fieldNames()).write.mode("append")
-         .partitionBy(*self.partition_cols).parquet(self.path))
+        name = uuid.uuid4().hex[:12]
+        staging = f"{self.path}/_staging/{name}"
+        df.select(*self.schema.fieldNames()).write.partitionBy(*self.partition_cols).parquet(staging)
+        rename(self.spark, staging, f"{self.path}/batch={name}")
