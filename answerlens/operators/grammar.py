@@ -19,8 +19,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from answerlens.functions.text import text_digest
+from answerlens.operators.pending import match_keys
+from answerlens.operators.spelling import MAX_BROADCAST_WORDS
 from answerlens.schemas import CATEGORIES, CATEGORY_COLUMNS, KEY
-from answerlens.sources.tables import small_rows
+from answerlens.sources.tables import broadcast_if_small, small_rows
 
 MAX_RULES = 2000
 
@@ -113,3 +116,56 @@ def issue_pivot(df: DataFrame, rules: list[Rule], text: str = "answer_text",
     return projected.withColumns({
         name: F.when(none, F.lit(None).cast("bigint")).otherwise(F.col(name))
         for name in CATEGORY_COLUMNS})
+
+
+# -- misspelled words as issues ----------------------------------------------------
+
+# Letters, marks and digits, which single apostrophes may join.
+SPELLED = r"[\p{L}\p{M}\p{Nd}]+(?:['’][\p{L}\p{M}\p{Nd}]+)*"
+MASK = "\ue000"
+
+
+def _spelled(word: Column) -> Column:
+    return F.replace(F.lower(word), F.lit("’"), F.lit("'"))
+
+
+def _between(text: Column, pattern: str, found: Column) -> Column:
+    """What stands before each match of a pattern."""
+    return F.slice(F.split(text, pattern, -1), 1, F.size(found))
+
+
+def _clear_matches(text: Column, masked: Column, rule: Rule) -> Column:
+    """Matches of a rule in ``text`` that hold no masked character."""
+    pattern = "(?U)" + rule.pattern
+    found = F.regexp_extract_all(text, F.lit(pattern), 0)
+    pairs = F.zip_with(_between(text, pattern, found), found, lambda gap, match: F.struct(F.length(gap).alias("gap"), F.length(match).alias("size")))
+    step = lambda acc, p: F.struct(
+        (acc["at"] + p["gap"] + p["size"]).alias("at"),
+        (acc["n"] + (~F.contains(F.substr(masked, acc["at"] + p["gap"] + 1, p["size"]), F.lit(MASK))).cast("int")).alias("n"))
+    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), F.lit(0).alias("n")), step, lambda acc: acc["n"]).cast("bigint")
+
+
+def issues_with_misspellings(df: DataFrame, rules: list[Rule], lexicon: DataFrame, text: str = "answer_text",
+                             keep: list[str] | None = None) -> DataFrame:
+    """:func:`issue_pivot` with every word outside the lexicon counted as a typo.
+
+    Case and the kind of apostrophe don't matter, and words without a letter are fine.
+    A match of a ``TYPOS`` rule that touches a misspelled word isn't counted again.
+    """
+    keep = keep or KEY
+    ident = [*keep, "_h1", "_h2"]
+    rows = df.select(*keep, text, *text_digest(text))
+    known = broadcast_if_small(lexicon.select(_spelled(F.col("word")).alias("_known")).where(F.col("_known").isNotNull()).distinct(), MAX_BROADCAST_WORDS)
+    words = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(SPELLED), 0), _spelled))
+    unknown = (rows.select(*ident, F.explode(words).alias("_word")).where(F.col("_word").rlike(r"\p{L}"))
+               .join(known, F.col("_word") == F.col("_known"), "left_anti").groupBy(*ident).agg(F.collect_set("_word").alias("_bad")))
+    marked = match_keys(rows, unknown, ident, "left").withColumn("_bad", F.coalesce("_bad", F.array().cast("array<string>")))
+
+    found = F.regexp_extract_all(text, F.lit(SPELLED), 0)
+    hidden = lambda word: F.when(F.array_contains("_bad", _spelled(word)), F.repeat(F.lit(MASK), F.length(word))).otherwise(word)
+    masked = F.array_join(F.zip_with(_between(F.col(text), SPELLED, found), found, lambda gap, word: F.concat(gap, hidden(word))), "")
+    counted = marked.withColumns({"_masked": masked, "_wrong": F.size(F.filter(found, lambda word: F.array_contains("_bad", _spelled(word)))).cast("bigint")})
+    sums = _category_sums(F.col(text), [r for r in rules if r.category != "TYPOS"])
+    typos = reduce(Column.__add__, [_clear_matches(F.col(text), F.col("_masked"), r) for r in rules if r.category == "TYPOS"], F.col("_wrong"))
+    out = counted.select(*keep, *[v.alias(k) for k, v in (sums | {"typos": typos}).items()]).withColumn("mistakes", F.col("mistakes") + F.col("typos"))
+    return out.withColumns({name: F.when(F.col("mistakes") > 0, F.col(name)) for name in CATEGORY_COLUMNS})

@@ -10,6 +10,12 @@ these sums - one ``k x k`` matrix per group, with ``k`` the vocabulary size -
 reach the driver, where NumPy's symmetric eigensolver finds the components.
 Scores are then a map-side projection against a broadcast of the (bounded)
 per-group model.
+
+A vocabulary of over 200 words has no such matrix.  Its components are found by
+block Krylov iteration: each pass over the vectors multiplies a few new directions by
+the covariance, and the best components within all directions so far are taken until
+the covariance no longer turns them.  A pass sends one block of ``width`` by eight
+numbers for each task and group.
 """
 
 from __future__ import annotations
@@ -136,16 +142,102 @@ def _sign_fix(vecs: np.ndarray) -> np.ndarray:
     return out
 
 
+TRIALS = 8  # directions tried at once
+PASSES = 60
+
+
+def _partial_products(width: int, group: str, vector: str, key_type: pa.DataType, trials: dict):
+    """Per task and group: ``n``, the coordinate sums, and the vectors' products with the trial directions,
+    summed back into the coordinates.  Works on the entries that aren't 0."""
+
+    def run(batches):
+        acc: dict = {}
+        for batch in (whole.slice(at, 512) for whole in batches for at in range(0, whole.num_rows, 512)):
+            values, keys = batch.column(vector), batch.column(group).to_pylist()
+            if values.null_count:
+                raise ValueError("a vector is null")
+            flat = pc.fill_null(pc.list_flatten(values), 0).to_numpy(zero_copy_only=False)
+            sizes = pc.list_value_length(values).to_numpy()
+            at = np.flatnonzero(flat)
+            row = np.repeat(np.arange(len(sizes)), sizes)[at]
+            column = at - np.repeat(np.cumsum(sizes) - sizes, sizes)[at]
+            amount = flat[at].astype(float)
+            for g in set(keys):
+                own = np.array([k == g for k in keys])
+                some = own[row]
+                r, c, x = row[some], column[some], amount[some]
+                n, total = acc.get(g, (0, np.zeros((trials[g].shape[1] + 1, width))))
+                total[0] += np.bincount(c, x, minlength=width)
+                for j, direction in enumerate(trials[g].T):
+                    onto = np.bincount(r, x * direction[c], minlength=len(sizes))
+                    total[j + 1] += np.bincount(c, x * onto[r], minlength=width)
+                acc[g] = n + int(own.sum()), total
+        if acc:
+            yield pa.RecordBatch.from_arrays([
+                pa.array(list(acc), type=key_type), pa.array([n for n, _ in acc.values()], type=pa.int64()),
+                pa.array([total.ravel() for _, total in acc.values()], type=pa.list_(pa.float64()))], names=[group, "n", "_m"])
+
+    return run
+
+
+def fit_wide_models(vectors: DataFrame, sizes: dict[int, int], group: str = "question_id", k: int = COMPONENTS) -> dict[int, GroupModel]:
+    """:func:`fit_models` for vectors of any width, without the covariance matrix.
+
+    ``vectors`` is read once for each pass, so it should be stored or cached.
+    """
+    width = max(sizes.values())
+    key_type = vectors.schema[group].dataType
+    schema = T.StructType([T.StructField(group, key_type), T.StructField("n", T.LongType()), T.StructField("_m", T.ArrayType(T.DoubleType()))])
+    random = np.random.default_rng(0)
+    models: dict[int, GroupModel] = {}
+    trials = {g: np.vstack([np.linalg.qr(random.normal(size=(m, min(TRIALS, m))))[0], np.zeros((width - m, min(TRIALS, m)))]) for g, m in sizes.items()}
+    tried = {g: (np.zeros((width, 0)), np.zeros((width, 0))) for g in sizes}  # directions, and the covariance times them
+    for _ in range(PASSES):
+        partials = vectors.where(F.col(group).isin(list(trials))).select(group, "vector").mapInArrow(
+            _partial_products(width, group, "vector", _arrow_type(key_type), trials), schema)
+        sums = small_rows(partials.groupBy(group).agg(F.sum("n").alias("n"), Summarizer.sum(array_to_vector(F.col("_m"))).alias("sums")), MAX_GROUPS)
+        ahead = {}
+        for r in sums:
+            g, n, m = r[group], int(r["n"]), sizes[r[group]]
+            total = r["sums"].toArray().reshape(-1, width)
+            mean = total[0] / n
+            if n < 2:
+                models[g] = GroupModel(g, n, mean[:m], None, None, None)
+                continue
+            turned = (total[1:].T - n * np.outer(mean, mean @ trials[g])) / (n - 1)
+            basis, image = (np.hstack(pair) for pair in zip(tried[g], (trials[g], turned)))
+            values, mixing = np.linalg.eigh(basis.T @ image)
+            order = np.argsort(values)[::-1][:TRIALS]
+            values, found = values[order], basis @ mixing[:, order]
+            models[g] = GroupModel(g, n, mean[:m], None, values[:min(k, m)], _sign_fix(found[:m, :min(k, m)].T))
+            left = image @ mixing[:, order] - found * values
+            if np.abs(left[:, :k]).max() <= 1e-9 * max(values[0], 1e-300) or basis.shape[1] >= m:
+                continue
+            for _ in range(2):  # the second time removes what rounding has left
+                left = left - basis @ (basis.T @ left)
+            directions, sizes_left, _ = np.linalg.svd(left, full_matrices=False)
+            new = directions[:, sizes_left > 1e-12 * max(values[0], 1e-300)][:, :m - basis.shape[1]]
+            if new.shape[1]:
+                ahead[g], tried[g] = new, (basis, image)
+        trials = ahead
+        if not trials:
+            break
+    return models
+
+
 def fit_models(vectors: DataFrame, sizes: dict[int, int], group: str = "question_id",
                k: int = COMPONENTS) -> dict[int, GroupModel]:
     """Fit one model per group from the aggregated statistics.
 
     ``sizes`` maps each group to its vocabulary size (vector width).  Groups
-    with fewer than two rows get a mean but no covariance or components.
+    with fewer than two rows get a mean but no covariance or components.  Vocabularies
+    of over ``MAX_WIDTH`` words get components but no covariance either.
     """
     width = max(sizes.values(), default=0)
     if width == 0:
         return {}
+    if width > MAX_WIDTH:
+        return fit_wide_models(vectors, sizes, group, k)
     rows = small_rows(covariance_stats(vectors, width, group), MAX_GROUPS)
     models = {}
     for r in rows:

@@ -116,16 +116,19 @@ def language_feature_job(responses: DataFrame, samples: DataFrame, store_path: s
 
 def grammar_feature_job(responses: DataFrame, rules: DataFrame, store_path: str,
                         slices: int = 1, run_id: str | None = None,
-                        max_slices: int | None = None) -> RunReport:
+                        max_slices: int | None = None, lexicon: DataFrame | None = None) -> RunReport:
     """Keep writing-issue counts per ``(key, text_hash)`` current.
 
     Pending compares the key *and* the text hash, so an edited answer is
-    computed again; there is no batch gate.
+    computed again; there is no batch gate.  With a ``lexicon``, misspelled
+    words count as typos.
     """
     rule_list = grammar.load_rules(rules)
     store = FeatureStore(responses.sparkSession, store_path, schemas.GRAMMAR_FEATURES)
 
     def compute(pending: DataFrame) -> DataFrame:
+        if lexicon is not None:
+            return grammar.issues_with_misspellings(pending, rule_list, lexicon, keep=[*KEY, "text_hash"])
         return grammar.issue_pivot(pending, rule_list, keep=[*KEY, "text_hash"])
 
     source = usable_answers(responses).withColumn("text_hash", text_hash("answer_text"))
