@@ -31,10 +31,25 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(PLAIN).split()
 
 
-def overlap(part: list[bytes], grams: set[tuple[bytes, ...]], size: int = 3) -> float:
-    """Share of a part's word n-grams that are in a set."""
-    own = {tuple(part[i:i + size]) for i in range(len(part) - size + 1)}
-    return len(own & grams) / len(own) if own else 1.0
+def kept_in_order(part: list[bytes], near: list[bytes]) -> float:
+    """Share of a part's words that stand in ``near`` in the same order, about where most of them put it.
+
+    The longest common subsequence, with one bit for each word of the part.
+    """
+    places: dict[bytes, list[int]] = {}
+    for i, word in enumerate(part):
+        places.setdefault(word, []).append(i)
+    room = len(part) // 4 + 3
+    votes = Counter((at - i) // room for at, word in enumerate(near) for i in places.get(word, ()))
+    if not votes:
+        return 0.0
+    start = max(votes, key=lambda b: (votes[b] + votes[b + 1], -b)) * room
+    masks = {word: sum(1 << i for i in at) for word, at in places.items()}
+    full = left = (1 << len(part)) - 1
+    for word in near[max(0, start - room):start + 2 * room + len(part)]:
+        hit = left & masks.get(word, 0)
+        left = (left + hit | left - hit) & full
+    return 1 - left.bit_count() / len(part)
 
 
 class ItemIndex:
@@ -47,10 +62,13 @@ class ItemIndex:
 
     def __init__(self, items: list[tuple], k1: float = 1.2, b: float = 0.75):
         self.items, parts = [], []
+        self.short: dict[tuple[bytes, ...], list] = {}
         for key, question, answer in items:
             asked, told = words_of(question), words_of(answer)
             whole = asked + told
-            if len(whole) >= 3:  # fewer words say nothing
+            if 0 < len(whole) < 3:  # too few to rank; they count where they stand side by side
+                self.short.setdefault(tuple(whole), []).append((key, 1.0, 1.0 if told else None))
+            elif whole:
                 pieces = -(-len(whole) // STRIDE)
                 size = -(-len(whole) // pieces)
                 parts += [(len(self.items), whole[i:i + size]) for i in range(0, len(whole), size)]
@@ -103,6 +121,10 @@ class ItemIndex:
         starts = np.arange(0, max(1, len(words) - STRIDE), STRIDE)
         ends = np.minimum(starts + 2 * STRIDE, len(words))
         found: dict[int, tuple] = {}
+        brief = []
+        for size in {len(item) for item in self.short}:
+            first = {run: n for n, run in reversed([*enumerate(zip(*[words[i:] for i in range(size)]))])}
+            brief += [(*item, first[run]) for run in first.keys() & self.short.keys() for item in self.short[run]]
         for start, end in zip(starts, ends):
             if total[end] - total[start] < threshold:
                 continue
@@ -114,11 +136,10 @@ class ItemIndex:
                 key, asked, told = self.items[n]
                 low = max(0, start - len(asked) - len(told))
                 near = words[low:end + len(asked) + len(told)]
-                grams = set(zip(near, near[1:], near[2:]))
-                shares = overlap(asked, grams), overlap(told, grams) if told else None
+                shares = kept_in_order(asked, near) if asked else 1.0, kept_in_order(told, near) if told else None
                 if shares[0] >= min_overlap and (not told or shares[1] >= min_overlap) and (n not in found or shares > found[n][1:3]):
                     found[n] = (key, *shares, int(start))
-        return list(found.values())
+        return [*found.values(), *brief]
 
 
 def leak_rows(batches: Iterator, index: ItemIndex, threshold: float, min_overlap: float) -> Iterator:
@@ -138,13 +159,14 @@ def leak_rows(batches: Iterator, index: ItemIndex, threshold: float, min_overlap
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-               question_col: str = "text", answer_col: str | None = None, threshold: float = 0.5, min_overlap: float = 0.6,
+               question_col: str = "text", answer_col: str | None = None, threshold: float = 0.5, min_overlap: float = 0.7,
                slice_chars: int = 20_000_000) -> DataFrame:
     """Benchmark items that stand in training texts: id, item id, both overlaps, and the passage's first word.
 
     Without an answer, the question's overlap decides alone and the answer's is null.
-    A document without a leak has no row.  Null texts and items of under three words
-    match nothing; items with equal texts are found alike; repeated documents repeat
+    A part counts if at least ``min_overlap`` of its words stand there in order.  Items of
+    one or two words count wherever they stand side by side.  A document without a leak
+    has no row.  Null texts and items without words match nothing; items with equal texts are found alike; repeated documents repeat
     in the result.  Item ids are integers.  An index is built for at most about
     ``slice_chars`` characters of items; a larger benchmark is searched in slices.
     """

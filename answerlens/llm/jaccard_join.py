@@ -37,7 +37,7 @@ CELLS, FULL = 256, 127  # a set's histogram: how many 5-grams fall to each cell,
 GIVES = {
     "marks": "key long, n long, mark1 long, mark2 long",
     "index": "key long, n long, mark1 long, mark2 long, prefix array<long>, cells array<tinyint>",
-    "whole": "key long, grams array<long>",
+    "whole": "key long, n long, mark1 long, mark2 long, grams array<long>",
 }
 
 
@@ -117,7 +117,7 @@ def set_rows(batches: Iterator, words: int, percent: int, ranks: np.ndarray, giv
             columns["cells"] = pa.array([np.minimum(np.bincount(s.view(np.int64) & CELLS - 1, minlength=CELLS), FULL).astype(np.int8)
                                          for s in sets], pa.list_(pa.int8()))
         if give == "whole":
-            columns = {"grams": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))}
+            columns["grams"] = pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))
         yield pa.RecordBatch.from_arrays([batch.column(0), *columns.values()], ["key", *columns])
 
 
@@ -142,8 +142,9 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     ranks = common_ranks(texts, words)
     shape = partial(set_rows, words=words, percent=percent, ranks=ranks)
     same = ["mark1", "mark2", "n"]
+    # A class of equal sets is named by its fingerprint, since one id may stand for several texts.
     classes = reuse(texts.mapInArrow(partial(shape, give="index"), GIVES["index"]).where("n > 0 and key is not null").groupBy(*same).agg(
-        F.min("key").alias("rep"), F.any_value("prefix").alias("prefix"), F.any_value("cells").alias("cells")))
+        F.min("key").alias("least"), F.any_value("prefix").alias("prefix"), F.any_value("cells").alias("cells")).withColumn("rep", class_name()))
 
     index = classes.select("rep", "n", F.posexplode("prefix").alias("pos", "gram"))
     shared = reuse(index.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1"))
@@ -170,7 +171,9 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     if not late.isEmpty():
         labels = component_labels(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(texts, classes, late, shape, percent)))
 
-    named = classes.join(labels, F.col("rep") == F.col("node"), "left").select(*same, F.coalesce("component", "rep").alias("found"))
+    placed = reuse(classes.join(labels, F.col("rep") == F.col("node"), "left").select(*same, "least", F.coalesce("component", "rep").alias("component")))
+    smallest = placed.groupBy("component").agg(F.min("least").alias("found"))
+    named = placed.join(smallest, "component").select(*same, "found")
     sets = texts.mapInArrow(partial(shape, give="marks"), GIVES["marks"])
     return sets.join(named, same, "left").select(
         F.col("key").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("found", "key").alias("component_id"))
@@ -187,6 +190,10 @@ def keep_one_of_each(docs: DataFrame, *, id_col: str = "doc_id", **options) -> D
     return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns).unionAll(unnamed)
 
 
+def class_name() -> Column:
+    return F.xxhash64("mark1", "mark2", "n")
+
+
 def common_ranks(texts: DataFrame, words: int) -> np.ndarray:
     """Rank of each counter by how many 5-grams of all texts fall to it, in the upper bits."""
     rows = (texts.select("text").mapInArrow(partial(count_rows, words=words), "counts array<long>")
@@ -222,9 +229,10 @@ def verified(texts: DataFrame, classes: DataFrame, pairs: DataFrame, shape: part
     most = F.aggregate(least, F.lit(0).cast("long"), lambda total, x: total + F.when(x >= FULL, F.col("n_a")).otherwise(x))
     near = reuse(pairs.join(cells("a", "left"), "a").join(cells("b", "right"), "b")
                  .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b"))
-    ids = near.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    wanted = narrowed(texts, ids, "key", 1 << 20).join(ids, "key", "left_semi").dropDuplicates(["key"])
-    sets = reuse(wanted.mapInArrow(partial(shape, give="whole"), GIVES["whole"]))
+    asked = near.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
+    ids = classes.join(asked, "rep", "left_semi").select(F.col("least").alias("key")).distinct()
+    wanted = narrowed(texts, ids, "key", 1 << 20).join(ids, "key", "left_semi")
+    sets = reuse(wanted.mapInArrow(partial(shape, give="whole"), GIVES["whole"]).select(class_name().alias("key"), "grams").dropDuplicates(["key"]))
     both = (near.join(sets.select(F.col("key").alias("a"), F.col("grams").alias("left")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("grams").alias("right")), "b"))
     common = F.size(F.array_intersect("left", "right"))

@@ -85,7 +85,7 @@ class LanguageModel:
     def __init__(self, texts: list[str], languages: list[str], families: Mapping[str, str]):
         self.languages = sorted(set(languages))
         if not self.languages:
-            raise ValueError("no labelled text to learn from")
+            return  # knows none, so every text is ``und``
         family_of = {lang: families.get(lang, lang) for lang in self.languages}
         self.members = {f: [x for x in self.languages if family_of[x] == f] for f in sorted(set(family_of.values()))}
         x = np.zeros((len(texts), BUCKETS), np.float32)
@@ -131,7 +131,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and score; ``und`` and 0 for a text without letters."""
-        if not text or text.isascii() and text.upper() == text.lower() or not any(map(str.isalpha, text)):
+        if not self.languages or not text or text.isascii() and text.upper() == text.lower() or not any(map(str.isalpha, text)):
             return "und", 0.0
         margins = self.margins(text)
         sure = 1 / (1 + np.exp(-3 * margins))
@@ -152,7 +152,10 @@ class LanguageModel:
 
 def fit_language_model(labelled: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                        per_language: int = 400, families: Mapping[str, str] = FAMILIES) -> LanguageModel:
-    """Learn from at most ``per_language`` whole texts of each language, chosen by a hash of their id."""
+    """Learn from at most ``per_language`` whole texts of each language, chosen by a hash of their id.
+
+    Without a labelled text the model knows no language.
+    """
     named = labelled.select(F.col(id_col).alias("key"), F.col(lang_col).alias("lang")).where("key is not null and lang is not null")
     rank = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("key"), "key"))
     chosen = named.select("key", rank.alias("rank"), "lang").where(F.col("rank") <= per_language).select("key").distinct()

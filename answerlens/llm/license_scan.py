@@ -3,9 +3,11 @@
 Every word pair of every text is hashed and joined to the positions where the
 same pair stands in a known notice.  A copy of the notice makes its hits fall
 on one diagonal (text position minus notice position); small edits move them to
-a neighbouring one.  Hits are counted per diagonal, neighbouring diagonals are
-merged, and a span counts when enough of the notice is covered.  A short phrase
-needs all of its pairs on one diagonal, so it is found exactly.
+a neighbouring one.  Hits are counted per diagonal, and the diagonals of a narrow
+band are merged.  A span is verified when the band covers enough of the notice: as
+all its pairs then stand at most ``max_shift`` words from their place, the notice's
+word order is kept.  A phrase or short notice needs all of its pairs on one diagonal,
+so it is found exactly.
 
 Only built-in Spark functions are used.
 """
@@ -67,14 +69,15 @@ def notice_positions(spark: SparkSession, phrases: Sequence[tuple[str, str]], no
 
 
 def scan_licenses(docs: DataFrame, *, phrases: Sequence[tuple[str, str]] = PHRASES, notices: Sequence[tuple[str, str]] = NOTICES,
-                  id_col: str = "doc_id", text_col: str = "text", max_shift: int = 3, coverage: float = 0.75) -> DataFrame:
+                  id_col: str = "doc_id", text_col: str = "text", max_shift: int = 5, coverage: float = 0.75, short: int = 8) -> DataFrame:
     """Phrases and license notices of every text.
 
     Returns the id, ``n_words``, ``n_base`` (places of ``phrases``), ``first_word``
     and ``last_word`` (their smallest and largest start; null without one),
     ``base_labels``, ``labels`` (with those of notices; both distinct, sorted and
     comma-joined), ``score`` (the largest covered share of a notice or phrase) and
-    ``n_spans`` (verified spans).  A null text counts as empty and has no labels.
+    ``n_spans`` (diagonals on which a verified span begins).  Notices of fewer than
+    ``short`` word pairs count only as a whole.  A null text counts as empty and has no labels.
     Rows equal in id and text give one row; an empty table gives none.
     """
     known = F.broadcast(notice_positions(docs.sparkSession, phrases, notices))  # a fixed list of short texts
@@ -86,14 +89,13 @@ def scan_licenses(docs: DataFrame, *, phrases: Sequence[tuple[str, str]] = PHRAS
                 .groupBy("_id", "_digest", "n_words", "notice", "label", "exact", "pairs",
                          (F.col("pos") - F.col("at")).alias("start"))
                 .agg(F.bit_or(F.expr("shiftleft(1L, at)")).alias("covered")))
-    line = W.partitionBy("_id", "_digest", "notice").orderBy("start")
-    apart = F.col("exact") | F.col("start").isNull() | (F.col("start") - F.lag("start").over(line) > max_shift)
-    spans = (diagonal.withColumn("span", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(line))
-             .groupBy("_id", "_digest", "n_words", "notice", "label", "exact", "pairs", "span")
-             .agg(F.min("start").alias("start"), (F.bit_count(F.bit_or("covered"))).alias("votes")))
+    band = W.partitionBy("_id", "_digest", "notice").orderBy("start").rangeBetween(0, max_shift)
+    whole = F.col("exact") | (F.col("pairs") < short)
+    votes = F.bit_count(F.when(whole, F.col("covered")).otherwise(F.bit_or("covered").over(band)))
+    spans = diagonal.withColumn("votes", votes)
     share = F.col("votes") / F.col("pairs")
     base = F.col("exact") & (share == 1)
-    found = base | (~F.col("exact") & (share >= coverage))
+    found = base | (~F.col("exact") & (share >= F.when(whole, F.lit(1.0)).otherwise(F.lit(coverage))))
     labels = lambda which: F.array_join(F.array_sort(F.collect_set(F.when(which, F.col("label")))), ",")
     return (spans.groupBy("_id", "_digest", "n_words")
             .agg(F.count(F.when(base, 1)).alias("n_base"), F.min(F.when(base, F.col("start"))).cast("long").alias("first_word"),

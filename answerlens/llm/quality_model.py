@@ -45,8 +45,6 @@ class AdditiveModel:
     """Lookup tables for features and pairs of features, fitted by cyclic boosting."""
 
     def __init__(self, x: np.ndarray, y: np.ndarray, *, bins: int = 32, rounds: int = 150, rate: float = 0.1, n_pairs: int = 6):
-        if not len(y):
-            raise ValueError("no labelled text to learn from")
         self.edges = [np.unique(np.quantile(c, np.linspace(0, 1, bins + 1)[1:-1])) for c in x.T]
         at = self.binned(x)
         mean = np.clip(y.mean(), 1e-3, 1 - 1e-3)
@@ -137,6 +135,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_
     """Learn from at most ``sample`` labelled texts, chosen by a hash of their id.
 
     Only features reach Spark's driver.  An id with several labels has the largest.
+    Without a labelled text, every text scores 0.5.
     """
     chosen = (labels.select(F.col(id_col).alias("key"), F.col(label_col).alias("label")).where("key is not null and label is not null")
               .groupBy("key").agg(F.max("label").alias("label")).orderBy(F.xxhash64("key"), "key").limit(sample))
@@ -144,6 +143,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_
     kind = texts.schema["key"].dataType.simpleString()
     rows = (texts.mapInArrow(described_rows, f"key {kind}, features array<double>").join(F.broadcast(chosen), "key")
             .select("features", "label").collect())
+    if not rows:
+        return AdditiveModel(np.zeros((2, len(FEATURES))), np.array([0.0, 1.0]))
     return AdditiveModel(np.array([r["features"] for r in rows]).reshape(-1, len(FEATURES)), np.array([float(r["label"]) for r in rows]))
 
 

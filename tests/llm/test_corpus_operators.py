@@ -139,6 +139,13 @@ def test_jaccard_join_equals_brute_force(spark, docs, none, texts):
     assert join_similar(none).count() == 0 and keep_one_of_each(none).count() == 0
 
 
+def test_an_id_with_two_texts_loses_no_link(spark):
+    a, b = made_up(2, seed=8)
+    rows = [(1, a), (1, b), (2, a + " more"), (3, b + " more"), (4, made_up(1, seed=9)[0])]
+    found = join_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (1, 1), (2, 1), (3, 1), (4, 4)]
+
+
 def test_component_labels(spark):
     links = [(i, i + 1) for i in range(30)] + [(50, 40), (40, 45), (45, 50), (7, 7), (3, 2)]
     got = {r.node: r.component for r in component_labels(spark.createDataFrame(links, "a long, b long")).collect()}
@@ -168,6 +175,17 @@ def test_leaks_with_a_changed_word(spark):
     assert sorted((r.doc_id, r.item_id, r.answer_overlap) for r in found.collect()) == [(key, key // 100, None) for key, _ in edited]
 
 
+def test_leaks_with_many_changed_words(spark):
+    """Sentences made up here, of which every seventh word or so is changed."""
+    rng = random.Random(2)
+    items = [(n, " ".join(text.split()[:rng.randint(20, 100)])) for n, text in enumerate(made_up(100, seed=4))] + [(500, "oneword"), (501, "Two Words")]
+    before, after = made_up(2, seed=6)
+    edited = [(n, " ".join([before, *["changed" if rng.random() < 0.15 else w for w in item.split()], after])) for n, item in items[:100]]
+    edited += [(900 + n, text) for n, text in enumerate(made_up(200, seed=4)[100:])] + [(500, "here is oneword"), (501, "two-words"), (502, "words two")]
+    found = {(r.doc_id, r.item_id) for r in find_leaks(spark.createDataFrame(edited, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert all(doc == item for doc, item in found) and len(found) >= 92 and {(500, 500), (501, 501)} <= found
+
+
 def test_host_rules(spark, docs, none, texts):
     got = by_id(host_rules.judge_documents(docs))
     for i, text in enumerate(texts):
@@ -197,6 +215,11 @@ def test_license_scan(spark, none):
     assert [(r.n_base, r.first_word, r.last_word, r.base_labels) for _, r in sorted(got.items())] == list(cases.values())
     edited = license_scan.NOTICES[1][1].replace("software and", "fine software and")
     labels = by_id(license_scan.scan_licenses(spark.createDataFrame([(1, edited, None, None, None)], SCHEMA)))
+    words = license_scan.NOTICES[1][1].split()
+    turned = " ".join(" ".join(words[i:i + 2]) for i in range(len(words) - 2, -1, -2))
+    unlike = [turned, "released under seal; the mit license plate was the mit one"]
+    found = license_scan.scan_licenses(spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(unlike)], SCHEMA))
+    assert {r.labels for r in found.collect()} == {""}
     assert labels[1].labels == "mit" and license_scan.scan_licenses(none).count() == 0
 
 
@@ -241,6 +264,13 @@ def test_learned_models_on_held_out_rows(spark, sf001, docs, none, texts):
     assert identify_languages(none, language).count() == score_quality(none, additive).count() == keep_known_languages(none, language).count() == 0
 
 
+def test_models_without_a_labelled_text(none, docs):
+    assert identify_languages(none, fit_language_model(none)).count() == keep_known_languages(none, fit_language_model(none)).count() == 0
+    assert {r.lang_pred for r in identify_languages(docs, fit_language_model(none)).collect()} == {"und"}
+    labels = none.select("doc_id", none.n_chars.alias("quality"))
+    assert {round(r.score, 3) for r in score_quality(docs, fit_quality_model(docs, labels)).collect()} == {0.5}
+
+
 def test_only_learned_languages_are_kept(spark, sf001):
     documents = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     held_out = queries.is_held_out(documents.doc_id)
