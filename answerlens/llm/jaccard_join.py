@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 
 from answerlens.llm.components import component_labels
 from answerlens.session import reuse
+from answerlens.sources.tables import broadcast_if_small
 
 BLANK = np.zeros(256, bool)
 BLANK[[9, 10, 11, 12, 13, 32]] = True
 ODD = np.uint64(0x9E3779B97F4A7C15)
 RANKS = 1 << 16  # counters for how common 5-grams are
+MAX_SHARED_IDS = 1_000_000  # ids with several texts that are broadcast
 CELLS, FULL = 256, 127  # a set's histogram: how many 5-grams fall to each cell, up to a number that means "or more"
 # What set_rows gives: size and fingerprint, with the index prefix and histogram, or the whole set.
 GIVES = {
@@ -142,9 +144,12 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     ranks = common_ranks(texts, words)
     shape = partial(set_rows, words=words, percent=percent, ranks=ranks)
     same = ["mark1", "mark2", "n"]
-    # A class of equal sets is named by its fingerprint, since one id may stand for several texts.
     classes = reuse(texts.mapInArrow(partial(shape, give="index"), GIVES["index"]).where("n > 0 and key is not null").groupBy(*same).agg(
-        F.min("key").alias("least"), F.any_value("prefix").alias("prefix"), F.any_value("cells").alias("cells")).withColumn("rep", class_name()))
+        F.min("key").alias("least"), F.any_value("prefix").alias("prefix"), F.any_value("cells").alias("cells")))
+    # A class of equal sets goes by its smallest id; where that stands for several texts, by its fingerprint.
+    shared_ids = classes.groupBy("least").agg(F.count("*").alias("classes")).where("classes > 1")
+    classes = (classes.join(broadcast_if_small(shared_ids, MAX_SHARED_IDS), "least", "left")
+               .withColumn("rep", F.when(F.col("classes").isNull(), F.col("least")).otherwise(class_name())).drop("classes"))
 
     index = classes.select("rep", "n", F.posexplode("prefix").alias("pos", "gram"))
     shared = reuse(index.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1"))
@@ -230,9 +235,11 @@ def verified(texts: DataFrame, classes: DataFrame, pairs: DataFrame, shape: part
     near = reuse(pairs.join(cells("a", "left"), "a").join(cells("b", "right"), "b")
                  .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b"))
     asked = near.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
-    ids = classes.join(asked, "rep", "left_semi").select(F.col("least").alias("key")).distinct()
+    named = classes.join(asked, "rep", "left_semi").select(F.col("least").alias("key"), class_name().alias("name"), "rep")
+    ids = named.select("key").distinct()
     wanted = narrowed(texts, ids, "key", 1 << 20).join(ids, "key", "left_semi")
-    sets = reuse(wanted.mapInArrow(partial(shape, give="whole"), GIVES["whole"]).select(class_name().alias("key"), "grams").dropDuplicates(["key"]))
+    sets = wanted.mapInArrow(partial(shape, give="whole"), GIVES["whole"]).withColumn("name", class_name())
+    sets = reuse(sets.join(named, ["key", "name"]).dropDuplicates(["rep"]).select(F.col("rep").alias("key"), "grams"))
     both = (near.join(sets.select(F.col("key").alias("a"), F.col("grams").alias("left")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("grams").alias("right")), "b"))
     common = F.size(F.array_intersect("left", "right"))
