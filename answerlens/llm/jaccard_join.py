@@ -147,9 +147,8 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     classes = reuse(texts.mapInArrow(partial(shape, give="index"), GIVES["index"]).where("n > 0 and key is not null").groupBy(*same).agg(
         F.min("key").alias("least"), F.any_value("prefix").alias("prefix"), F.any_value("cells").alias("cells")))
     # A class of equal sets goes by its smallest id; where that stands for several texts, by its fingerprint.
-    shared_ids = classes.groupBy("least").agg(F.count("*").alias("classes")).where("classes > 1")
-    classes = (classes.join(broadcast_if_small(shared_ids, MAX_SHARED_IDS), "least", "left")
-               .withColumn("rep", F.when(F.col("classes").isNull(), F.col("least")).otherwise(class_name())).drop("classes"))
+    shared_ids = broadcast_if_small(reuse(classes.groupBy(F.col("least").alias("key")).agg(F.count("*").alias("classes")).where("classes > 1")), MAX_SHARED_IDS)
+    classes = named(classes.withColumn("key", F.col("least")), shared_ids).drop("key")
 
     index = classes.select("rep", "n", F.posexplode("prefix").alias("pos", "gram"))
     shared = reuse(index.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1"))
@@ -161,7 +160,7 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
         F.min(F.struct("rep", "n", "pos")).alias("one")).select("gram", "one.*")
     tried = pairs(short, short, F.col("a.rep") < F.col("b.rep")).union(pairs(long, first, F.col("a.rep") != F.col("b.rep"))).distinct()
     tried = reuse(tried)
-    linked = reuse(verified(texts, classes, tried, shape, percent))
+    linked = reuse(verified(texts, classes, shared_ids, tried, shape, percent))
     labels = component_labels(linked)
 
     # Long lists in which some sets are still apart: these meet all others, the largest component meets only them.
@@ -174,13 +173,13 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
                  & ((F.col("b.label") == F.col("b.main")) | (F.col("a.rep") < F.col("b.rep")))).distinct()
     late = reuse(late.join(tried, ["a", "b"], "left_anti"))
     if not late.isEmpty():
-        labels = component_labels(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(texts, classes, late, shape, percent)))
+        labels = component_labels(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(texts, classes, shared_ids, late, shape, percent)))
 
     placed = reuse(classes.join(labels, F.col("rep") == F.col("node"), "left").select(*same, "least", F.coalesce("component", "rep").alias("component")))
     smallest = placed.groupBy("component").agg(F.min("least").alias("found"))
-    named = placed.join(smallest, "component").select(*same, "found")
+    answers = placed.join(smallest, "component").select(*same, "found")
     sets = texts.mapInArrow(partial(shape, give="marks"), GIVES["marks"])
-    return sets.join(named, same, "left").select(
+    return sets.join(answers, same, "left").select(
         F.col("key").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("found", "key").alias("component_id"))
 
 
@@ -195,8 +194,10 @@ def keep_one_of_each(docs: DataFrame, *, id_col: str = "doc_id", **options) -> D
     return docs.join(kept, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns).unionAll(unnamed)
 
 
-def class_name() -> Column:
-    return F.xxhash64("mark1", "mark2", "n")
+def named(sets: DataFrame, shared_ids: DataFrame) -> DataFrame:
+    """Add ``rep``, the name of a set's class: its ``key``, or its fingerprint where the key stands for several sets."""
+    marked = sets.join(shared_ids, "key", "left")
+    return marked.withColumn("rep", F.when(F.col("classes").isNull(), F.col("key")).otherwise(F.xxhash64("mark1", "mark2", "n"))).drop("classes")
 
 
 def common_ranks(texts: DataFrame, words: int) -> np.ndarray:
@@ -222,7 +223,7 @@ def narrowed(rows: DataFrame, keys: DataFrame, column: str, buckets: int) -> Dat
     return rows.withColumn("bucket", bucket).join(marked, "bucket", "left_semi").drop("bucket")
 
 
-def verified(texts: DataFrame, classes: DataFrame, pairs: DataFrame, shape: partial, percent: int) -> DataFrame:
+def verified(texts: DataFrame, classes: DataFrame, shared_ids: DataFrame, pairs: DataFrame, shape: partial, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough.
 
     Two sets share no more 5-grams of a cell than either has there.  That bound
@@ -234,12 +235,10 @@ def verified(texts: DataFrame, classes: DataFrame, pairs: DataFrame, shape: part
     most = F.aggregate(least, F.lit(0).cast("long"), lambda total, x: total + F.when(x >= FULL, F.col("n_a")).otherwise(x))
     near = reuse(pairs.join(cells("a", "left"), "a").join(cells("b", "right"), "b")
                  .where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b"))
-    asked = near.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
-    named = classes.join(asked, "rep", "left_semi").select(F.col("least").alias("key"), class_name().alias("name"), "rep")
-    ids = named.select("key").distinct()
-    wanted = narrowed(texts, ids, "key", 1 << 20).join(ids, "key", "left_semi")
-    sets = wanted.mapInArrow(partial(shape, give="whole"), GIVES["whole"]).withColumn("name", class_name())
-    sets = reuse(sets.join(named, ["key", "name"]).dropDuplicates(["rep"]).select(F.col("rep").alias("key"), "grams"))
+    ids = near.select(F.explode(F.array("a", "b")).alias("key")).union(shared_ids.select("key")).distinct()
+    # Partitioned by key already, so rows that repeat are found without another shuffle.
+    wanted = narrowed(texts, ids, "key", 1 << 20).join(ids, "key", "left_semi").dropDuplicates(["key", "text"])
+    sets = reuse(named(wanted.mapInArrow(partial(shape, give="whole"), GIVES["whole"]), shared_ids).select(F.col("rep").alias("key"), "grams"))
     both = (near.join(sets.select(F.col("key").alias("a"), F.col("grams").alias("left")), "a")
             .join(sets.select(F.col("key").alias("b"), F.col("grams").alias("right")), "b"))
     common = F.size(F.array_intersect("left", "right"))
