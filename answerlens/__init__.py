@@ -17,4 +17,4 @@ Package layout:
 * :mod:`answerlens.streaming` - the same features over a Structured Streaming source.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
