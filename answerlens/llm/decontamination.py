@@ -31,11 +31,15 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(PLAIN).split()
 
 
-def kept_in_order(part: list[bytes], near: list[bytes]) -> float:
+def kept_in_order(part: list[bytes], near: list[bytes], least: float) -> float:
     """Share of a part's words that stand in ``near`` in the same order, about where most of them put it.
 
-    The longest common subsequence, with one bit for each word of the part.
+    The longest common subsequence, with one bit for each word of the part; 0 where too
+    few of the words stand there for a share of ``least`` in any order.
     """
+    there = set(near)
+    if sum(word in there for word in part) < least * len(part):
+        return 0.0
     places: dict[bytes, list[int]] = {}
     for i, word in enumerate(part):
         places.setdefault(word, []).append(i)
@@ -136,7 +140,7 @@ class ItemIndex:
                 key, asked, told = self.items[n]
                 low = max(0, start - len(asked) - len(told))
                 near = words[low:end + len(asked) + len(told)]
-                shares = kept_in_order(asked, near) if asked else 1.0, kept_in_order(told, near) if told else None
+                shares = kept_in_order(asked, near, min_overlap) if asked else 1.0, kept_in_order(told, near, min_overlap) if told else None
                 if shares[0] >= min_overlap and (not told or shares[1] >= min_overlap) and (n not in found or shares > found[n][1:3]):
                     found[n] = (key, *shares, int(start))
         return [*found.values(), *brief]
