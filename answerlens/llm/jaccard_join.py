@@ -10,7 +10,9 @@ similarity of at least 80 %.  The result names each text's component of links.
   be long enough for the overlap that a link needs.
 * Sets in a long list are compared with a few of its members only.  Those that
   link to the same one have their answer from it; only sets that are still apart
-  from the rest of their list are then compared with it one by one.
+  from the rest of their list then look for partners in it.
+* For those, a long list is kept in blocks of similar size.  A 5-gram's place in a
+  set tells how large a partner can be, so all other blocks are skipped unread.
 
 No link between two texts is lost: every pair that shares a list is either
 compared or already known to be connected.
@@ -18,6 +20,7 @@ compared or already known to be connected.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -130,6 +133,29 @@ def may_link(percent: int) -> Column:
     return (100 * least_n >= percent * most_n) & ((100 + percent) * rest >= percent * (F.col("a.n") + F.col("b.n")))
 
 
+def size_block(n: Column, percent: int) -> Column:
+    """The block of a long list that holds sets of size ``n``; sets that can link are in the same or the next one."""
+    return F.floor(F.log(n) / max(math.log(100 / percent), 0.01))
+
+
+def pairs_by_block(larger: DataFrame, smaller: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that share a list, can link and have different labels: a larger one from ``larger``, a smaller one from ``smaller``.
+
+    An entry reads only blocks with sets that are large enough for it and, after
+    where its 5-gram stands, not too large.  Entries too late in their set for any
+    larger partner aren't offered at all.
+    """
+    n, rest = F.col("n"), F.col("n") - F.col("pos")
+    least = F.ceil(percent * n / 100)
+    most = F.least(n, F.floor((100 + percent) * rest / percent) - n)
+    asking = larger.where(most >= least).withColumn("block", F.explode(F.sequence(size_block(least, percent), size_block(most, percent))))
+    offered = smaller.where((100 + percent) * rest >= 2 * percent * n).withColumn("block", size_block(n, percent))
+    a_is_larger = (F.col("a.n") > F.col("b.n")) | ((F.col("a.n") == F.col("b.n")) & (F.col("a.rep") > F.col("b.rep")))
+    return asking.alias("a").join(offered.alias("b"), (F.col("a.gram") == F.col("b.gram")) & (F.col("a.block") == F.col("b.block"))
+                                  & (F.col("a.label") != F.col("b.label")) & a_is_larger & may_link(percent)).select(
+        F.greatest("a.rep", "b.rep").alias("a"), F.least("a.rep", "b.rep").alias("b"))
+
+
 def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80,
                  long_list: int = 40, slots: int = 8) -> DataFrame:
     """Set size and component of every text: id, ``n_shingles`` and ``component_id``.
@@ -169,9 +195,9 @@ def join_similar(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "te
     parts = placed.groupBy("gram", "label").agg(F.count("*").alias("size"))
     main = parts.groupBy("gram").agg(F.max(F.struct("size", "label")).getField("label").alias("main"), F.count("*").alias("parts")).where("parts > 1")
     apart = reuse(placed.join(main.select("gram", "main"), "gram"))
-    late = pairs(apart.where("label <> main"), apart, (F.col("a.label") != F.col("b.label"))
-                 & ((F.col("b.label") == F.col("b.main")) | (F.col("a.rep") < F.col("b.rep")))).distinct()
-    late = reuse(late.join(tried, ["a", "b"], "left_anti"))
+    others = apart.where("label <> main")
+    late = pairs_by_block(others, apart, percent).unionAll(pairs_by_block(apart.where("label = main"), others, percent))
+    late = reuse(late.distinct().join(tried, ["a", "b"], "left_anti"))
     if not late.isEmpty():
         labels = component_labels(labels.select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(texts, classes, shared_ids, late, shape, percent)))
 

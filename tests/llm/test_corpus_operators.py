@@ -120,7 +120,8 @@ def test_token_files(spark, docs, none, texts, word_spec, scratch):
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
-def test_jaccard_join_equals_brute_force(spark, docs, none, texts):
+def similar_groups(texts):
+    """By brute force: each text's number of 5-grams and the first text that links lead to."""
     sets = []
     for text in texts:
         words = re.findall(r"[^ \t-\r]+", (text or "").lower())
@@ -131,14 +132,32 @@ def test_jaccard_join_equals_brute_force(spark, docs, none, texts):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 old, new = max(group[a], group[b]), min(group[a], group[b])
                 group = [new if g == old else g for g in group]
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+def test_jaccard_join_equals_brute_force(spark, docs, none, texts):
+    expected = similar_groups(texts)
     for long_list in (40, 1):  # 1: every list is answered through a few of its members
         got = by_id(join_similar(docs, long_list=long_list, slots=1))
-        assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+        assert {i: (r.n_shingles, r.component_id) for i, r in got.items()} == expected
     kept = keep_one_of_each(docs)
-    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group)) and kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == sorted({g for _, g in expected.values()}) and kept.columns == docs.columns
     assert join_similar(none).count() == 0 and keep_one_of_each(none).count() == 0
 
 
+def test_long_lists_of_sets_of_many_sizes_lose_no_link(spark):
+    """Texts that share one rare opening and go on with pieces of three others, so that few members of a list link."""
+    stories = [text.split() for text in made_up(3, seed=21)]
+    opening = "one two three four five six seven eight"
+    texts = [" ".join([opening, *stories[n % 3][:4 + n]]) for n in range(0, 60, 2)]
+    texts += [" ".join([*stories[n % 3][n:n + 20], opening]) for n in range(12)]
+    expected = similar_groups(texts)
+    assert len({g for _, g in expected.values()}) > 5
+    for slots in (1, 3):
+        found = join_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), long_list=2, slots=slots)
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == expected
+
+
 def test_an_id_with_two_texts_loses_no_link(spark):
     a, b = made_up(2, seed=8)
     rows = [(1, a), (1, b), (2, a + " more"), (3, b + " more"), (4, made_up(1, seed=9)[0])]
