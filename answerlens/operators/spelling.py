@@ -75,5 +75,26 @@ def unknown_words(df: DataFrame, lexicon: DataFrame, text: str = "answer_text",
                       F.size("misspelled").cast("bigint").alias("misspelled_ct"), *carry)
 
 
+def changed_unknown_words(found: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Rows of earlier spelling results whose unknown words are others under ``lexicon``, brought up to date.
+
+    ``found`` holds the key, ``result``, ``misspelled`` and ``misspelled_ct``; the
+    tokens in ``result`` are looked up again, so no answer text is read.  Only words
+    that became known or unknown are shuffled, back to the answers that hold them.
+    """
+    words = F.array_distinct(F.transform("result", F.lower))
+    flagged = lambda these, unknown: F.transform(these, lambda w: F.struct(w.alias("_w"), F.lit(unknown).alias("_unknown")))
+    rows = found.withColumn("_answer", F.sha2(F.to_json(F.struct(*KEY, "result")), 256))
+    before = rows.select("_answer", F.inline(F.concat(flagged(F.array_except(words, "misspelled"), False), flagged(F.col("misspelled"), True))))
+    lex = broadcast_if_small(normalise_lexicon(lexicon).withColumn("_known", F.lit(True)), MAX_BROADCAST_WORDS)
+    moved = (before.where(~T.digits_only("_w")).join(lex, "_w", "left")
+             .where(F.col("_unknown") == F.col("_known").isNotNull()))
+    changes = moved.groupBy("_answer").agg(F.collect_set(F.when(F.col("_unknown"), F.col("_w"))).alias("_learnt"),
+                                           F.collect_set(F.when(~F.col("_unknown"), F.col("_w"))).alias("_lost"))
+    now = F.sort_array(F.array_union(F.array_except("misspelled", "_learnt"), "_lost"))
+    return (rows.join(changes, "_answer").withColumn("misspelled", now)
+            .withColumn("misspelled_ct", F.size("misspelled").cast("bigint")).select(found.columns))
+
+
 def ident_names(keys: list[str]) -> list[str]:
     return [*keys, "_h1", "_h2"]

@@ -29,10 +29,11 @@ from answerlens.operators.prepare import (
     DEFAULT_QUESTIONS, MAX_BROADCAST_PROMPTS, attach_prompt, prepare_answers, usable_answers,
 )
 from answerlens.operators.sampling import assign_split
-from answerlens.operators.spelling import unknown_words
+from answerlens.operators.spelling import changed_unknown_words, unknown_words
 from answerlens.operators.vocabulary import VOCABULARY_SIZE, clean_tokens, term_counts, top_terms
 from answerlens.plans.incremental import MIN_ROWS, RunReport, run_incremental
 from answerlens.schemas import KEY
+from answerlens.session import reuse
 from answerlens.sources.store import FeatureStore, PartitionedStore, latest_per_key, path_exists, rename
 from answerlens.sources.tables import broadcast_if_small, small_rows, small_values
 
@@ -78,6 +79,34 @@ def spelling_feature_job(responses: DataFrame, lexicon: DataFrame, store_path: s
                            min_rows=min_rows, slices=slices, run_id=run_id)
 
 
+def current_spelling(spark: SparkSession, store_path: str) -> DataFrame:
+    """The newest stored spelling result of every answer text, and whether its unknown words ``changed`` since the first.
+
+    Texts under one key are told apart by their tokens; those with equal tokens have equal results.
+    """
+    stored = FeatureStore(spark, store_path, schemas.SPELLING_FEATURES).read_batches().where(F.col("misspelled").isNotNull())
+    newest = stored.groupBy(*KEY, "result").agg(F.max_by(F.struct("misspelled", "misspelled_ct"), "run_id").alias("now"),
+                                                F.min_by("misspelled", "run_id").alias("first"))
+    return newest.select(*KEY, "result", "now.*", (F.col("now.misspelled") != F.col("first")).alias("changed"))
+
+
+def lexicon_update_job(lexicon: DataFrame, store_path: str, run_id: str | None = None) -> int:
+    """Bring stored spelling results up to date after words joined or left the lexicon.
+
+    Ordinary runs never look at stored answers again.  This one appends a new
+    row, under a new run id, for each answer whose unknown words changed, and returns
+    their number; with an unchanged lexicon it writes nothing.  Read the results
+    with :func:`current_spelling`.  A stopped run leaves nothing and can be repeated.
+    """
+    spark = lexicon.sparkSession
+    store = FeatureStore(spark, store_path, schemas.SPELLING_FEATURES)
+    changed = reuse(changed_unknown_words(reuse(current_spelling(spark, store_path).drop("changed")), lexicon))
+    rows = changed.count()
+    if rows:
+        store.append(changed, run_id or store.next_run_id())
+    return rows
+
+
 LANGUAGE_PROFILE = T.StructType([
     T.StructField("lang", T.StringType()), T.StructField("gram", T.StringType()),
     T.StructField("gram_count", T.LongType()), T.StructField("rank", T.IntegerType())])
