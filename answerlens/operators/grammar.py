@@ -19,11 +19,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from answerlens.functions.text import text_digest
-from answerlens.operators.pending import match_keys
-from answerlens.operators.spelling import MAX_BROADCAST_WORDS
+from answerlens.operators.spelling import words_outside
 from answerlens.schemas import CATEGORIES, CATEGORY_COLUMNS, KEY
-from answerlens.sources.tables import broadcast_if_small, small_rows
+from answerlens.sources.tables import small_rows
 
 MAX_RULES = 2000
 
@@ -153,13 +151,10 @@ def issues_with_misspellings(df: DataFrame, rules: list[Rule], lexicon: DataFram
     A match of a ``TYPOS`` rule that touches a misspelled word isn't counted again.
     """
     keep = keep or KEY
-    ident = [*keep, "_h1", "_h2"]
-    rows = df.select(*keep, text, *text_digest(text))
-    known = broadcast_if_small(lexicon.select(_spelled(F.col("word")).alias("_known")).where(F.col("_known").isNotNull()).distinct(), MAX_BROADCAST_WORDS)
+    known = lexicon.select(_spelled(F.col("word")).alias("_known")).where(F.col("_known").isNotNull()).distinct()
     words = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(SPELLED), 0), _spelled))
-    unknown = (rows.select(*ident, F.explode(words).alias("_word")).where(F.col("_word").rlike(r"\p{L}"))
-               .join(known, F.col("_word") == F.col("_known"), "left_anti").groupBy(*ident).agg(F.collect_set("_word").alias("_bad")))
-    marked = match_keys(rows, unknown, ident, "left").withColumn("_bad", F.coalesce("_bad", F.array().cast("array<string>")))
+    rows = df.select(*keep, text, F.filter(words, lambda word: word.rlike(r"\p{L}")).alias("_words"))
+    marked = words_outside(rows, "_words", known, "_bad")
 
     found = F.regexp_extract_all(text, F.lit(SPELLED), 0)
     hidden = lambda word: F.when(F.array_contains("_bad", _spelled(word)), F.repeat(F.lit(MASK), F.length(word))).otherwise(word)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from answerlens.functions import text as T
 from answerlens.schemas import KEY
-from answerlens.sources.tables import broadcast_if_small
+from answerlens.sources.tables import is_small
 
 # Largest lexicon that is broadcast to every task (about 40 MB of words).
 MAX_BROADCAST_WORDS = 2_000_000
@@ -34,67 +39,69 @@ def normalise_lexicon(lexicon: DataFrame, word: str = "word") -> DataFrame:
     return lexicon.select(F.lower(word).alias("_w")).where(F.col("_w").isNotNull()).distinct()
 
 
+def _outside(known: DataFrame) -> Callable[[Column], Column]:
+    """The words of an array that a small one-column table doesn't hold, looked up one Arrow batch at a time."""
+    listed = known.sparkSession.sparkContext.broadcast(known.toArrow().column(0).combine_chunks())
+
+    @F.arrow_udf("array<string>")
+    def outside(words: pa.Array) -> pa.Array:
+        each = words.flatten()
+        unknown = pc.invert(pc.is_in(each, value_set=listed.value.cast(each.type)))
+        row = pc.filter(pc.list_parent_indices(words), unknown)
+        starts = np.searchsorted(row.to_numpy(zero_copy_only=False), np.arange(len(words) + 1))
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), each.filter(unknown))
+
+    return outside
+
+
+def words_outside(df: DataFrame, words: str, known: DataFrame, out: str, max_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
+    """Add ``out``: those of the distinct words in the array ``words`` that the one-column table ``known`` doesn't hold, sorted.
+
+    A table of up to ``max_words`` words is sent to every task, which looks the
+    words of each row up where the row is: nothing is exploded, shuffled or
+    regrouped.  A larger one is joined.  Then rows are told apart by a digest of their
+    words, and only the words themselves travel.
+    """
+    none = F.array().cast("array<string>")
+    if is_small(known, max_words):
+        return df.withColumn(out, F.sort_array(F.coalesce(_outside(known)(F.col(words)), none)))
+    rows = df.withColumns({"_w1": F.xxhash64(words), "_w2": F.xxhash64(F.lit("answerlens"), words)})
+    found = (rows.select("_w1", "_w2", F.explode(words).alias("_word")).distinct()
+             .join(known.toDF("_known"), F.col("_word") == F.col("_known"), "left_anti")
+             .groupBy("_w1", "_w2").agg(F.collect_set("_word").alias(out)))
+    return rows.join(found, ["_w1", "_w2"], "left").select(*df.columns, F.sort_array(F.coalesce(out, none)).alias(out))
+
+
+def checked_words(tokens: str) -> Column:
+    """The distinct lower-cased tokens that a lexicon is asked for: all but those of digits only."""
+    return F.filter(F.array_distinct(F.transform(tokens, F.lower)), lambda w: ~T.digits_only(w))
+
+
 def unknown_words(df: DataFrame, lexicon: DataFrame, text: str = "answer_text",
                   keys: list[str] | None = None, carry: list[str] | None = None) -> DataFrame:
     """Key plus ``result`` (spelling tokens), ``misspelled`` and ``misspelled_ct``.
 
     ``misspelled`` holds the distinct lower-cased tokens, sorted by code
     point, that are not digits only and whose lower case is in no lexicon
-    word; ``[]`` when there are none.  Rows are identified by ``keys`` plus
-    a 128-bit digest of the text, so equal keys with different texts stay
-    apart.
-
-    Tokens are exploded with their positions and matched against the
-    lexicon with a join.  A lexicon of up to ``MAX_BROADCAST_WORDS`` words
-    is broadcast after a bounded count, so exploded tokens are never
-    shuffled by word; a larger one is joined by the planner.  Only the key, digest, position and
-    token travel with each exploded row - never the whole text - and the
-    regrouping rebuilds ``result`` in order from the positions, so partial
-    aggregation leaves one row per answer and task.
-
-    ``carry`` names further per-row columns of ``df`` (values that depend
-    only on the row, such as other features of the same text) that are
-    passed through the regrouping unchanged, so a caller needs no join to
-    put them next to the spelling result.
+    word; ``[]`` when there are none.  Each row of ``df`` gives one row, with
+    a 128-bit digest of its text (``_h1``, ``_h2``) that tells texts under equal keys apart.
+    The lexicon is looked up by :func:`words_outside`.
+
+    ``carry`` names further columns of ``df`` that are passed on unchanged, so a
+    caller needs no join to put them next to the spelling result.
     """
-    keys = keys or KEY
-    carry = carry or []
-    lex = broadcast_if_small(normalise_lexicon(lexicon).withColumn("_known", F.lit(True)),
-                             MAX_BROADCAST_WORDS)
-    ident = [*keys, *T.text_digest(text)]
-    toks = df.select(*ident, *carry, F.posexplode_outer(T.spelling_tokens(text)).alias("_pos", "_tok"))
-    matched = toks.withColumn("_w", F.lower("_tok")).join(lex, "_w", "left")
-    unknown = F.when(F.col("_tok").isNotNull() & F.col("_known").isNull() & ~T.digits_only("_w"),
-                     F.col("_w"))
-    present = F.when(F.col("_tok").isNotNull(), F.struct("_pos", "_tok"))
-    agg = matched.groupBy(*[c for c in ident_names(keys)]).agg(
-        F.array_sort(F.collect_list(present)).alias("_toks"),
-        F.sort_array(F.collect_set(unknown)).alias("misspelled"),
-        *[F.any_value(c).alias(c) for c in carry])
-    return agg.select(*keys, "_h1", "_h2", F.col("_toks._tok").alias("result"), "misspelled",
-                      F.size("misspelled").cast("bigint").alias("misspelled_ct"), *carry)
+    keys, carry = keys or KEY, carry or []
+    rows = df.select(*keys, *T.text_digest(text), T.spelling_tokens(text).alias("result"), *carry).withColumn("_words", checked_words("result"))
+    found = words_outside(rows, "_words", normalise_lexicon(lexicon), "misspelled")
+    return found.select(*keys, "_h1", "_h2", "result", "misspelled", F.size("misspelled").cast("bigint").alias("misspelled_ct"), *carry)
 
 
 def changed_unknown_words(found: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Rows of earlier spelling results whose unknown words are others under ``lexicon``, brought up to date.
 
     ``found`` holds the key, ``result``, ``misspelled`` and ``misspelled_ct``; the
-    tokens in ``result`` are looked up again, so no answer text is read.  Only words
-    that became known or unknown are shuffled, back to the answers that hold them.
+    tokens in ``result`` are looked up again, so no answer text is read.
     """
-    words = F.array_distinct(F.transform("result", F.lower))
-    flagged = lambda these, unknown: F.transform(these, lambda w: F.struct(w.alias("_w"), F.lit(unknown).alias("_unknown")))
-    rows = found.withColumn("_answer", F.sha2(F.to_json(F.struct(*KEY, "result")), 256))
-    before = rows.select("_answer", F.inline(F.concat(flagged(F.array_except(words, "misspelled"), False), flagged(F.col("misspelled"), True))))
-    lex = broadcast_if_small(normalise_lexicon(lexicon).withColumn("_known", F.lit(True)), MAX_BROADCAST_WORDS)
-    moved = (before.where(~T.digits_only("_w")).join(lex, "_w", "left")
-             .where(F.col("_unknown") == F.col("_known").isNotNull()))
-    changes = moved.groupBy("_answer").agg(F.collect_set(F.when(F.col("_unknown"), F.col("_w"))).alias("_learnt"),
-                                           F.collect_set(F.when(~F.col("_unknown"), F.col("_w"))).alias("_lost"))
-    now = F.sort_array(F.array_union(F.array_except("misspelled", "_learnt"), "_lost"))
-    return (rows.join(changes, "_answer").withColumn("misspelled", now)
-            .withColumn("misspelled_ct", F.size("misspelled").cast("bigint")).select(found.columns))
-
-
-def ident_names(keys: list[str]) -> list[str]:
-    return [*keys, "_h1", "_h2"]
+    now = words_outside(found.withColumn("_words", checked_words("result")), "_words", normalise_lexicon(lexicon), "_now")
+    changed = now.where(F.col("_now") != F.sort_array("misspelled"))
+    return changed.withColumns({"misspelled": F.col("_now"), "misspelled_ct": F.size("_now").cast("bigint")}).select(found.columns)
