@@ -11,8 +11,7 @@ from pyspark.sql import types as T
 
 from answerlens import schemas
 from answerlens.functions.text import spelling_tokens
-from answerlens.operators.pending import match_keys
-from answerlens.operators.prepare import prepare_answers, preview_rows, sort_by_key
+from answerlens.operators.prepare import prepare_answers, preview_rows, sort_by_key, usable_answers
 from answerlens.plans.jobs import answer_features
 from answerlens.schemas import KEY
 from answerlens.session import fresh_folder, reuse
@@ -73,6 +72,12 @@ def listed_words(text: Column, opening: str, closing: str, empty: str) -> Column
     return F.when((text == written) | (text == empty), words)
 
 
+def _digest(name: str, *columns: Column) -> list[Column]:
+    """A 128-bit digest of a row in two columns; a null counts by its place."""
+    parts = [part for c in columns for part in (F.isnull(c), c)]
+    return [F.xxhash64(*parts).alias(f"{name}1"), F.xxhash64(F.lit("answerlens"), *parts).alias(f"{name}2")]
+
+
 def import_spelling_results(responses: DataFrame, path: str, store_path: str, rejected_path: str) -> DataFrame:
     """Take older spelling results from CSV files into the spelling feature table.
 
@@ -80,21 +85,28 @@ def import_spelling_results(responses: DataFrame, path: str, store_path: str, re
     if its words are those of a prepared answer with the same key, since some
     results were stored under another answer's key.  Other lines are stored under
     ``rejected_path`` with a reason.  Returns the accepted rows.
+
+    Lines and answers meet by a digest of key and words: of the answers only digests are
+    shuffled, and each line once, as it was written.
     """
     spark = responses.sparkSession
-    raw = aligned_csv(spark, path, SPELLING_FILE)
-    lines = reuse(raw.drop("_surplus").distinct().select(
-        F.struct(*SPELLING_FILE).alias("line"),
-        *[as_long(F.col(old)).alias(new) for old, new in (("ID", "id"), ("APPLICANTID", "applicant_id"), ("QUESTIONID", "question_id"))],
-        listed_words(F.col("result"), "[", "]", "[]").alias("result"),
-        F.sort_array(listed_words(F.col("misspelled"), "{", "}", "set()")).alias("misspelled"),
-        as_long(F.col("misspelled_ct")).alias("misspelled_ct")))
+    written = [F.col(f"line.{c}") for c in SPELLING_FILE]
+    values = {**{new: as_long(F.col(f"line.{old}")) for old, new in (("ID", "id"), ("APPLICANTID", "applicant_id"), ("QUESTIONID", "question_id"))},
+              "result": listed_words(F.col("line.result"), "[", "]", "[]"),
+              "misspelled": F.sort_array(listed_words(F.col("line.misspelled"), "{", "}", "set()")),
+              "misspelled_ct": as_long(F.col("line.misspelled_ct"))}
     readable = F.col("result").isNotNull() & F.col("misspelled").isNotNull() & F.col("misspelled_ct").isNotNull()
-    known = prepare_answers(responses).select(*KEY, spelling_tokens("answer_text").alias("result")).distinct()
-    accepted = match_keys(lines.where(readable), known, [*KEY, "result"]).drop("line").distinct()
-    strangers = match_keys(lines.where(readable), known, [*KEY, "result"], "left_anti")
-    rejected = (lines.where(~readable).select("line.*", F.lit("unreadable").alias("reason"))
-                .unionByName(strangers.select("line.*", F.lit("other_answer").alias("reason"))))
+    answer, names = [F.col(c) for c in (*KEY, "result")], [F.col(c) for c in values]
+    lines = (aligned_csv(spark, path, SPELLING_FILE).select(F.struct(*SPELLING_FILE).alias("line")).select("line", *[v.alias(n) for n, v in values.items()])
+             .select("line", readable.alias("readable"), *_digest("_a", *answer), *_digest("_v", *names), *_digest("_w", *written)))
+    known = (usable_answers(responses).select(*KEY, spelling_tokens("answer_text").alias("result"))
+             .select(*_digest("_a", *answer)).distinct().withColumn("known", F.lit(True)))
+    checked = lines.join(known, ["_a1", "_a2"], "left").withColumn("accepted", F.col("readable") & F.col("known").isNotNull())
+    # Accepted lines are repeats if their values are equal, others if they are written alike.
+    same = {f"_r{n}": F.when(F.col("accepted"), F.col(f"_v{n}")).otherwise(F.col(f"_w{n}")) for n in (1, 2)}
+    once = reuse(checked.withColumns(same).dropDuplicates(["_a1", "_a2", "accepted", *same]).select("line", "readable", "accepted"))
+    accepted = once.where("accepted").select(*[v.alias(n) for n, v in values.items()])
+    rejected = once.where("not accepted").select("line.*", F.when(F.col("readable"), "other_answer").otherwise("unreadable").alias("reason"))
     store = FeatureStore(spark, store_path, schemas.SPELLING_FEATURES)
     run_id = store.next_run_id()
     FeatureStore(spark, rejected_path, REJECTED_SPELLING).append(rejected, run_id)

@@ -52,6 +52,17 @@ def test_spelling_results_under_the_wrong_answer_are_rejected(spark, scratch):
     assert jobs.spelling_feature_job(answers, lexicon, f"{scratch}/store", min_rows=1).appended_rows == 2
 
 
+def test_repeated_lines_of_older_results_count_once(spark, scratch):
+    answers = spark.createDataFrame([(1, None, 94, "a b", NOON), (1, None, 94, "a b ", NOON)], schemas.RESPONSES)
+    # Lines made up for the test: three ways to write one result, and another answer's result written in two ways, one of them twice.
+    write(f"{scratch}/old.csv", "result,misspelled,misspelled_ct,ID,APPLICANTID,QUESTIONID\n"
+          + "\"['a', 'b']\",{'b'},1,1,,94\n" * 2 + "\"['a', 'b']\",{'b'},1.0,1.0,,94\n" + "['c'],set(),0,1,,94\n" * 2 + "['c'],set(),0.0,1,,94\n")
+    got = exchange.import_spelling_results(answers, f"{scratch}/old.csv", f"{scratch}/store", f"{scratch}/rejected")
+    assert [tuple(r) for r in got.collect()] == [(1, None, 94, ["a", "b"], ["b"], 1)]
+    rejected = FeatureStore(spark, f"{scratch}/rejected", exchange.REJECTED_SPELLING).read_batches()
+    assert sorted((r.misspelled_ct, r.reason) for r in rejected.collect()) == [("0", "other_answer"), ("0.0", "other_answer")]
+
+
 def test_exports_are_sorted_and_kept_apart(spark, scratch):
     rows = [(n % 7, None if n % 3 == 0 else n, 94, f"h{n}", n, None if n % 2 else 3, ["nan", 'a"b'] if n % 5 else [], 2, 0) for n in range(40)]
     features = spark.createDataFrame(rows, exchange.FEATURE_EXPORT).repartition(5)
