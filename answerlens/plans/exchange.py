@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from answerlens import schemas
-from answerlens.functions.text import spelling_tokens
+from answerlens.functions.text import row_digest, spelling_tokens
 from answerlens.operators.prepare import prepare_answers, preview_rows, sort_by_key, usable_answers
 from answerlens.plans.jobs import answer_features
 from answerlens.schemas import KEY
@@ -72,12 +72,6 @@ def listed_words(text: Column, opening: str, closing: str, empty: str) -> Column
     return F.when((text == written) | (text == empty), words)
 
 
-def _digest(name: str, *columns: Column) -> list[Column]:
-    """A 128-bit digest of a row in two columns; a null counts by its place."""
-    parts = [part for c in columns for part in (F.isnull(c), c)]
-    return [F.xxhash64(*parts).alias(f"{name}1"), F.xxhash64(F.lit("answerlens"), *parts).alias(f"{name}2")]
-
-
 def import_spelling_results(responses: DataFrame, path: str, store_path: str, rejected_path: str) -> DataFrame:
     """Take older spelling results from CSV files into the spelling feature table.
 
@@ -98,9 +92,9 @@ def import_spelling_results(responses: DataFrame, path: str, store_path: str, re
     readable = F.col("result").isNotNull() & F.col("misspelled").isNotNull() & F.col("misspelled_ct").isNotNull()
     answer, names = [F.col(c) for c in (*KEY, "result")], [F.col(c) for c in values]
     lines = (aligned_csv(spark, path, SPELLING_FILE).select(F.struct(*SPELLING_FILE).alias("line")).select("line", *[v.alias(n) for n, v in values.items()])
-             .select("line", readable.alias("readable"), *_digest("_a", *answer), *_digest("_v", *names), *_digest("_w", *written)))
+             .select("line", readable.alias("readable"), *row_digest(answer, "_a"), *row_digest(names, "_v"), *row_digest(written, "_w")))
     known = (usable_answers(responses).select(*KEY, spelling_tokens("answer_text").alias("result"))
-             .select(*_digest("_a", *answer)).distinct().withColumn("known", F.lit(True)))
+             .select(*row_digest(answer, "_a")).distinct().withColumn("known", F.lit(True)))
     checked = lines.join(known, ["_a1", "_a2"], "left").withColumn("accepted", F.col("readable") & F.col("known").isNotNull())
     # Accepted lines are repeats if their values are equal, others if they are written alike.
     same = {f"_r{n}": F.when(F.col("accepted"), F.col(f"_v{n}")).otherwise(F.col(f"_w{n}")) for n in (1, 2)}

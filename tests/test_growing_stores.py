@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from answerlens import schemas
 from answerlens.operators import language
 from answerlens.operators.phrases import find_phrases
-from answerlens.operators.prepare import cast_text, prepare_answers
+from answerlens.operators.prepare import cast_text, distinct_answers, prepare_answers
 from answerlens.plans.running_counts import read_term_counts, update_term_counts
 from answerlens.schemas import KEY
 from answerlens.sources import store as stores
@@ -156,3 +156,13 @@ def test_languages_are_the_same_packed_or_joined(spark, sf001, monkeypatch):
     packed = found()
     monkeypatch.setattr(language, "MAX_PACKED_CELLS", 8)
     assert language.packed_model(model) is None and found() == packed
+
+
+def test_texts_of_many_answers_stay_where_they_are(spark):
+    rows = [(n % 40, None if n % 3 else n % 5, 94, f"text {n % 60}") for n in range(200)] + [(1000 + n, 1, 94, "once") for n in range(50)]
+    answers = spark.createDataFrame(rows, "id long, applicant_id long, question_id long, answer_text string")
+    for limits in ({"few": 0}, {"few": 0, "max_repeated": 3}, {}):
+        assert Counter(map(tuple, distinct_answers(answers, **limits).collect())) == Counter(set(rows))
+    single = distinct_answers(answers.where("id >= 1000"), few=0)
+    plan = single._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "RepartitionByExpression" not in plan
