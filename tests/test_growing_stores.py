@@ -158,6 +158,22 @@ def test_languages_are_the_same_packed_or_joined(spark, sf001, monkeypatch):
     assert language.packed_model(model) is None and found() == packed
 
 
+def _hash_exchanges(df):
+    """The shuffles by hash in a plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_a_long_phrase_list_shuffles_no_word_sequences(spark):
+    answers = spark.createDataFrame([(1, 1, 94, "to be or not to be"), (2, 1, 94, None), (3, None, 94, "Or  NOT")], "id long, applicant_id long, question_id long, answer_text string")
+    table = spark.createDataFrame([("or not",), ("To be",), ("not to be",)], "phrase string")
+    found = find_phrases(answers, table)
+    assert not _hash_exchanges(found)
+    expected = {(1, 4, ("not to be", "or not", "to be")), (2, 0, ()), (3, 1, ("or not",))}
+    for rows in (found, find_phrases(answers, table, max_phrases=2)):  # looked up, joined
+        assert {(r.id, r.hits, tuple(r.phrases)) for r in rows.collect()} == expected
+
+
 def test_texts_of_many_answers_stay_where_they_are(spark):
     rows = [(n % 40, None if n % 3 else n % 5, 94, f"text {n % 60}") for n in range(200)] + [(1000 + n, 1, 94, "once") for n in range(50)]
     answers = spark.createDataFrame(rows, "id long, applicant_id long, question_id long, answer_text string")
