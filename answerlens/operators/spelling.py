@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from answerlens.functions import text as T
 from answerlens.schemas import KEY
@@ -43,19 +44,19 @@ def _outside(known: DataFrame) -> Callable[[Column], Column]:
     """The words of an array that a small one-column table doesn't hold, looked up one Arrow batch at a time."""
     listed = known.sparkSession.sparkContext.broadcast(known.toArrow().column(0).combine_chunks())
 
-    @F.arrow_udf("array<string>")
+    @F.arrow_udf(ArrayType(StringType()))
     def outside(words: pa.Array) -> pa.Array:
-        each = words.flatten()
-        unknown = pc.invert(pc.is_in(each, value_set=listed.value.cast(each.type)))
+        each = words.flatten().dictionary_encode()
+        unknown = pc.invert(pc.is_in(each.dictionary, value_set=listed.value.cast(each.dictionary.type))).take(each.indices)
         row = pc.filter(pc.list_parent_indices(words), unknown)
         starts = np.searchsorted(row.to_numpy(zero_copy_only=False), np.arange(len(words) + 1))
-        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), each.filter(unknown))
+        return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), each.filter(unknown).dictionary_decode())
 
     return outside
 
 
 def words_outside(df: DataFrame, words: str, known: DataFrame, out: str, max_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
-    """Add ``out``: those of the distinct words in the array ``words`` that the one-column table ``known`` doesn't hold, sorted.
+    """Add ``out``: those of the words in the array ``words`` that the one-column table ``known`` doesn't hold, sorted, repeats kept.
 
     A table of up to ``max_words`` words is sent to every task, which looks the
     words of each row up where the row is: nothing is exploded, shuffled or
@@ -69,12 +70,29 @@ def words_outside(df: DataFrame, words: str, known: DataFrame, out: str, max_wor
     found = (rows.select("_w1", "_w2", F.explode(words).alias("_word")).distinct()
              .join(known.toDF("_known"), F.col("_word") == F.col("_known"), "left_anti")
              .groupBy("_w1", "_w2").agg(F.collect_set("_word").alias(out)))
-    return rows.join(found, ["_w1", "_w2"], "left").select(*df.columns, F.sort_array(F.coalesce(out, none)).alias(out))
+    unknown = F.filter(F.coalesce(words, none), lambda w: F.array_contains(F.coalesce(out, none), w))
+    return rows.join(found, ["_w1", "_w2"], "left").select(*df.columns, F.sort_array(unknown).alias(out))
 
 
-def checked_words(tokens: str) -> Column:
-    """The distinct lower-cased tokens that a lexicon is asked for: all but those of digits only."""
-    return F.filter(F.array_distinct(F.transform(tokens, F.lower)), lambda w: ~T.digits_only(w))
+@F.arrow_udf(ArrayType(StringType()))
+def _checked_words(tokens: pa.Array) -> pa.Array:
+    """Each different token of a batch is lower-cased and tested once; rows then hold numbers of words."""
+    import unicodedata
+
+    each = tokens.flatten().dictionary_encode()
+    lowered = [w.lower() for w in each.dictionary.to_pylist()]
+    words = sorted({w for w in lowered if any(unicodedata.category(c)[0] != "N" for c in w)})
+    number = {w: i for i, w in enumerate(words)}
+    of_token = np.array([number.get(w, -1) for w in lowered], np.int64)[each.indices.to_numpy(zero_copy_only=False)]
+    row = pc.list_parent_indices(tokens).to_numpy(zero_copy_only=False).astype(np.int64)
+    found = np.unique((row * len(words) + of_token)[of_token >= 0])
+    starts = np.searchsorted(found, np.arange(len(tokens) + 1) * len(words))
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(words, pa.string()).take(pa.array(found % max(len(words), 1))))
+
+
+def checked_words(tokens: str | Column) -> Column:
+    """The distinct lower-cased tokens that a lexicon is asked for, sorted: all but those of digits only."""
+    return _checked_words(F.col(tokens) if isinstance(tokens, str) else tokens)
 
 
 def unknown_words(df: DataFrame, lexicon: DataFrame, text: str = "answer_text",
@@ -91,7 +109,7 @@ def unknown_words(df: DataFrame, lexicon: DataFrame, text: str = "answer_text",
     caller needs no join to put them next to the spelling result.
     """
     keys, carry = keys or KEY, carry or []
-    rows = df.select(*keys, *T.text_digest(text), T.spelling_tokens(text).alias("result"), *carry).withColumn("_words", checked_words("result"))
+    rows = df.select(*keys, *T.text_digest(text), T.spelling_tokens(text).alias("result"), checked_words(T.spelling_tokens(text)).alias("_words"), *carry)
     found = words_outside(rows, "_words", normalise_lexicon(lexicon), "misspelled")
     return found.select(*keys, "_h1", "_h2", "result", "misspelled", F.size("misspelled").cast("bigint").alias("misspelled_ct"), *carry)
 
