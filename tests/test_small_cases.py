@@ -115,6 +115,24 @@ def test_edit_distance(spark, a, b, d):
     assert df.select(T.edit_distance("a", "b")).first()[0] == d
 
 
+def test_edit_distance_of_many_texts(spark):
+    """Texts that are measured together don't disturb each other."""
+    def distance(a, b):
+        line = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            before, line[0] = line[0], i
+            for j, y in enumerate(b, 1):
+                before, line[j] = line[j], min(line[j] + 1, line[j - 1] + 1, before + (x != y))
+        return line[-1]
+
+    draw = np.random.default_rng(3)
+    texts = ["", "ab", *("".join(draw.choice(list("abé😀 "), n)) for n in draw.integers(0, 90, 60)), None]
+    rows = [(a, b) for a in texts for b in ("", "b", "aab é😀ba b" * 7, None)]
+    df = spark.createDataFrame(rows, "a string, b string").coalesce(1)
+    for a, b, d in df.select("a", "b", T.edit_distance("a", "b")).collect():
+        assert d == (None if a is None or b is None else distance(a, b)), (a, b)
+
+
 def test_issue_pivot_counts(spark):
     rules = [grammar.Rule("R1", "TYPOS", r"\bteh\b"), grammar.Rule("R2", "CASING", r"^[a-z]"),
              grammar.Rule("R3", "WHITESPACE", r"\t")]
