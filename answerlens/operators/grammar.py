@@ -13,6 +13,7 @@ counted left to right without overlap; ``^`` matches only at the start.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 
@@ -39,9 +40,24 @@ def load_rules(rules: DataFrame) -> list[Rule]:
     return sorted((Rule(r.rule_id, r.category, r.pattern) for r in rows), key=lambda r: r.rule_id)
 
 
+# A pattern that asks for plain words: only ASCII letters and single spaces, perhaps in any case and between word boundaries.
+PHRASE = re.compile(r"(?:\(\?i\))?(?:\\b)?([A-Za-z]+(?: [A-Za-z]+)*)(?:\\b)?")
+
+
 def rule_count(text: Column, rule: Rule) -> Column:
-    """Non-overlapping matches of one rule's pattern in the text."""
-    return F.regexp_count(text, F.lit("(?U)" + rule.pattern)).cast("bigint")
+    """Non-overlapping matches of one rule's pattern in the text.
+
+    A pattern that is a phrase is only tried on texts that hold the phrase, which are found much faster.
+    """
+    found = F.regexp_count(text, F.lit("(?U)" + rule.pattern)).cast("bigint")
+    phrase = PHRASE.fullmatch(rule.pattern)
+    if not phrase:
+        return found
+    held = F.contains(text, F.lit(phrase[1]))
+    if rule.pattern.startswith("(?i)"):
+        # Four other letters match an ASCII letter in any case.
+        held = reduce(Column.__or__, [F.contains(text, F.lit(c)) for c in "ſıİ\u212a"], F.contains(F.lower(text), F.lit(phrase[1].lower())))
+    return F.when(held, found).when(text.isNotNull(), 0)
 
 
 def rule_hits_array(text: Column, rules: list[Rule]) -> Column:

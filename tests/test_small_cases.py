@@ -133,6 +133,16 @@ def test_edit_distance_of_many_texts(spark):
         assert d == (None if a is None or b is None else distance(a, b)), (a, b)
 
 
+def test_phrase_rules_in_any_case(spark):
+    """``ſ`` counts as an s and the Kelvin sign as a k when case doesn't matter."""
+    rule = grammar.Rule("R1", "STYLE", r"(?i)\bask us\b")
+    df = spark.createDataFrame([("Ask us, ASK US",), ("a\u017fk u\u017f",), ("as\u212a us",), ("task us",), ("",), (None,)], "t string")
+    assert [r[0] for r in df.select(grammar.rule_count(F.col("t"), rule)).collect()] == [2, 1, 1, 0, 0, None]
+    exact = grammar.Rule("R2", "TYPOS", r"\bteh\b")
+    df = spark.createDataFrame([("teh teh Teh tehs",)], "t string")
+    assert df.select(grammar.rule_count(F.col("t"), exact)).first()[0] == 2
+
+
 def test_issue_pivot_counts(spark):
     rules = [grammar.Rule("R1", "TYPOS", r"\bteh\b"), grammar.Rule("R2", "CASING", r"^[a-z]"),
              grammar.Rule("R3", "WHITESPACE", r"\t")]
