@@ -14,11 +14,14 @@ counted left to right without overlap; ``^`` matches only at the start.
 from __future__ import annotations
 
 import re
+import unicodedata
 from dataclasses import dataclass
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from answerlens.operators.spelling import words_outside
 from answerlens.schemas import CATEGORIES, CATEGORY_COLUMNS, KEY
@@ -143,6 +146,24 @@ def _spelled(word: Column) -> Column:
     return F.replace(F.lower(word), F.lit("’"), F.lit("'"))
 
 
+@F.arrow_udf(ArrayType(StringType()))
+def _words_of(texts: pa.Array) -> pa.Array:
+    """Every word of a text (``SPELLED``) that has a letter, as :func:`_spelled` writes it."""
+    texts = [raw.decode("utf-8", "replace") if raw else "" for raw in texts.cast(pa.binary()).to_pylist()]
+    # A class of just the characters that occur is much faster than one of all letters.
+    kinds = {c: unicodedata.category(c) for c in set().union(*texts)}
+    letters = "[0" + "".join(sorted(c for c, kind in kinds.items() if kind[0] in "LM" or kind == "Nd")) + "]+"
+    word = re.compile(f"{letters}(?:['’]{letters})*")
+    forms: dict[str, str | None] = {}
+
+    def form(w: str) -> str | None:
+        if w not in forms:
+            forms[w] = w.lower().replace("’", "'") if any(kinds[c][0] == "L" for c in w) else None
+        return forms[w]
+
+    return pa.array([[f for f in map(form, word.findall(text)) if f is not None] for text in texts], pa.list_(pa.string()))
+
+
 def _between(text: Column, pattern: str, found: Column) -> Column:
     """What stands before each match of a pattern."""
     return F.slice(F.split(text, pattern, -1), 1, F.size(found))
@@ -168,15 +189,14 @@ def issues_with_misspellings(df: DataFrame, rules: list[Rule], lexicon: DataFram
     """
     keep = keep or KEY
     known = lexicon.select(_spelled(F.col("word")).alias("_known")).where(F.col("_known").isNotNull()).distinct()
-    words = F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(SPELLED), 0), _spelled))
-    rows = df.select(*keep, text, F.filter(words, lambda word: word.rlike(r"\p{L}")).alias("_words"))
-    marked = words_outside(rows, "_words", known, "_bad")
+    marked = words_outside(df.select(*keep, text, _words_of(F.col(text)).alias("_words")), "_words", known, "_bad")
 
     found = F.regexp_extract_all(text, F.lit(SPELLED), 0)
     hidden = lambda word: F.when(F.array_contains("_bad", _spelled(word)), F.repeat(F.lit(MASK), F.length(word))).otherwise(word)
     masked = F.array_join(F.zip_with(_between(F.col(text), SPELLED, found), found, lambda gap, word: F.concat(gap, hidden(word))), "")
-    counted = marked.withColumns({"_masked": masked, "_wrong": F.size(F.filter(found, lambda word: F.array_contains("_bad", _spelled(word)))).cast("bigint")})
+    # Few texts match a rule for typos, and only those are masked.
+    clear = lambda rule: F.when(rule_count(F.col(text), rule) > 0, _clear_matches(F.col(text), masked, rule)).otherwise(0)
     sums = _category_sums(F.col(text), [r for r in rules if r.category != "TYPOS"])
-    typos = reduce(Column.__add__, [_clear_matches(F.col(text), F.col("_masked"), r) for r in rules if r.category == "TYPOS"], F.col("_wrong"))
-    out = counted.select(*keep, *[v.alias(k) for k, v in (sums | {"typos": typos}).items()]).withColumn("mistakes", F.col("mistakes") + F.col("typos"))
+    typos = reduce(Column.__add__, [clear(r) for r in rules if r.category == "TYPOS"], F.size("_bad").cast("bigint"))
+    out = marked.select(*keep, *[v.alias(k) for k, v in (sums | {"typos": typos}).items()]).withColumn("mistakes", F.col("mistakes") + F.col("typos"))
     return out.withColumns({name: F.when(F.col("mistakes") > 0, F.col(name)) for name in CATEGORY_COLUMNS})
