@@ -14,6 +14,7 @@ from answerlens.operators.prepare import classify_source_rows, prepare_answers
 from answerlens.operators.sampling import assign_split
 from answerlens.operators.spelling import unknown_words
 from answerlens.operators.vocabulary import clean_tokens, term_counts, top_terms
+from answerlens.plans import jobs
 from answerlens.schemas import KEY, RESPONSES
 
 STOP = ["the", "and", "a", "is", "it", "of"]
@@ -232,3 +233,11 @@ def test_language_unknown_and_every_key_once(spark):
     assert {lang for lang, _ in by[3]} == {"en"}
     assert by[4] == {("fr", None)}
     assert all(0.0 <= r.score <= 1.0 for r in got)
+
+
+def test_first_vocabulary_needs_no_stored_split(spark, scratch, monkeypatch):
+    """A first fit counts the words where they are; only later ones look the training answers up."""
+    df = spark.createDataFrame([(i, i, 94, f"word{i % 3} common") for i in range(10)], "id bigint, applicant_id bigint, question_id bigint, answer_text string")
+    monkeypatch.setattr(jobs, "stored_training_rows", lambda *_: pytest.fail("all answers were shuffled"))
+    vocab = jobs.load_or_fit_vocabulary(clean_tokens(df, STOP), jobs.BowPaths(scratch), "v1")
+    assert {(r.scope, r.term_count) for r in vocab.where("rank = 1").collect()} == {("94", 8), ("ALL", 8)}
