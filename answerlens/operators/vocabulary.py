@@ -15,8 +15,7 @@ VOCABULARY_SIZE = 50
 def clean_tokens(df: DataFrame, stop_words: Sequence[str], text: str = "answer_text",
                  out: str = "tokens") -> DataFrame:
     """Add lower-case, accent-free word tokens without stop words or punctuation."""
-    cleaned = T.clean_text(text, T.default_clean_steps(stop_words))
-    return df.withColumn(out, T.word_tokens(cleaned))
+    return df.withColumn(out, T.cleaned_words(text, stop_words))
 
 
 def term_counts(df: DataFrame, tokens: str = "tokens", group: str | None = "question_id") -> DataFrame:

@@ -75,6 +75,16 @@ def test_clean_tokens(spark, text, tokens):
     assert clean_tokens(df, STOP).first().tokens == tokens
 
 
+def test_answers_are_cleaned_in_batches_as_by_the_single_steps(spark):
+    # Texts made up for the test.
+    texts = ["a-b-c the-end the_end -the- a--b", "ΟΔΟΣ Σ. İstanbul ﬁne ² Ⅷ ẞ", "x\u00a0the\u2003y\x1cz\x85and", "e\u0301te\u0301 \u0301a №5 ™", " \t\n ", "", None, "the", "『日本』 3.5% and/or C++"]
+    df = spark.createDataFrame([(t,) for t in texts], "answer_text string").coalesce(1)
+    found = clean_tokens(df, [*STOP, "the-end", "don't"])
+    steps = T.word_tokens(T.clean_text("answer_text", T.default_clean_steps([*STOP, "the-end", "don't"])))
+    assert [r.tokens for r in found.collect()] == [r[0] for r in df.select(steps).collect()]
+    assert "regexp" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_remove_stop_words_keeps_other_characters(spark):
     df = spark.createDataFrame([("the cat, and. a",), ("a-z and the-end a--b",)], "t string")
     got = [r[0] for r in df.select(T.remove_stop_words("t", STOP)).collect()]
