@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,19 +11,21 @@ from answerlens.operators.vocabulary import vocabulary_arrays
 
 
 def bow_vectors(df: DataFrame, vocab: DataFrame, tokens: str = "tokens",
-                group: str = "question_id", version: str = "v1") -> DataFrame:
+                group: str = "question_id", version: str = "v1", carry: Sequence[str] = ()) -> DataFrame:
     """``vector``: for each term of the row's own group vocabulary, in rank
     order, 1 if the tokens contain it, else 0 (presence, not counts).  A row
     whose group has no vocabulary gets an empty vector.
 
     The vocabulary side holds at most ``k`` terms per group, so it is a
-    bounded broadcast; the token array is computed once per row, outside
-    the per-term lambda.
+    bounded broadcast.  The terms that a row has are found once, so that each
+    term is looked up among those few and not among all tokens.  ``carry`` names
+    further columns that are passed on.
     """
     terms = F.broadcast(vocabulary_arrays(vocab, group))
     joined = df.join(terms, group, "left")
-    vec = F.transform("terms", lambda t: F.array_contains(F.col(tokens), t).cast("int"))
-    return joined.select(F.lit(version).alias("version"), group, "id", F.coalesce(vec, F.array().cast("array<int>")).alias("vector"))
+    presence = lambda held: F.transform("terms", lambda t: F.array_contains(held, t).cast("int"))
+    vec = F.transform(F.array(F.array_intersect(tokens, "terms")), presence)[0]
+    return joined.select(F.lit(version).alias("version"), group, "id", F.coalesce(vec, F.array().cast("array<int>")).alias("vector"), *carry)
 
 
 def bow_wide(vectors: DataFrame, terms: list[str], prefix: str = "w_") -> DataFrame:

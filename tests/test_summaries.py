@@ -62,6 +62,14 @@ def test_vocabulary_drift_and_frozen_components(spark, scratch):
     assert jobs.read_vocabulary(spark, scratch, "v1", "224").count() == 0
 
 
+def test_components_are_fitted_without_cleaning_the_answers_again(spark, scratch, monkeypatch):
+    answers = spark.createDataFrame([(i, i, 94, f"nan {'red' * (i % 2)} {'blue' * (i % 3)}", day(1)) for i in range(40)], RESPONSES)
+    cleaned, clean = [], jobs.tokenised_answers
+    monkeypatch.setattr(jobs, "tokenised_answers", lambda *a: cleaned.append(clean(*a)) or cleaned[-1])
+    assert jobs.pca_feature_job(answers, spark.createDataFrame([("the",)], schemas.WORDS), scratch, training_only=True).count() == 40
+    assert len(cleaned) == 1
+
+
 def test_a_run_computes_each_feature_once_and_only_for_new_answers(spark, scratch):
     store = FeatureStore(spark, scratch, schemas.STOP_WORD_FEATURES)
     rows = spark.createDataFrame([(i, None, 94, f"answer {i}") for i in range(50)], "id long, applicant_id long, question_id long, answer_text string")
