@@ -141,15 +141,18 @@ def stream_stop_word_features(stream: DataFrame, stop_words: DataFrame, sink_pat
 
     An answer whose key and text the stream has already passed on is
     skipped; the sink keeps the text hash so an edited answer is still
-    counted.
+    counted.  Counting is cheap, so it comes first, and the de-duplication
+    shuffles and keeps no texts.
     """
     words = small_values(stop_words, "word", 100_000)
     sink = FeatureStore(stream.sparkSession, sink_path, STOP_WORD_SINK)
 
-    def counts(p: DataFrame) -> DataFrame:
-        return p.select(*KEY, "text_hash", stop_word_count("answer_text", words).alias("stop_word_ct"))
+    def counted(s: DataFrame) -> DataFrame:
+        rows = usable_answers(s).select(*KEY, text_hash("answer_text").alias("text_hash"),
+                                        stop_word_count("answer_text", words).alias("stop_word_ct"))
+        return rows.dropDuplicates([*KEY, "text_hash"])
 
-    return run_feature_stream(stream, counts, sink, checkpoint, "stop_word_ct", **kw)
+    return run_feature_stream(stream, lambda p: p, sink, checkpoint, "stop_word_ct", prepare=counted, **kw)
 
 
 def stream_spelling_features(stream: DataFrame, lexicon: DataFrame, sink_path: str,

@@ -125,3 +125,12 @@ def test_new_stream_on_an_existing_sink(spark, scratch):
         streaming.stream_stop_word_features(streaming.read_answer_stream(spark, src), words, sink, f"{scratch}/{ckpt}")
     stored = FeatureStore(spark, sink, streaming.STOP_WORD_SINK).read_batches()
     assert rows(stored.select(*KEY, "stop_word_ct")) == rows(stop_word_counts(prepare_answers(all_rows(spark)), WORDS))
+
+
+def test_stop_word_stream_removes_repeats_without_their_texts(spark, scratch, monkeypatch):
+    write_deliveries(spark, f"{scratch}/input")
+    seen = []
+    monkeypatch.setattr(streaming, "run_feature_stream", lambda stream, *_, prepare=streaming.prepare_stream, **__: seen.append(prepare(stream)))
+    words = spark.createDataFrame([(w,) for w in WORDS], "word string")
+    streaming.stream_stop_word_features(streaming.read_answer_stream(spark, f"{scratch}/input"), words, f"{scratch}/sink", f"{scratch}/ckpt")
+    assert seen[0].columns == [*KEY, "text_hash", "stop_word_ct"]
