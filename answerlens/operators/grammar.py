misspelling_issue_job: count repeated answers once and mask each text once

Symptom: a run read all answers five times before it computed anything, and answers with a match of a typo rule took milliseconds each.
Evidence: three of the five scans counted keys and texts that an earlier stage had counted already; 3,857 of 88,671 answers took most of the time of the typo step, as the text with hidden misspellings was built again for every rule and match.
Fix: the first count of keys and texts also tells which rows are repeated, and the text with hidden misspellings is a column of its own.
Effect: at 1 GB of input CPU 1816 -> 1450 s, shuffle 0.83 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.16 GB, longest task 116 -> 94 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 9732 -> 7158 s, shuffle 4.98 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 30.40 -> 18.90 GB, longest task 198 -> 128 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1973 -> 1588 s, shuffle 0.83 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 3.16 GB, longest task 142 -> 102 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -194,9 +194,12 @@ def issues_with_misspellings(df: DataFrame, rules: list[Rule], lexicon: DataFram
     found = F.regexp_extract_all(text, F.lit(SPELLED), 0)
     hidden = lambda word: F.when(F.array_contains("_bad", _spelled(word)), F.repeat(F.lit(MASK), F.length(word))).otherwise(word)
     masked = F.array_join(F.zip_with(_between(F.col(text), SPELLED, found), found, lambda gap, word: F.concat(gap, hidden(word))), "")
-    # Few texts match a rule for typos, and only those are masked.
-    clear = lambda rule: F.when(rule_count(F.col(text), rule) > 0, _clear_matches(F.col(text), masked, rule)).otherwise(0)
+    # Few texts match a rule for typos. Only those are masked, once for all matches.
+    rules_for_typos = [r for r in rules if r.category == "TYPOS"]
+    matched = reduce(Column.__or__, [rule_count(F.col(text), r) > 0 for r in rules_for_typos], F.lit(False))
+    marked = marked.withColumn("_masked", F.when(matched, masked))
+    clear = lambda rule: F.when(F.col("_masked").isNotNull(), _clear_matches(F.col(text), F.col("_masked"), rule)).otherwise(0)
     sums = _category_sums(F.col(text), [r for r in rules if r.category != "TYPOS"])
-    typos = reduce(Column.__add__, [clear(r) for r in rules if r.category == "TYPOS"], F.size("_bad").cast("bigint"))
+    typos = reduce(Column.__add__, [clear(r) for r in rules_for_typos], F.size("_bad").cast("bigint"))
     out = marked.select(*keep, *[v.alias(k) for k, v in (sums | {"typos": typos}).items()]).withColumn("mistakes", F.col("mistakes") + F.col("typos"))
     return out.withColumns({name: F.when(F.col("mistakes") > 0, F.col(name)) for name in CATEGORY_COLUMNS})

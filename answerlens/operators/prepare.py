@@ -61,6 +61,20 @@ def distinct_answers(answers: DataFrame, few: int = FEW_ANSWERS, max_repeated: i
     return once.unionByName(rows.join(again, ["_d1", "_d2"], "left_semi").select(answers.columns).distinct())
 
 
+def without_copies(answers: DataFrame, copies: DataFrame, columns: Sequence[str], few: int = FEW_ANSWERS, max_repeated: int = MAX_REPEATED) -> DataFrame:
+    """:func:`distinct_answers` for a caller that has counted the rows: ``copies`` holds the :func:`row_digest` of ``columns`` and how often it comes (``_n``).
+
+    Rows that differ only in other columns are all kept.
+    """
+    total, repeated = copies.agg(F.coalesce(F.sum("_n"), F.lit(0)), F.count_if(F.col("_n") > 1)).first()
+    if total <= few or repeated > max_repeated:
+        return answers.repartition("id").distinct()
+    rows = answers.select("*", *row_digest(columns))
+    again = F.broadcast(copies.where("_n > 1").select("_d1", "_d2"))
+    once = rows.join(again, ["_d1", "_d2"], "left_anti").select(answers.columns)
+    return once.unionByName(rows.join(again, ["_d1", "_d2"], "left_semi").select(answers.columns).distinct())
+
+
 def prepare_answers(responses: DataFrame, questions: Sequence[int] = DEFAULT_QUESTIONS,
                     text: str = "answer_text", drop_blank: bool = False) -> DataFrame:
     """Answers of the chosen questions with trimmed text, without repeats.

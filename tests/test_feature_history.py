@@ -43,6 +43,11 @@ def test_misspelled_words_count_once(spark, scratch):
     got = {r.id: (r.mistakes, r.typos, r.grammar) for r in jobs.grammar_latest(scratch, spark).collect()}
     assert got == {0: (4, 3, 0), 1: (1, 1, 0), 2: (0, None, None), 4: (3, 3, 0)}
     assert grammar.issues_with_misspellings(df.limit(0), grammar.load_rules(rules), lexicon).count() == 0
+    for some in ("true", "rule_id <> 'R2'"):
+        # Texts are put together again with masked words in one place, whatever the number of rules and matches.
+        found = grammar.issues_with_misspellings(df, grammar.load_rules(rules.where(some)), lexicon)
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("array_join(") == 1
+        assert "AS _masked" in found._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_wide_vocabularies_have_components(spark):

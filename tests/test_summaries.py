@@ -1,11 +1,13 @@
 """Applicant features and reports on stored features, on small rows and against the per-answer reports."""
 
 import datetime as dt
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from answerlens import schemas
-from answerlens.functions.text import text_hash
+from answerlens.functions.text import row_digest, text_hash
+from answerlens.operators.prepare import without_copies
 from answerlens.plans import answers, issues, jobs, summaries
 from answerlens.plans.incremental import run_incremental
 from answerlens.schemas import KEY, RESPONSES
@@ -84,3 +86,26 @@ def test_a_run_computes_each_feature_once_and_only_for_new_answers(spark, scratc
     run_incremental(rows.where("id < 30").union(rows.where("id < 30")), compute, store, "stop_word_ct")
     run_incremental(rows, compute, store, "stop_word_ct")
     assert seen.value == 50 and store.read_batches().count() == 50
+
+
+def test_a_run_goes_through_its_source_twice(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def text(n):
+        read.add(1)
+        return f"answer {n}"
+
+    rows = spark.range(60).select((F.col("id") % 40).alias("id"), F.lit(None).cast("long").alias("applicant_id"), F.lit(94).cast("long").alias("question_id"))
+    store = FeatureStore(spark, scratch, schemas.STOP_WORD_FEATURES)
+    done = run_incremental(rows.withColumn("answer_text", text("id")), lambda df: df.select(*KEY, F.length("answer_text").alias("stop_word_ct")), store, "stop_word_ct")
+    assert (done.source_rows, done.pending_rows, done.appended_rows, done.balanced) == (40, 40, 40, True)
+    assert read.value == 120
+
+
+def test_counted_copies_are_dropped_and_other_rows_kept(spark):
+    rows = [(1, None, "a", "x"), (1, None, "a", "x"), (1, None, "a", "y"), (2, 5, None, "x"), (2, 5, None, "x"), (3, 5, "", None), (None, None, None, None)]
+    answers, known_by = spark.createDataFrame(rows, "id long, applicant_id long, answer_text string, question string"), ["id", "applicant_id", "answer_text"]
+    copies = answers.select(*row_digest(known_by)).groupBy("_d1", "_d2").agg(F.count("*").alias("_n"))
+    for few in (0, 100):
+        assert Counter(map(tuple, without_copies(answers, copies, known_by, few=few).collect())) == Counter(set(rows))
