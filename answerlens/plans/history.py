@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from answerlens import schemas
-from answerlens.functions.text import text_hash
+from answerlens.functions.text import row_digest, text_hash
 from answerlens.operators.pending import match_keys
 from answerlens.operators.prepare import usable_answers
 from answerlens.plans.jobs import answer_features
@@ -38,8 +38,22 @@ def answer_versions(responses: DataFrame) -> DataFrame:
 def read_feature_history(spark: SparkSession, path: str) -> DataFrame:
     """The current history: for each answer, the versions that the last run with that answer stored."""
     rows = FeatureStore(spark, path, HISTORY).read_batches()
-    last = rows.groupBy(*KEY).agg(F.max(RUN_ID).alias("_last"))
-    return match_keys(rows, last, KEY, "inner").where(F.col(RUN_ID) == F.col("_last")).select(*HISTORY.fieldNames())
+    last = F.max(RUN_ID).over(W.partitionBy(*KEY))
+    return rows.withColumn("_last", last).where(F.col(RUN_ID) == F.col("_last")).select(*HISTORY.fieldNames())
+
+
+def changed_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """All ``versions`` of the answers that have at least one which the last run with that answer didn't store.
+
+    ``stored`` holds the same columns of all runs and their ``run_id``.  Both tables are
+    gone through once; they are sorted by answer and version for all three windows.
+    """
+    both = versions.withColumn(RUN_ID, F.lit(None).cast("string")).unionByName(stored.select(*versions.columns, RUN_ID))
+    whole = W.partitionBy(*KEY).orderBy(*[c for c in versions.columns if c not in KEY]).rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
+    is_new = F.col(RUN_ID).isNull()
+    known = both.withColumn("_last", F.max(RUN_ID).over(whole)).where(is_new | (F.col(RUN_ID) == F.col("_last")))
+    added = known.withColumn("_added", F.min(is_new).over(W.partitionBy(versions.columns)))
+    return added.withColumn("_changed", F.max("_added").over(W.partitionBy(*KEY))).where(is_new & F.col("_changed")).select(versions.columns)
 
 
 def update_feature_history(responses: DataFrame, questions: DataFrame, stop_words: DataFrame, lexicon: DataFrame, rules: DataFrame, path: str) -> int:
@@ -51,14 +65,13 @@ def update_feature_history(responses: DataFrame, questions: DataFrame, stop_word
     """
     spark = responses.sparkSession
     store = FeatureStore(spark, path, HISTORY)
-    versions, span = answer_versions(responses), ["valid_from", "valid_to", "text_hash"]
-    stored = read_feature_history(spark, path).select(*KEY, *span)
-    changed = match_keys(versions, stored, [*KEY, *span], "left_anti").select(*KEY).distinct()
-    todo = reuse(match_keys(versions, changed, KEY))
+    todo = reuse(changed_versions(answer_versions(responses), store.read_batches()))
     written = todo.count()
     if written:
-        texts = usable_answers(responses).withColumn("text_hash", text_hash("answer_text"))
-        wanted = match_keys(texts, todo.select(*KEY, "text_hash").distinct(), [*KEY, "text_hash"]).select(*KEY, "answer_text").repartition("id").distinct()
+        # Texts meet their versions by a digest, so that one shuffle finds them and drops repeats.
+        digest = row_digest([*KEY, "text_hash"])
+        texts = usable_answers(responses).withColumn("text_hash", text_hash("answer_text")).select(*KEY, "answer_text", *digest)
+        wanted = texts.join(todo.select(*digest).hint("shuffle_hash"), ["_d1", "_d2"], "left_semi").distinct().select(*KEY, "answer_text")
         features = answer_features(wanted, questions, stop_words, lexicon, rules).select(*KEY, "text_hash", *FEATURES)
         store.append(match_keys(todo, features, [*KEY, "text_hash"], "inner"), store.next_run_id())
     return written

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from answerlens import schemas
 from answerlens.operators import grammar, pca
 from answerlens.plans import history, jobs
+from answerlens.sources.store import FeatureStore
 
 DAY = lambda n: dt.datetime(2024, 1, n)
 
@@ -34,6 +35,23 @@ def test_history_closes_and_corrects_versions(spark, scratch, tables):
     assert read()[3:] == [(2, dt.datetime(2023, 12, 1), DAY(1), 0, 0), (2, DAY(1), None, 0, 0)]
 
 
+def test_stored_history_is_read_once_and_compared_by_answer(spark, scratch, tables):
+    rows = [(1, None, 94, "one", DAY(1)), (1, None, 94, "one", DAY(1)), (2, 7, 94, "two", DAY(1)), (2, 7, 94, "one", DAY(3)), (3, 7, 94, "", DAY(1)), (4, 7, 94, " ", DAY(1))]
+    answers = spark.createDataFrame(rows, schemas.RESPONSES)
+    assert history.update_feature_history(answers, *tables, scratch) == 4
+    stored = history.read_feature_history(spark, scratch)
+    assert sorted(r.id for r in stored.collect()) == [1, 2, 2, 4]
+    assert stored._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    versions, batches = history.answer_versions(answers), FeatureStore(spark, scratch, history.HISTORY).read_batches()
+    ids = lambda some: sorted(r.id for r in history.changed_versions(versions, batches.where(some)).collect())
+    # An answer with one version missing comes with all of its versions; one that is only stored doesn't come.
+    assert (ids("true"), ids("valid_to is null"), ids("id > 1"), ids("false")) == ([], [2, 2], [1], [1, 2, 2, 4])
+    assert history.changed_versions(versions.where("id > 1"), batches).isEmpty()
+    # What an earlier run stored doesn't count.
+    later = batches.where("id = 2 and valid_to is null").withColumn("run_id", F.lit("9999"))
+    assert sorted(r.id for r in history.changed_versions(versions, batches.union(later)).collect()) == [2, 2]
+
+
 def test_misspelled_words_count_once(spark, scratch):
     lexicon = spark.createDataFrame([("well",), ("Don't",), (None,)], "word string")
     rules = spark.createDataFrame([("R1", "TYPOS", "teh"), ("R2", "TYPOS", "  "), ("R3", "EXTRA", "4")], schemas.WRITING_RULES)
